@@ -1,0 +1,21 @@
+"""Join helpers with an explicit size check before any broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest dimension, in rows, that is broadcast on an explicit hint.
+DEFAULT_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_bounded(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint ``dim`` for broadcast only when it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows. A larger side is returned
+    unhinted: Spark then broadcasts it only under its own size threshold and
+    otherwise plans a shuffle join, where adaptive execution splits skewed keys.
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim
