@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    LongType,
     MapType,
     StringType,
     StructField,
@@ -153,6 +154,27 @@ def new_requests(classified: DataFrame, earliest: DataFrame, stored_at: Column)
         stored_at.alias("current_ts"), F.lit(1).alias("is_active"))
 
 
+#: Fields of a request published to the requests topic.
+REQUEST_MESSAGE = StructType([StructField(n, t) for n, t in [
+    ("request_id", LongType()), ("origin_city", StringType()), ("dest_city", StringType()),
+    ("dep_date", StringType()), ("return_date", StringType()), ("user_id", LongType()),
+    ("chat_id", LongType()), ("user_last_name", StringType()), ("user_user_name", StringType()),
+    ("user_first_name", StringType()), ("carrier", StringType()), ("request_type", StringType()),
+    ("duration", StringType()), ("price_total", StringType()), ("price_currency", StringType()),
+    ("cabin", StringType())]])
+
+
+def stamp_requests(request_records: DataFrame, stored_at: Column | None = None) -> DataFrame:
+    """Decode request messages and stamp them as version 1, active, stored now."""
+    parsed = F.from_json(F.col("payload"), REQUEST_MESSAGE).alias("r")
+    return request_records.select(parsed).select(
+        "r.request_id", F.lit(1).alias("version"), *[f"r.{c}" for c in HISTORY_COLUMNS
+                                                      if c not in ("request_id", "version",
+                                                                   "current_ts", "is_active")],
+        (stored_at if stored_at is not None else F.current_timestamp()).alias("current_ts"),
+        F.lit(1).alias("is_active"))
+
+
 def landing_records(responses: DataFrame) -> DataFrame:
     """Responses with their UTC landing folder ``dd_MM_yyyy`` and time ``HH_mm_ss``."""
     return responses.select(

@@ -10,12 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamworks.operators import fares as Fa
+from streamworks.operators import quotes as Q
+from streamworks.operators import subscriptions as Su
+from streamworks.operators import trips as Tr
+from streamworks.schemas import CLEAN_TRIPS, TRIP_FIELDS
 from streamworks.session import run_dir, use_utc
 from streamworks.sources.tables import read_table, read_table_stream
 from streamworks.sources.topics import ENVELOPE, TopicFolder
+from streamworks.streaming import loads as L
 from streamworks.streaming import telemetry as ST
 from streamworks.streaming.runner import AVAILABLE_NOW, await_query
-from streamworks.streaming.sinks import BatchTable
+from streamworks.streaming.sinks import BatchTable, JdbcTable, UpsertLog, derby_memory
 
 
 def _dims(spark: SparkSession, tables_dir: str):
@@ -28,6 +34,17 @@ def _empty_topic(spark: SparkSession, path: str) -> TopicFolder:
     return TopicFolder(path)
 
 
+def _position(*cols: str):
+    return F.concat_ws("/", *[F.col(c).cast("string") for c in cols]).alias("record_id")
+
+
+def _file_position():
+    return F.concat_ws(":", F.col("_metadata.file_name"),
+                       F.col("_metadata.row_index").cast("string")).alias("record_id")
+
+
+# --- Telemetry chain ----------------------------------------------------------
+
 def _enrich_into_topic(spark: SparkSession, tables_dir: str, base: str) -> TopicFolder:
     topic = TopicFolder(f"{base}/topics/samples-enriched")
     records = read_table_stream(spark, tables_dir, "sensor_feed")
@@ -67,11 +84,7 @@ def running_alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sink.latest(spark)
 
 
-def stream_window_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Window jumps detected continuously on the enriched topic, drained at the end."""
-    use_utc(spark)
-    base = run_dir(spark, "stream_window_anomalies")
-    enriched = _enrich_into_topic(spark, tables_dir, base)
+def _anomalies_from(spark: SparkSession, enriched: TopicFolder, base: str) -> TopicFolder:
     drain = _empty_topic(spark, f"{base}/topics/drain")
     anomalies = TopicFolder(f"{base}/topics/anomaly-alerts")
     checkpoint = f"{base}/checkpoints/anomalies"
@@ -83,4 +96,175 @@ def stream_window_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     run()
     ST.publish_drain_record(spark, drain)
     run()
-    return ST.decode_windows(anomalies.read(spark))
+    return anomalies
+
+
+def stream_window_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Window jumps detected continuously on the enriched topic, drained at the end."""
+    use_utc(spark)
+    base = run_dir(spark, "stream_window_anomalies")
+    enriched = _enrich_into_topic(spark, tables_dir, base)
+    return ST.decode_windows(_anomalies_from(spark, enriched, base).read(spark))
+
+
+def telemetry_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole telemetry chain from the readings topic; report each stage's output.
+
+    Readings are enriched into the enriched topic; alerts and window
+    anomalies read it independently; the running summary reads the alerts
+    topic. Returns one row per stage with the records it produced.
+    """
+    use_utc(spark)
+    base = run_dir(spark, "telemetry_chain")
+    enriched = _enrich_into_topic(spark, tables_dir, base)
+    alerts = TopicFolder(f"{base}/topics/alert-data")
+    await_query(ST.run_alerts(spark, enriched, alerts, f"{base}/checkpoints/alerts"))
+    summary = BatchTable(f"{base}/tables/alert_summary")
+    await_query(ST.run_running_summary(
+        spark, ST.decode_enriched(alerts.read_stream(spark)), summary,
+        f"{base}/checkpoints/summary", AVAILABLE_NOW))
+    anomalies = _anomalies_from(spark, enriched, base)
+    stages = [("samples-enriched", enriched.read(spark)), ("alert-data", alerts.read(spark)),
+              ("anomaly-alerts", anomalies.read(spark)), ("alert-summary", summary.latest(spark))]
+    out = None
+    for name, df in stages:
+        part = df.agg(F.count(F.lit(1)).alias("records")).select(
+            F.lit(name).alias("stage"), "records")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+# --- De-duplication streams ---------------------------------------------------
+
+def sensor_feed_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The readings stream with redelivered records dropped."""
+    use_utc(spark)
+    base = run_dir(spark, "sensor_feed_dedup")
+    path = f"{base}/tables/sensor_records"
+    await_query(L.dedup_records(read_table_stream(spark, tables_dir, "sensor_feed"), path,
+                                f"{base}/checkpoints/dedup"))
+    return spark.read.schema(ENVELOPE).parquet(path)
+
+
+def trip_feed_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trip feed with re-polled copies removed as it streams in."""
+    base = run_dir(spark, "trip_feed_dedup")
+    path = f"{base}/tables/trips"
+    raw = read_table_stream(spark, tables_dir, "trip_records")
+    await_query(L.dedup_rows(raw, TRIP_FIELDS, path, f"{base}/checkpoints/dedup"))
+    return spark.read.parquet(path).select(*TRIP_FIELDS)
+
+
+def coin_quote_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each coin quote once, from its first record, although the feed re-polls quotes."""
+    use_utc(spark)
+    base = run_dir(spark, "coin_quote_dedup")
+    sink = UpsertLog(f"{base}/tables/quotes", ["currency", "timestamp"])
+    await_query(L.dedup_quotes(read_table_stream(spark, tables_dir, "coin_feed"), sink,
+                               f"{base}/checkpoints/dedup"))
+    return sink.current(spark).select("currency", "timestamp", "price", "topic_offset")
+
+
+# --- Database loads -------------------------------------------------------------
+
+def _jdbc(job: str) -> JdbcTable:
+    url, props = derby_memory(job)
+    return JdbcTable(url, job.upper(), props)
+
+
+def coin_quotes_to_db(spark: SparkSession, tables_dir: str,
+                      topics: tuple[str, ...] = ("crypto_aurorium",)) -> DataFrame:
+    """One coin's quotes loaded into the quotes table by date, each record once."""
+    use_utc(spark)
+    base = run_dir(spark, "coin_quotes_to_db")
+    table = _jdbc(f"quotes_{base.rsplit('/', 1)[-1]}")
+    feed = Q.select_topics(read_table_stream(spark, tables_dir, "coin_feed"), topics)
+    rows = Q.normalize_quotes(feed).select(_position("topic", "topic_offset"), "currency",
+                                           "dates", "price", "volume", "market_cap")
+    await_query(L.load_jdbc(rows, table, f"{base}/checkpoints/load", audit_path=f"{base}/audit"))
+    return table.content(spark, ["currency", "dates", "price", "volume", "market_cap"])
+
+
+def subscription_action_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stock bot's actions appended to the actions table, each record once."""
+    use_utc(spark)
+    base = run_dir(spark, "subscription_action_load")
+    table = _jdbc(f"actions_{base.rsplit('/', 1)[-1]}")
+    log = read_table_stream(spark, tables_dir, "user_actions")
+    actions = log.select(_file_position(), "user_id", "name", "action",
+                         Su.action_time("action_time").alias("action_ts"), "subscribe")
+    await_query(L.load_jdbc(actions, table, f"{base}/checkpoints/load"))
+    return table.content(spark, ["user_id", "name", "action", "action_ts", "subscribe"])
+
+
+def trip_clean_to_db(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean trips loaded into the trips table, safe under replayed micro-batches."""
+    use_utc(spark)
+    base = run_dir(spark, "trip_clean_to_db")
+    table = _jdbc(f"trips_{base.rsplit('/', 1)[-1]}")
+    raw = read_table_stream(spark, tables_dir, "trip_records")
+    clean = Tr.clean_trips(raw.select(_file_position(), *TRIP_FIELDS), keep=["record_id"])
+    await_query(L.load_jdbc(clean, table, f"{base}/checkpoints/load"))
+    return table.content(spark, CLEAN_TRIPS.fieldNames())
+
+
+# --- File sinks -------------------------------------------------------------------
+
+def trip_clean_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean trips appended as Parquet partitioned by vendor, read back with the declared schema."""
+    use_utc(spark)
+    base = run_dir(spark, "trip_clean_files")
+    path = f"{base}/tables/clean_trips"
+    raw = read_table_stream(spark, tables_dir, "trip_records")
+    await_query(L.clean_trip_files(raw, path, f"{base}/checkpoints/clean"))
+    return spark.read.schema(CLEAN_TRIPS).parquet(path).select(*CLEAN_TRIPS.fieldNames())
+
+
+# --- Index and document loads ----------------------------------------------------
+
+def trip_raw_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw trip feed replayed from its start into the trip index, one document per record."""
+    base = run_dir(spark, "trip_raw_index")
+    index = UpsertLog(f"{base}/index/trips", ["doc_id"])
+    raw = read_table_stream(spark, tables_dir, "trip_records")
+    docs = raw.select(_file_position(), *TRIP_FIELDS).withColumnRenamed("record_id", "doc_id")
+    await_query(L.load_index(docs, index, f"{base}/checkpoints/index"))
+    return index.current(spark).select("doc_id", *TRIP_FIELDS)
+
+
+def coin_quotes_to_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four coin topics merged into one stream and indexed per record with exact quote time."""
+    use_utc(spark)
+    base = run_dir(spark, "coin_quotes_to_index")
+    index = UpsertLog(f"{base}/index/quotes", ["doc_id"])
+    feed = Q.select_topics(read_table_stream(spark, tables_dir, "coin_feed"), Q.INDEX_TOPICS)
+    docs = Q.index_documents(Q.normalize_quotes(feed))
+    await_query(L.load_index(docs, index, f"{base}/checkpoints/index"))
+    return index.current(spark).select("doc_id", "currency", "timestamp", "price", "volume",
+                                       "market_cap")
+
+
+def fare_request_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful searches stored as stamped, active watched requests, upserted by request id.
+
+    Searches and their responses are joined in batch (the bot answers a search
+    before publishing it); the resulting requests are published to the
+    requests topic, and a streaming job decodes that topic with a declared
+    schema and upserts each request into the document store.
+    """
+    use_utc(spark)
+    base = run_dir(spark, "fare_request_store")
+    classified = Fa.classify_messages(read_table(spark, tables_dir, "chat_messages"))
+    earliest = Fa.earliest_search_responses(
+        Fa.response_status(read_table(spark, tables_dir, "offer_responses")))
+    requests = Fa.new_requests(classified, earliest, F.lit(None).cast("timestamp")).drop(
+        "current_ts", "version", "is_active")
+    topic = TopicFolder(f"{base}/topics/requests")
+    from streamworks.operators.records import encode_json
+    from streamworks.sources.topics import publish_batch
+    publish_batch(encode_json(requests).select("value", "request_id"), "requests", topic,
+                  key="request_id")
+    store = UpsertLog(f"{base}/documents/requests", ["request_id"])
+    await_query(L.load_index(Fa.stamp_requests(topic.read_stream(spark)), store,
+                             f"{base}/checkpoints/store"))
+    return store.current(spark).select(*Fa.HISTORY_COLUMNS)

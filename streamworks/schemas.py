@@ -4,9 +4,12 @@ Jobs read with these instead of inferring, so a dirty file can never change a
 column's type (inference would, for instance, turn vendor ``"01"`` into 1).
 """
 
+import re
+
 from pyspark.sql.types import (
     LongType,
     DateType,
+    DecimalType,
     DoubleType,
     IntegerType,
     StringType,
@@ -22,13 +25,14 @@ _TYPES = {
     "double": DoubleType(),
     "timestamp": TimestampType(),
     "date": DateType(),
+    "decimal(12,2)": DecimalType(12, 2),
 }
 
 
 def _fields(spec: str) -> StructType:
     """A flat, all-nullable schema from ``"name type, name type"`` text."""
-    return StructType([StructField(n, _TYPES[t]) for n, t in
-                       (item.split() for item in spec.split(","))])
+    items = re.split(r",(?![^()]*\))", spec)
+    return StructType([StructField(n, _TYPES[t]) for n, t in (item.split() for item in items)])
 
 #: Landed topic records: one row per broker record, payload as UTF-8 text.
 SENSOR_FEED = _fields(
@@ -107,3 +111,10 @@ TABLES = {
     "stock_board": STOCK_BOARD,
     "app_log_lines": APP_LOG_LINES,
 }
+
+#: Clean trips as stored by the trip file and database loads.
+CLEAN_TRIPS = _fields(
+    "vendorid string, pickup_longitude double, pickup_latitude double, dropoff_longitude double, "
+    "dropoff_latitude double, passenger_count int, trip_distance double, "
+    "tip_amount decimal(12,2), total_amount decimal(12,2), hourd int, minuted int, "
+    "secondd int, dayofweek int, week_day_full string")

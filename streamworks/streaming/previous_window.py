@@ -1,0 +1,53 @@
+"""Stateful processor carrying each car's last closed window across micro-batches.
+
+Kept free of package imports so it can be shipped to Python workers by value.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampType
+
+AVERAGES = ["avg_gear", "avg_speed", "avg_rpm"]
+
+OUTPUT_SCHEMA = StructType(
+    [StructField("car_id", LongType()), StructField("start", TimestampType()),
+     StructField("end", TimestampType())]
+    + [StructField(n, DoubleType()) for n in AVERAGES]
+    + [StructField("last_" + n, DoubleType()) for n in AVERAGES])
+
+STATE_SCHEMA = StructType([StructField("start", TimestampType())]
+                          + [StructField(n, DoubleType()) for n in AVERAGES])
+
+
+class PreviousWindowProcessor(StatefulProcessor):
+    """Attach each car's previous window to every closed window of the car.
+
+    State per car is one row, the last window seen. A car's windows arrive
+    closed and in order of start, because a window closes only after every
+    earlier one has.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.last = handle.getValueState("last_window", STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues
+                        ) -> Iterator[pd.DataFrame]:
+        frame = pd.concat(list(rows), ignore_index=True).sort_values("start")
+        frame = frame.reset_index(drop=True)
+        previous = frame[AVERAGES].shift(1)
+        if self.last.exists():
+            prior = self.last.get()
+            previous.loc[0, AVERAGES] = list(prior[1:])
+        for name in AVERAGES:
+            frame["last_" + name] = previous[name].astype("float64")
+        tail = frame.iloc[-1]
+        self.last.update((tail["start"].to_pydatetime(),
+                          *[None if pd.isna(tail[n]) else float(tail[n]) for n in AVERAGES]))
+        yield frame[[f.name for f in OUTPUT_SCHEMA.fields]]
+
+    def close(self) -> None:
+        pass

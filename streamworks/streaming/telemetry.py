@@ -8,35 +8,28 @@ is checkpointed and every sink commits a micro-batch exactly once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import StructType
 
 from streamworks.operators import records as Rec
 from streamworks.operators import telemetry as T
 from streamworks.schemas import ENRICHED_READING
 from streamworks.sources.topics import TopicFolder, publish_stream
 from streamworks.streaming.runner import AVAILABLE_NOW, await_query
+from streamworks.streaming import previous_window
 from streamworks.streaming.sinks import BatchTable
 
+# The processor runs in Python workers that may not have this package
+# installed; its module is self-contained and travels with the query.
+cloudpickle.register_pickle_by_value(previous_window)
+
 #: How long a redelivered record can trail its first delivery (broker time).
 REDELIVERY_WINDOW = "1 hour"
 #: Lateness allowance on event time for windowed averages.
 LATENESS = "10 seconds"
 
-PREVIOUS_WINDOW_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
-    {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in [
-        ("car_id", "long"), ("start", "timestamp"), ("end", "timestamp"),
-        ("avg_gear", "double"), ("avg_speed", "double"), ("avg_rpm", "double"),
-        ("last_avg_gear", "double"), ("last_avg_speed", "double"), ("last_avg_rpm", "double")]]})
-_LAST_WINDOW_STATE = StructType.fromJson({"type": "struct", "fields": [
-    {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in [
-        ("start", "timestamp"), ("avg_gear", "double"), ("avg_speed", "double"),
-        ("avg_rpm", "double")]]})
+PREVIOUS_WINDOW_SCHEMA = previous_window.OUTPUT_SCHEMA
 
 
 def distinct_record_stream(records: DataFrame, redelivery_window: str = REDELIVERY_WINDOW
@@ -94,37 +87,6 @@ def run_running_summary(spark: SparkSession, alerts: DataFrame, sink: BatchTable
             .trigger(**(trigger or {"processingTime": "1 minute"})).start())
 
 
-class PreviousWindowProcessor(StatefulProcessor):
-    """Attach each car's previous closed window, carried across micro-batches.
-
-    State per car is one row: the last window seen. Windows of a car arrive
-    closed and in order of start, since a window closes only after every
-    earlier one has.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState("last_window", _LAST_WINDOW_STATE)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues
-                        ) -> Iterator[pd.DataFrame]:
-        frame = pd.concat(list(rows), ignore_index=True).sort_values("start")
-        frame = frame.reset_index(drop=True)
-        averages = ["avg_gear", "avg_speed", "avg_rpm"]
-        previous = frame[averages].shift(1)
-        if self.last.exists():
-            prior = self.last.get()
-            previous.loc[0, averages] = [prior[1], prior[2], prior[3]]
-        for name in averages:
-            frame["last_" + name] = previous[name].astype("float64")
-        tail = frame.iloc[-1]
-        self.last.update((tail["start"].to_pydatetime(), float(tail["avg_gear"]),
-                          float(tail["avg_speed"]), float(tail["avg_rpm"])))
-        yield frame[[f.name for f in PREVIOUS_WINDOW_SCHEMA.fields]]
-
-    def close(self) -> None:
-        pass
-
-
 def closed_windows_with_previous(enriched: DataFrame, size: str = "10 seconds",
                                  slide: str = "1 second", lateness: str = LATENESS
                                  ) -> DataFrame:
@@ -133,7 +95,7 @@ def closed_windows_with_previous(enriched: DataFrame, size: str = "10 seconds",
     return (windows.where(F.col("car_id").isNotNull())
             .groupBy("car_id")
             .transformWithStateInPandas(
-                statefulProcessor=PreviousWindowProcessor(),
+                statefulProcessor=previous_window.PreviousWindowProcessor(),
                 outputStructType=PREVIOUS_WINDOW_SCHEMA,
                 outputMode="Append", timeMode="None"))
 
@@ -184,7 +146,7 @@ def decode_windows(topic_records: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "PreviousWindowProcessor", "await_query", "closed_windows_with_previous", "decode_enriched",
+    "await_query", "closed_windows_with_previous", "decode_enriched",
     "decode_windows", "distinct_record_stream", "enriched_stream", "publish_drain_record", "run_alerts",
     "run_enrichment", "run_running_summary", "run_window_anomalies",
 ]
