@@ -14,6 +14,7 @@ from pyspark.sql.types import (
     LongType,
     MapType,
     StringType,
+    TimestampType,
     StructField,
     StructType,
 )
@@ -175,6 +176,14 @@ def stamp_requests(request_records: DataFrame, stored_at: Column | None = None)
         F.lit(1).alias("is_active"))
 
 
+#: Landed response records, as written and read back.
+LANDED_RESPONSE = StructType([StructField(n, t) for n, t in [
+    ("response_id", LongType()), ("request_date", StringType()), ("request_time", StringType()),
+    ("message_id", LongType()), ("request_kind", StringType()), ("origin_city", StringType()),
+    ("dest_city", StringType()), ("dep_date", StringType()), ("return_date", StringType()),
+    ("received_ts", TimestampType()), ("body", StringType())]])
+
+
 def landing_records(responses: DataFrame) -> DataFrame:
     """Responses with their UTC landing folder ``dd_MM_yyyy`` and time ``HH_mm_ss``."""
     return responses.select(

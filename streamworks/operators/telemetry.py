@@ -82,6 +82,14 @@ def car_dimension(fleet: DataFrame, models: DataFrame, colors: DataFrame) -> Dat
             .select("car_id", "driver_id", "car_brand", "car_model", "color_name"))
 
 
+def named_cars(fleet: DataFrame, models: DataFrame, colors: DataFrame) -> DataFrame:
+    """Every fleet row with brand, model and colour names by id; unknown ids give NULL names."""
+    return (fleet.join(broadcast_if_bounded(models), "model_id", "left")
+            .join(broadcast_if_bounded(colors), "color_id", "left")
+            .select("car_id", "driver_id", "model_id", "color_id", "car_brand", "car_model",
+                    "color_name"))
+
+
 def enrich_readings(readings: DataFrame, cars: DataFrame, step: int = GEAR_STEP) -> DataFrame:
     """Join readings to their cars and add ``expected_gear``.
 
@@ -225,3 +233,36 @@ def quarantine_reasons(records: DataFrame, fleet: DataFrame, models: DataFrame,
               .when(~F.col("any_full"), "unknown_color"))
     return (joined.select("topic_partition", "topic_offset", reason.alias("reason"), "payload")
             .where(F.col("reason").isNotNull()))
+
+
+def late_readings(readings: DataFrame, allowance_seconds: int = 10,
+                  chunk_seconds: int = 3600) -> DataFrame:
+    """Readings whose event time trails the newest event time published before them.
+
+    A reading is behind the lateness allowance when its ``event_time`` is more
+    than ``allowance_seconds`` older than the greatest ``event_time`` among the
+    records published before it (by broker time, then partition and offset).
+    These are the readings a watermark with that delay may discard.
+
+    The running maximum is computed without a global window: within chunks of
+    broker time, then across chunks from a summary holding one row per chunk.
+    """
+    order = ["publish_ts", "topic_partition", "topic_offset"]
+    timed = readings.where(F.col("event_time").isNotNull()).withColumn(
+        "_chunk", F.floor(F.unix_micros("publish_ts") / F.lit(chunk_seconds * 1_000_000)))
+    before = Window.partitionBy("_chunk").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, -1)
+    timed = timed.withColumn("_in_chunk", F.max("event_time").over(before))
+    chunk_max = timed.groupBy("_chunk").agg(F.max("event_time").alias("_chunk_max"))
+    # One row per chunk of broker time reaches this window.
+    earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = chunk_max.withColumn("_earlier", F.max("_chunk_max").over(earlier)).select(
+        "_chunk", "_earlier")
+    joined = timed.join(prefix, "_chunk", "left")
+    newest = F.greatest("_in_chunk", "_earlier")
+    lag_s = (F.unix_micros(newest) - F.unix_micros("event_time")) / F.lit(1_000_000.0)
+    return (joined.withColumn("max_event_time_before", newest)
+            .withColumn("lateness_seconds", lag_s)
+            .where(F.col("lateness_seconds") > allowance_seconds)
+            .select("topic_partition", "topic_offset", "car_id", "event_time", "publish_ts",
+                    "max_event_time_before", "lateness_seconds"))

@@ -101,6 +101,44 @@ def price_history_updated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.apply_drops(history, drops, R.parse_instant(REPRICE_NOW))
 
 
+def price_history_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the repricing job once at the fixed run clock; return the new history snapshot.
+
+    Drops are materialized once; the history snapshot and the notices both
+    derive from that set, and the input history is never overwritten.
+    """
+    from streamworks.jobs.repricing import reprice
+    from streamworks.schemas import FARE_REQUESTS
+    from streamworks.session import run_dir
+    base = run_dir(spark, "price_history_update")
+    out = reprice(spark, _read(spark, tables_dir, "fare_requests"),
+                  _read(spark, tables_dir, "offer_responses"), R.parse_instant(REPRICE_NOW),
+                  base)
+    return spark.read.schema(FARE_REQUESTS).parquet(out.history)
+
+
+def price_history_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply every repricing run in date order and return the final history snapshot."""
+    from streamworks.jobs.repricing import replay_runs
+    from streamworks.schemas import FARE_REQUESTS
+    from streamworks.session import run_dir
+    base = run_dir(spark, "price_history_replay")
+    final = replay_runs(spark, _read(spark, tables_dir, "fare_requests"),
+                        _read(spark, tables_dir, "offer_responses"), base)
+    return spark.read.schema(FARE_REQUESTS).parquet(final)
+
+
+def raw_response_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every fare API response as JSON lines in date folders; return them read back."""
+    from streamworks.jobs.landing import land_json, read_landed_json
+    from streamworks.session import run_dir
+    base = run_dir(spark, "raw_response_landing")
+    land_json(R.landing_records(_read(spark, tables_dir, "offer_responses")),
+              f"{base}/request", "request_date")
+    landed = read_landed_json(spark, f"{base}/request", R.LANDED_RESPONSE)
+    return landed.select(*R.LANDED_RESPONSE.fieldNames())
+
+
 def request_price_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First price, current price, versions and saving per watched request."""
     return R.price_timeline(_read(spark, tables_dir, "fare_requests"))
@@ -279,3 +317,10 @@ UNION ALL SELECT request_id, 'none_active', n_rows FROM r WHERE n_act = 0
 UNION ALL SELECT request_id, 'repeated_row', n_rows FROM r WHERE max_rows > 1
 UNION ALL SELECT request_id, 'bad_price', n_rows FROM r WHERE any_bad = 1
 """
+
+RAW_RESPONSE_LANDING_SQL = """
+SELECT response_id, strftime(timezone('UTC', received_ts), '%d_%m_%Y') AS request_date,
+  strftime(timezone('UTC', received_ts), '%H_%M_%S') AS request_time, message_id, request_kind,
+  origin_city, dest_city, dep_date, return_date, received_ts, body
+FROM offer_responses
+"""

@@ -41,12 +41,7 @@ def enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def car_snapshot_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every fleet row with brand, model and colour names looked up by id (NULL if unknown)."""
-    fleet, models, colors = _dimensions(spark, tables_dir)
-    from streamworks.operators.joins import broadcast_if_bounded
-    return (fleet.join(broadcast_if_bounded(models), "model_id", "left")
-            .join(broadcast_if_bounded(colors), "color_id", "left")
-            .select("car_id", "driver_id", "model_id", "color_id", "car_brand", "car_model",
-                    "color_name"))
+    return T.named_cars(*_dimensions(spark, tables_dir))
 
 
 def alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,6 +102,35 @@ def sensor_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.quarantine_reasons(distinct, *_dimensions(spark, tables_dir))
 
 
+def late_reading_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings more than 10 seconds behind the newest event time published before them."""
+    use_utc(spark)
+    feed = records.distinct_records(read_table(spark, tables_dir, "sensor_feed"))
+    decoded = T.decode_readings(feed).join(
+        feed.select("topic_partition", "topic_offset", "publish_ts"),
+        ["topic_partition", "topic_offset"])
+    return T.late_readings(decoded, 10)
+
+
+def car_dimension_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store models, colours and cars as replaceable snapshots; return the stored cars named.
+
+    Each snapshot replaces any earlier one of the same name; the returned cars
+    are read back from the snapshots.
+    """
+    from streamworks.jobs.landing import read_snapshot, write_snapshot
+    from streamworks.schemas import CAR_COLORS, CAR_MODELS, FLEET
+    from streamworks.session import run_dir
+    base = run_dir(spark, "car_dimension_snapshot")
+    fleet, models, colors = _dimensions(spark, tables_dir)
+    for name, df in (("car_models", models), ("car_colors", colors), ("fleet", fleet)):
+        write_snapshot(df, f"{base}/{name}")
+    stored = (read_snapshot(spark, f"{base}/fleet", FLEET),
+              read_snapshot(spark, f"{base}/car_models", CAR_MODELS),
+              read_snapshot(spark, f"{base}/car_colors", CAR_COLORS))
+    return T.named_cars(*stored)
+
+
 def reading_json_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched readings encoded as JSON messages and decoded back."""
     from streamworks.schemas import ENRICHED_READING
@@ -263,6 +287,22 @@ SELECT car_id, start, "end",
 FROM ({WINDOW_AVERAGES_SQL})
 """
 
+LATE_READING_DROPS_SQL = f"""
+SELECT topic_partition, topic_offset, car_id, event_time, publish_ts, max_event_time_before,
+  (epoch_us(max_event_time_before) - epoch_us(event_time)) / 1000000.0 AS lateness_seconds
+FROM (
+  SELECT r.*, f.publish_ts,
+    max(r.event_time) OVER (ORDER BY f.publish_ts, r.topic_partition, r.topic_offset
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+      AS max_event_time_before
+  FROM ({READINGS_SQL}) r
+  JOIN (SELECT DISTINCT ON (topic, topic_partition, topic_offset) * FROM sensor_feed) f
+    USING (topic_partition, topic_offset)
+  WHERE r.event_time IS NOT NULL
+)
+WHERE (epoch_us(max_event_time_before) - epoch_us(event_time)) / 1000000.0 > 10
+"""
+
 SENSOR_QUARANTINE_SQL = f"""
 WITH rec AS (
   SELECT topic_partition, topic_offset, payload, {_JSON_OBJECT} AS j
