@@ -268,3 +268,22 @@ def fare_request_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     await_query(L.load_index(Fa.stamp_requests(topic.read_stream(spark)), store,
                              f"{base}/checkpoints/store"))
     return store.current(spark).select(*Fa.HISTORY_COLUMNS)
+
+
+def feed_batch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of each micro-batch of the coin feed as it is loaded; empty batches are skipped.
+
+    The feed's quotes are appended per micro-batch to a batch-partitioned
+    quotes table; the audit table holds one row per micro-batch.
+    """
+    use_utc(spark)
+    base = run_dir(spark, "feed_batch_audit")
+    sink = BatchTable(f"{base}/tables/quotes")
+    audit = f"{base}/audit"
+    quotes = Q.normalize_quotes(read_table_stream(spark, tables_dir, "coin_feed"))
+    from streamworks.streaming.runner import audited_batch
+    query = (quotes.writeStream.foreachBatch(audited_batch(sink.write, audit))
+             .option("checkpointLocation", f"{base}/checkpoints/load")
+             .trigger(**AVAILABLE_NOW).start())
+    await_query(query)
+    return spark.read.parquet(audit).select("batch_id", "rows", "written")

@@ -330,3 +330,9 @@ SELECT topic_partition, topic_offset, reason, payload FROM (
   FROM dec d LEFT JOIN cars c ON d.car_id = c.car_id
 ) WHERE reason IS NOT NULL
 """
+
+DISTINCT_RECORDS_SQL = """
+SELECT DISTINCT ON (topic, topic_partition, topic_offset)
+  topic, topic_partition, topic_offset, publish_ts, payload
+FROM sensor_feed
+"""

@@ -160,3 +160,5 @@ SELECT vendorid, CAST(pickup AS DATE) AS pickup_date, count(*) AS trips,
 FROM ({TYPED_TRIPS_SQL}) WHERE valid AND pickup IS NOT NULL
 GROUP BY vendorid, CAST(pickup AS DATE)
 """
+
+DISTINCT_TRIPS_SQL = f"SELECT DISTINCT {_RAW} FROM trip_records"

@@ -92,12 +92,14 @@ def closed_windows_with_previous(enriched: DataFrame, size: str = "10 seconds",
                                  ) -> DataFrame:
     """Windowed averages emitted once on closing, each with the car's previous window."""
     windows = T.window_averages(enriched.withWatermark("event_time", lateness), size, slide)
-    return (windows.where(F.col("car_id").isNotNull())
-            .groupBy("car_id")
-            .transformWithStateInPandas(
-                statefulProcessor=previous_window.PreviousWindowProcessor(),
-                outputStructType=PREVIOUS_WINDOW_SCHEMA,
-                outputMode="Append", timeMode="None"))
+    # Readings without a car (such as the drain record) must still reach the
+    # watermark, so they are dropped only after the stateful step, which the
+    # optimizer does not push filters through.
+    carried = windows.groupBy("car_id").transformWithStateInPandas(
+        statefulProcessor=previous_window.PreviousWindowProcessor(),
+        outputStructType=PREVIOUS_WINDOW_SCHEMA,
+        outputMode="Append", timeMode="None")
+    return carried.where(F.col("car_id").isNotNull())
 
 
 #: Payload of the drain record: no car, an event time far in the future.
