@@ -53,5 +53,9 @@ def trimmed_int(text: Column | str) -> Column:
 
 
 def decimal_text(amount: Column | str, scale: int = 2) -> Column:
-    """A number rendered with exactly ``scale`` decimals and no grouping."""
-    return F.format_string(f"%.{scale}f", _col(amount))
+    """A number rendered with exactly ``scale`` decimals and no grouping; NULL stays NULL.
+
+    (Java formatting would otherwise print a NULL as a cut-off ``null``.)
+    """
+    value = _col(amount)
+    return F.when(value.isNotNull(), F.format_string(f"%.{scale}f", value))

@@ -1,0 +1,88 @@
+"""Every plan with reference SQL returns the same rows as that SQL in DuckDB.
+
+Run over the smallest scale and over the odd tables, which carry NULLs,
+repeated rows and repeated keys.
+"""
+
+import pytest
+
+from streamworks.plans import fares, quotes, subscriptions, telemetry, trips
+from tests.compare import assert_same, duck, tables_dir
+
+CASES = [
+    (telemetry.readings, telemetry.READINGS_SQL),
+    (telemetry.topic_record_view, telemetry.TOPIC_RECORD_VIEW_SQL),
+    (telemetry.expected_gear, telemetry.EXPECTED_GEAR_SQL),
+    (telemetry.enriched, telemetry.ENRICHED_SQL),
+    (telemetry.car_snapshot_view, telemetry.CAR_SNAPSHOT_VIEW_SQL),
+    (telemetry.car_dimension_snapshot, telemetry.CAR_SNAPSHOT_VIEW_SQL),
+    (telemetry.alerts, telemetry.ALERTS_SQL),
+    (telemetry.alert_summary, telemetry.ALERT_SUMMARY_SQL),
+    (telemetry.alert_summary_by_model, telemetry.ALERT_SUMMARY_BY_MODEL_SQL),
+    (telemetry.driver_alert_ranking, telemetry.DRIVER_ALERT_RANKING_SQL),
+    (telemetry.window_averages, telemetry.WINDOW_AVERAGES_SQL),
+    (telemetry.tumbling_window_averages, telemetry.TUMBLING_WINDOW_AVERAGES_SQL),
+    (telemetry.previous_window, telemetry.PREVIOUS_WINDOW_SQL),
+    (telemetry.window_recency_rank, telemetry.WINDOW_RECENCY_RANK_SQL),
+    (telemetry.window_anomalies, telemetry.WINDOW_ANOMALIES_SQL),
+    (telemetry.daily_window_anomalies, telemetry.DAILY_WINDOW_ANOMALIES_SQL),
+    (telemetry.sensor_quarantine, telemetry.SENSOR_QUARANTINE_SQL),
+    (telemetry.late_reading_drops, telemetry.LATE_READING_DROPS_SQL),
+    (trips.clean_trips, trips.CLEAN_TRIPS_SQL),
+    (trips.trip_rejects, trips.TRIP_REJECTS_SQL),
+    (trips.trip_typed, trips.TRIP_TYPED_SQL),
+    (trips.trip_term_search, trips.TRIP_TERM_SEARCH_SQL),
+    (trips.trip_first_hits, trips.TRIP_FIRST_HITS_SQL),
+    (trips.trip_vendor_counts, trips.TRIP_VENDOR_COUNTS_SQL),
+    (trips.trip_fare_by_payment, trips.TRIP_FARE_BY_PAYMENT_SQL),
+    (trips.hourly_trip_profile, trips.HOURLY_TRIP_PROFILE_SQL),
+    (trips.vendor_daily_trip_stats, trips.VENDOR_DAILY_TRIP_STATS_SQL),
+    (quotes.coin_quote_normalize, quotes.COIN_QUOTE_NORMALIZE_SQL),
+    (quotes.coin_feed_merge, quotes.COIN_FEED_MERGE_SQL),
+    (quotes.coin_topic_routing, quotes.COIN_TOPIC_ROUTING_SQL),
+    (quotes.coin_latest_quote, quotes.COIN_LATEST_QUOTE_SQL),
+    (quotes.coin_daily_price_range, quotes.COIN_DAILY_PRICE_RANGE_SQL),
+    (quotes.coin_index_documents, quotes.COIN_QUOTES_TO_INDEX_SQL),
+    (subscriptions.actions, subscriptions.ACTIONS_SQL),
+    (subscriptions.latest_user_action, subscriptions.LATEST_USER_ACTION_SQL),
+    (subscriptions.current_subscribers, subscriptions.CURRENT_SUBSCRIBERS_SQL),
+    (subscriptions.featured_stock, subscriptions.FEATURED_STOCK_SQL),
+    (subscriptions.subscriber_digest, subscriptions.SUBSCRIBER_DIGEST_SQL),
+    (subscriptions.subscription_daily_counts, subscriptions.SUBSCRIPTION_DAILY_COUNTS_SQL),
+    (fares.search_message_classify, fares.SEARCH_MESSAGE_CLASSIFY_SQL),
+    (fares.offer_response_status, fares.OFFER_RESPONSE_STATUS_SQL),
+    (fares.offer_extract, fares.OFFER_EXTRACT_SQL),
+    (fares.search_offer_replies, fares.SEARCH_OFFER_REPLIES_SQL),
+    (fares.active_fare_requests, fares.ACTIVE_FARE_REQUESTS_SQL),
+    (fares.route_quote_lookup, fares.ROUTE_QUOTE_LOOKUP_SQL),
+    (fares.price_drop_check, fares.PRICE_DROP_CHECK_SQL),
+    (fares.price_drop_notices, fares.PRICE_DROP_NOTICES_SQL),
+    (fares.price_history_updated, fares.PRICE_HISTORY_UPDATE_SQL),
+    (fares.price_history_update, fares.PRICE_HISTORY_UPDATE_SQL),
+    (fares.request_price_timeline, fares.REQUEST_PRICE_TIMELINE_SQL),
+    (fares.fare_history_validation, fares.FARE_HISTORY_VALIDATION_SQL),
+    (fares.raw_response_landing, fares.RAW_RESPONSE_LANDING_SQL),
+]
+
+SCALES = ["sf0.001", "odd"]
+_CONNECTIONS = {}
+
+
+def _con(scale):
+    if scale not in _CONNECTIONS:
+        _CONNECTIONS[scale] = duck(tables_dir(scale))
+    return _CONNECTIONS[scale]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("plan,sql", CASES, ids=[f"{p.__module__.rsplit('.', 1)[-1]}.{p.__name__}"
+                                                  for p, _ in CASES])
+def test_plan_matches_reference_sql(spark, scale, plan, sql):
+    assert_same(plan(spark, tables_dir(scale)), _con(scale), sql, plan.__name__)
+
+
+def test_new_requests_match_sql_apart_from_storing_time(spark):
+    scale = tables_dir("sf0.001")
+    df = fares.new_fare_requests(spark, scale)
+    assert df.where("current_ts IS NULL").count() == 0
+    assert_same(df.drop("current_ts"), _con("sf0.001"), fares.NEW_FARE_REQUESTS_SQL)
