@@ -45,7 +45,9 @@ def fetch_url(url: str, timeout: float = 30.0, headers: dict[str, str] | None =
             return 200, text
     request = urllib.request.Request(url, headers=headers or {})
     with urllib.request.urlopen(request, timeout=timeout) as response:
-        return response.status, response.read().decode("utf-8")
+        # Local file responses carry no HTTP status; reading one succeeded.
+        status = response.status if response.status is not None else 200
+        return status, response.read().decode("utf-8")
 
 
 def fetch_documents(requests: DataFrame, url_col: str = "url", partitions: int | None = None,
