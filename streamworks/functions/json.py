@@ -10,7 +10,7 @@ numbers into string fields, so these helpers read the payload once as a
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -52,3 +52,38 @@ def json_field(obj: Column, name: str, kind: str) -> Column:
     else:
         raise ValueError(f"unsupported JSON field kind: {kind}")
     return F.when(ok, F.try_variant_get(obj, path, kind))
+
+
+def decode_fields(df: DataFrame, text: str, fields: dict[str, str],
+                  keep: list[str] | tuple[str, ...] = (), prefix: str = "") -> DataFrame:
+    """Decode the JSON object in column ``text`` into typed columns, parsing it once.
+
+    Returns ``keep`` columns, then ``prefix + name`` for each field, plus
+    ``_is_object`` telling whether the text was a JSON object. The parsed
+    value is its own projection, so it is computed once per row rather than
+    once per field.
+    """
+    keep = list(keep)
+    parsed = df.select(*keep, F.try_parse_json(F.col(text)).alias("_parsed"))
+    objects = parsed.select(
+        *keep, F.when(F.schema_of_variant("_parsed").startswith("OBJECT"), F.col("_parsed"))
+        .alias("_obj"))
+    raw = objects.select(*keep, F.col("_obj").isNotNull().alias("_is_object"),
+                         *[F.try_variant_get("_obj", _path(n), "variant").alias(f"_raw_{n}")
+                           for n in fields])
+    return raw.select(*keep, "_is_object",
+                      *[_typed(F.col(f"_raw_{n}"), kind).alias(prefix + n)
+                        for n, kind in fields.items()])
+
+
+def _typed(value: Column, kind: str) -> Column:
+    kind_type = F.schema_of_variant(value)
+    if kind == "string":
+        ok = kind_type == "STRING"
+    elif kind in ("int", "bigint"):
+        ok = kind_type.isin(*_INTEGRAL)
+    elif kind == "double":
+        ok = kind_type.rlike(_NUMERIC_PATTERN)
+    else:
+        raise ValueError(f"unsupported JSON field kind: {kind}")
+    return F.when(ok, F.try_variant_get(value, "$", kind))

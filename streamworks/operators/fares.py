@@ -19,7 +19,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from streamworks.functions import json_object, money, utc_timestamp
+from streamworks.functions import money, utc_timestamp
 
 #: Replies of the fare bot, as it sends them.
 INVALID_REPLY = "Please Type 'city' Or 'inspire' and other search parameters"
@@ -79,16 +79,21 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 
 def response_status(responses: DataFrame) -> DataFrame:
     """``error`` (not an object, or any ``errors`` key), ``empty`` (no data) or ``ok``."""
-    obj = json_object("body")
-    data = F.try_variant_get(obj, "$['data']", "variant")
-    data_items = F.try_variant_get(obj, "$['data']", "array<variant>")
-    has_errors = F.try_variant_get(obj, "$['errors']", "variant").isNotNull()
+    columns = responses.columns
+    parsed = responses.withColumn("_parsed", F.try_parse_json("body"))
+    obj = parsed.withColumn(
+        "_obj", F.when(F.schema_of_variant("_parsed").startswith("OBJECT"), F.col("_parsed")))
+    parts = obj.select(
+        *columns, F.col("_obj").isNull().alias("_not_object"),
+        F.try_variant_get("_obj", "$['errors']", "variant").isNotNull().alias("_has_errors"),
+        F.try_variant_get("_obj", "$['data']", "variant").alias("_data"))
+    data = F.col("_data")
     no_data = (data.isNull() | (F.schema_of_variant(data) == "VOID")
-               | (F.size(data_items) == 0))
-    status = (F.when(obj.isNull() | has_errors, "error")
+               | (F.size(F.try_variant_get(data, "$", "array<variant>")) == 0))
+    status = (F.when(F.col("_not_object") | F.col("_has_errors"), "error")
               .when(F.coalesce(no_data, F.lit(False)), "empty")
               .otherwise("ok"))
-    return responses.withColumn("status", status)
+    return parts.select(*columns, status.alias("status"))
 
 
 def extract_offers(ok_responses: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamworks.functions import json_field, json_object, utc_timestamp
+from streamworks.functions import utc_timestamp
+from streamworks.functions.json import decode_fields
 from streamworks.functions.parse import ISO_MILLIS_Z, PLAIN_SECONDS
 from streamworks.operators.joins import broadcast_if_bounded
 from streamworks.operators.records import distinct_records
@@ -35,24 +36,20 @@ JUMP_RULES = {
 WINDOW_AVERAGES = ("avg_gear", "avg_speed", "avg_rpm")
 
 
-def decode_readings(envelope: DataFrame) -> DataFrame:
+def decode_readings(envelope: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed readings from topic records, keeping each record's position.
 
     A payload that is not a JSON object gives all-NULL fields and is kept.
     ``event_time`` is ISO-8601 with milliseconds and ``Z``, or a zoneless
-    ``yyyy-MM-dd HH:mm:ss`` in UTC; any other text is NULL.
+    ``yyyy-MM-dd HH:mm:ss`` in UTC; any other text is NULL. ``keep`` names
+    further envelope columns carried along.
     """
-    obj = json_object("payload")
-    fields = {name: json_field(obj, name, kind) for name, kind in READING_FIELDS.items()}
-    return envelope.select(
-        "topic_partition", "topic_offset",
-        fields["event_id"].alias("event_id"),
-        utc_timestamp(fields["event_time"], ISO_MILLIS_Z, PLAIN_SECONDS).alias("event_time"),
-        fields["car_id"].alias("car_id"),
-        fields["speed"].alias("speed"),
-        fields["rpm"].alias("rpm"),
-        fields["gear"].alias("gear"),
-    )
+    position = ["topic_partition", "topic_offset", *keep]
+    decoded = decode_fields(envelope, "payload", READING_FIELDS, position)
+    return decoded.select(
+        "topic_partition", "topic_offset", "event_id",
+        utc_timestamp("event_time", ISO_MILLIS_Z, PLAIN_SECONDS).alias("event_time"),
+        "car_id", "speed", "rpm", "gear", *keep)
 
 
 def distinct_readings(envelope: DataFrame) -> DataFrame:
@@ -212,10 +209,9 @@ def quarantine_reasons(records: DataFrame, fleet: DataFrame, models: DataFrame,
     ``unknown_color``. The fleet is reduced to one status row per car before
     the join, so the join never multiplies readings.
     """
-    decoded = records.select(
-        "topic_partition", "topic_offset", "payload",
-        json_object("payload").isNotNull().alias("_object"),
-        json_field(json_object("payload"), "car_id", "bigint").alias("car_id"))
+    decoded = decode_fields(records, "payload", {"car_id": "bigint"},
+                            ["topic_partition", "topic_offset", "payload"]).withColumnRenamed(
+        "_is_object", "_object")
     known_models = broadcast_if_bounded(models.select("model_id").distinct())
     known_colors = broadcast_if_bounded(colors.select("color_id").distinct())
     fleet_flags = (fleet

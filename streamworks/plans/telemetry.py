@@ -106,10 +106,7 @@ def late_reading_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings more than 10 seconds behind the newest event time published before them."""
     use_utc(spark)
     feed = records.distinct_records(read_table(spark, tables_dir, "sensor_feed"))
-    decoded = T.decode_readings(feed).join(
-        feed.select("topic_partition", "topic_offset", "publish_ts"),
-        ["topic_partition", "topic_offset"])
-    return T.late_readings(decoded, 10)
+    return T.late_readings(T.decode_readings(feed, keep=("publish_ts",)), 10)
 
 
 def car_dimension_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
