@@ -10,6 +10,19 @@ from pyspark.sql.streaming import StreamingQuery
 AVAILABLE_NOW = {"availableNow": True}
 
 
+def use_rocksdb_state(spark) -> None:
+    """Keep streaming state in RocksDB, with changelog checkpointing.
+
+    State then lives on local disk instead of the JVM heap and each commit
+    uploads only the changes, which matters for per-record dedup state. The
+    provider is fixed when a query first starts from a new checkpoint.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled",
+                   "true")
+
+
 def await_query(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
     """Wait for a bounded query to finish and re-raise its failure, if any."""
     finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()

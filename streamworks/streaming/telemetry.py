@@ -16,7 +16,7 @@ from streamworks.operators import records as Rec
 from streamworks.operators import telemetry as T
 from streamworks.schemas import ENRICHED_READING
 from streamworks.sources.topics import TopicFolder, publish_stream
-from streamworks.streaming.runner import AVAILABLE_NOW, await_query
+from streamworks.streaming.runner import AVAILABLE_NOW, await_query, use_rocksdb_state
 from streamworks.streaming import previous_window
 from streamworks.streaming.sinks import BatchTable
 
@@ -58,6 +58,7 @@ def run_enrichment(spark: SparkSession, records: DataFrame, fleet: DataFrame,
                    checkpoint: str, trigger: dict | None = None, topic: str = "samples-enriched",
                    bootstrap_servers: str | None = None):
     """Publish every enriched reading as one JSON object to the enriched topic."""
+    use_rocksdb_state(spark)
     values = Rec.encode_json(enriched_stream(records, fleet, models, colors)).select(
         "value", "car_id")
     return publish_stream(values, topic, checkpoint, enriched_topic, bootstrap_servers,
@@ -81,6 +82,7 @@ def run_running_summary(spark: SparkSession, alerts: DataFrame, sink: BatchTable
     An unwindowed streaming aggregate in update mode: its state is one row, and
     counts and maxima only grow. Production runs use a one-minute trigger.
     """
+    use_rocksdb_state(spark)
     summary = alerts.agg(*T.summary_columns())
     return (summary.writeStream.outputMode("update").foreachBatch(sink.write)
             .option("checkpointLocation", checkpoint)
@@ -129,10 +131,7 @@ def run_window_anomalies(spark: SparkSession, enriched_records: DataFrame,
     Windows are emitted once, on closing; each is compared with the car's
     previous window even when that closed in an earlier micro-batch.
     """
-    from streamworks.session import ship_package
-    ship_package(spark)
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    use_rocksdb_state(spark)
     windows = closed_windows_with_previous(decode_enriched(enriched_records), size, slide,
                                            lateness)
     values = Rec.encode_json(T.filter_jumps(windows)).select("value", "car_id")
