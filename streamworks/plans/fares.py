@@ -144,11 +144,21 @@ def request_price_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.price_timeline(_read(spark, tables_dir, "fare_requests"))
 
 
-def fare_history_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def history_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests whose history breaks an invariant."""
     return R.history_issues(_read(spark, tables_dir, "fare_requests"))
 
 
+def fare_history_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the invariant report beside the history, leaving the history as it is; return it."""
+    from streamworks.jobs.reports import read_side_table, write_side_table
+    from streamworks.session import run_dir
+    path = f"{run_dir(spark, 'fare_history_validation')}/fare_history_issues"
+    issues = history_issues(spark, tables_dir)
+    write_side_table(issues, path)
+    return read_side_table(spark, path, issues.columns)
+
+
 # --- Reference SQL (DuckDB) -------------------------------------------------
 
 _ROUTE = "origin_city, dest_city, dep_date, return_date"

@@ -197,6 +197,26 @@ def subscription_action_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.content(spark, ["user_id", "name", "action", "action_ts", "subscribe"])
 
 
+def latest_user_action(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's latest action or actions, read from the actions table in the database.
+
+    The action log is first loaded into the actions table (as the bot's
+    consumer does); the table is then read back over JDBC, split into
+    parallel reads on ``user_id``.
+    """
+    use_utc(spark)
+    base = run_dir(spark, "latest_user_action")
+    table = _jdbc(f"actions_{base.rsplit('/', 1)[-1]}")
+    log = read_table_stream(spark, tables_dir, "user_actions")
+    actions = log.select(_file_position(), "user_id", "name", "action",
+                         Su.action_time("action_time").alias("action_ts"), "subscribe")
+    await_query(L.load_jdbc(actions, table, f"{base}/checkpoints/load"))
+    from streamworks.sources.jdbc import read_jdbc
+    stored = read_jdbc(spark, table.url, table.table, table.properties,
+                       partition_column="user_id", num_partitions=4)
+    return Su.latest_actions(stored)
+
+
 def trip_clean_to_db(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean trips loaded into the trips table, safe under replayed micro-batches."""
     use_utc(spark)

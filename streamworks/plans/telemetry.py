@@ -95,13 +95,23 @@ def daily_window_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.filter_jumps(T.with_previous_window(windows, chunk_seconds=64 * 86400))
 
 
-def sensor_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quarantined_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reading records that yield no enriched reading, with the first reason."""
     use_utc(spark)
     distinct = records.distinct_records(read_table(spark, tables_dir, "sensor_feed"))
     return T.quarantine_reasons(distinct, *_dimensions(spark, tables_dir))
 
 
+def sensor_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the records that cannot be enriched to their own quarantine table; return it."""
+    from streamworks.jobs.reports import read_side_table, write_side_table
+    from streamworks.session import run_dir
+    path = f"{run_dir(spark, 'sensor_quarantine')}/sensor_quarantine"
+    quarantined = quarantined_records(spark, tables_dir)
+    write_side_table(quarantined, path)
+    return read_side_table(spark, path, quarantined.columns)
+
+
 def late_reading_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings more than 10 seconds behind the newest event time published before them."""
     use_utc(spark)

@@ -20,11 +20,21 @@ def clean_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.clean_trips(_raw(spark, tables_dir))
 
 
-def trip_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rejected_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw trips that fail the validity rule, with the first failed check."""
     return T.rejected_trips(_raw(spark, tables_dir))
 
 
+def trip_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write failing trips to a quarantine table beside the clean output; return it."""
+    from streamworks.jobs.reports import read_side_table, write_side_table
+    from streamworks.session import run_dir
+    path = f"{run_dir(spark, 'trip_rejects')}/trip_rejects"
+    rejected = rejected_trips(spark, tables_dir)
+    write_side_table(rejected, path)
+    return read_side_table(spark, path, rejected.columns)
+
+
 def trip_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw trip renamed, typed and time-featured, without filtering."""
     return T.typed_trips(_raw(spark, tables_dir))
