@@ -1,0 +1,59 @@
+"""Seeded generators of fleets and readings, of any size.
+
+Values are drawn from a hash of (seed, row id, field), so a generator gives
+the same table on every run and on any partitioning. Car ids derive from the
+row number, so they never collide, and model and colour ids are drawn from
+the whole dimension.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+FIRST_CAR_ID = 1_000_000
+DRIVER_ID_BASE = 100_000_000
+
+
+def uniform(seed: int, row_id: Column, field: str) -> Column:
+    """A deterministic draw in [0, 1) from (seed, row id, field)."""
+    h = F.xxhash64(F.lit(seed), row_id, F.lit(field))
+    return F.pmod(h, F.lit(1 << 30)) / F.lit(float(1 << 30))
+
+
+def draw_int(seed: int, row_id: Column, field: str, low: int, high: int) -> Column:
+    """A deterministic integer in [low, high]."""
+    return (F.lit(low) + F.floor(uniform(seed, row_id, field) * (high - low + 1))).cast("int")
+
+
+def generate_fleet(spark: SparkSession, n: int, seed: int = 0, models: int = 7,
+                   colors: int = 7, partitions: int | None = None) -> DataFrame:
+    """``n`` cars with unique 7-digit ids, 9-digit driver ids, and model and colour ids."""
+    ids = spark.range(0, n, numPartitions=partitions) if partitions else spark.range(0, n)
+    rid = F.col("id")
+    return ids.select(
+        (F.lit(FIRST_CAR_ID) + rid).alias("car_id"),
+        (F.lit(DRIVER_ID_BASE) + F.floor(uniform(seed, rid, "driver") * 899_999_999))
+        .cast("bigint").alias("driver_id"),
+        draw_int(seed, rid, "model", 1, models).alias("model_id"),
+        draw_int(seed, rid, "color", 1, colors).alias("color_id"))
+
+
+def generate_readings(cars: DataFrame, start_epoch_s: int, ticks: int, tick_s: int = 90,
+                      seed: int = 0) -> DataFrame:
+    """One reading per car per tick: speed 0..200, rpm 0..8000, gear 1..7, drawn independently.
+
+    ``event_id`` is the car id followed by the epoch second. Each car expands
+    into its own ticks, so the work spreads with the cars.
+    """
+    per_car = cars.select("car_id", F.explode(F.sequence(F.lit(0), F.lit(ticks - 1)))
+                          .alias("tick"))
+    epoch = F.lit(start_epoch_s) + F.col("tick") * tick_s
+    rid = F.concat_ws(":", F.col("car_id").cast("string"), F.col("tick").cast("string"))
+    return per_car.select(
+        F.concat(F.col("car_id").cast("string"), epoch.cast("string")).alias("event_id"),
+        F.timestamp_seconds(epoch).alias("event_time"),
+        "car_id",
+        draw_int(seed, rid, "speed", 0, 200).alias("speed"),
+        draw_int(seed, rid, "rpm", 0, 8000).alias("rpm"),
+        draw_int(seed, rid, "gear", 1, 7).alias("gear"))

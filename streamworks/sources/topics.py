@@ -36,7 +36,12 @@ def kafka_records(spark: SparkSession, bootstrap_servers: str, topics: list[str]
               .option("subscribe", names).option("startingOffsets", starting_offsets))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    return reader.load().select(
+    return kafka_envelope(reader.load())
+
+
+def kafka_envelope(kafka: DataFrame) -> DataFrame:
+    """Map Kafka source columns onto the landed envelope; the value is decoded as UTF-8."""
+    return kafka.select(
         "topic", F.col("partition").alias("topic_partition"),
         F.col("offset").alias("topic_offset"), F.col("timestamp").alias("publish_ts"),
         F.col("value").cast("string").alias("payload"))

@@ -1,0 +1,25 @@
+from pyspark.sql import functions as F
+
+from streamworks.operators import synthetic
+
+
+def test_fleet_is_deterministic_unique_and_in_range(spark):
+    a = synthetic.generate_fleet(spark, 500, seed=3, partitions=4)
+    b = synthetic.generate_fleet(spark, 500, seed=3, partitions=7)
+    assert sorted(a.collect()) == sorted(b.collect())
+    assert a.select("car_id").distinct().count() == 500
+    stats = a.agg(F.min("model_id"), F.max("model_id"), F.min("color_id"), F.max("color_id"),
+                  F.min("driver_id"), F.max("driver_id")).collect()[0]
+    assert (stats[0], stats[1], stats[2], stats[3]) == (1, 7, 1, 7)
+    assert 100_000_000 <= stats[4] and stats[5] <= 999_999_999
+
+
+def test_readings_cover_every_car_and_tick(spark):
+    cars = synthetic.generate_fleet(spark, 20, seed=1)
+    readings = synthetic.generate_readings(cars, 1_709_251_200, ticks=5, seed=1)
+    assert readings.count() == 100
+    r = readings.agg(F.min("speed"), F.max("speed"), F.min("gear"), F.max("gear"),
+                     F.max("rpm")).collect()[0]
+    assert r[0] >= 0 and r[1] <= 200 and r[2] >= 1 and r[3] <= 7 and r[4] <= 8000
+    first = readings.where("car_id = 1000000").orderBy("event_time").first()
+    assert first.event_id == "10000001709251200"
