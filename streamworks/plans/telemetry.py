@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamworks.operators import records, telemetry as T
-from streamworks.session import use_utc
+from streamworks.session import materialize, use_utc
 from streamworks.sources.tables import read_table
 
 
@@ -76,12 +77,12 @@ def tumbling_window_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def previous_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each 10-second window with the averages of the car's previous window."""
-    return T.with_previous_window(window_averages(spark, tables_dir))
+    return T.with_previous_window(materialize(window_averages(spark, tables_dir)))
 
 
 def window_recency_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each car's 10-second windows numbered from newest to oldest."""
-    return T.window_recency(window_averages(spark, tables_dir))
+    return T.window_recency(materialize(window_averages(spark, tables_dir)))
 
 
 def window_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +92,7 @@ def window_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_window_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Jump detection over two-day windows advancing by one day."""
-    windows = T.window_averages(enriched(spark, tables_dir), "2 days", "1 day")
+    windows = materialize(T.window_averages(enriched(spark, tables_dir), "2 days", "1 day"))
     return T.filter_jumps(T.with_previous_window(windows, chunk_seconds=64 * 86400))
 
 
@@ -116,7 +117,9 @@ def late_reading_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings more than 10 seconds behind the newest event time published before them."""
     use_utc(spark)
     feed = records.distinct_records(read_table(spark, tables_dir, "sensor_feed"))
-    return T.late_readings(T.decode_readings(feed, keep=("publish_ts",)), 10)
+    decoded = T.decode_readings(feed, keep=("publish_ts",)).where(
+        F.col("event_time").isNotNull())
+    return T.late_readings(materialize(decoded), 10)
 
 
 def car_dimension_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

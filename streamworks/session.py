@@ -104,3 +104,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and return it from there.
+
+    Used where one expensive intermediate feeds two branches of a plan (rows
+    and a per-chunk summary joined back), so it is not computed twice. The
+    checkpoint is reliable: losing an executor does not lose it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
