@@ -128,10 +128,13 @@ def earliest_search_responses(statused: DataFrame) -> DataFrame:
 
 
 def search_replies(classified: DataFrame, earliest: DataFrame) -> DataFrame:
-    """The bot's reply to each invalid message and each answered search."""
-    offers = extract_offers(earliest.where(F.col("status") == "ok")).select(
-        "message_id", "price_text", "carrier")
-    answers = earliest.select("message_id", "status").join(offers, "message_id", "left")
+    """The bot's reply to each invalid message and each answered search.
+
+    Offer fields are extracted in the same pass over the earliest responses;
+    they are NULL for responses that are not ``ok``, which then get the
+    not-found reply.
+    """
+    answers = extract_offers(earliest).select("message_id", "status", "price_text", "carrier")
     reply = (F.when(F.col("kind") == "invalid", F.lit(INVALID_REPLY))
              .when(F.col("status") == "ok",
                    F.concat(F.lit(PRICE_REPLY), F.col("price_text"), F.lit("\n"),
