@@ -85,11 +85,22 @@ def window_recency_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.window_recency(materialize(window_averages(spark, tables_dir)))
 
 
-def window_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+def jump_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """10-second windows whose averages jump above the car's previous window."""
     return T.filter_jumps(previous_window(spark, tables_dir))
 
 
+def window_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish each window jump as one JSON object to the anomaly topic; return them decoded."""
+    from streamworks.session import run_dir
+    from streamworks.sources.topics import TopicFolder, publish_batch
+    from streamworks.streaming.telemetry import decode_windows
+    topic = TopicFolder(f"{run_dir(spark, 'window_anomalies')}/topics/anomaly-alerts")
+    values = records.encode_json(jump_windows(spark, tables_dir)).select("value", "car_id")
+    publish_batch(values, "anomaly-alerts", topic, key="car_id")
+    return decode_windows(topic.read(spark))
+
+
 def daily_window_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Jump detection over two-day windows advancing by one day."""
     windows = materialize(T.window_averages(enriched(spark, tables_dir), "2 days", "1 day"))

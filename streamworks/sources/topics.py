@@ -121,3 +121,23 @@ def publish_batch(values: DataFrame, topic: str, folder: TopicFolder | None = No
     if folder is None:
         raise ValueError("either bootstrap_servers or a topic folder is required")
     as_envelope(values, topic, key).write.mode("append").parquet(folder.path)
+
+
+def publish_routed(values: DataFrame, folder: TopicFolder | None = None,
+                   bootstrap_servers: str | None = None) -> None:
+    """Publish each row's ``value`` to the topic named in its ``topic`` column.
+
+    Kafka routes on the column itself; a topic folder keeps one sub-folder
+    per topic, replaced on a rerun.
+    """
+    if bootstrap_servers:
+        (values.select(F.col("value").cast("binary").alias("value"), "topic").write
+         .format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save())
+        return
+    if folder is None:
+        raise ValueError("either bootstrap_servers or a topic folder is required")
+    (values.select("topic", F.lit(0).alias("topic_partition"),
+                   F.lit(None).cast("bigint").alias("topic_offset"),
+                   F.current_timestamp().alias("publish_ts"), F.col("value").alias("payload"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("topic").parquet(folder.path))

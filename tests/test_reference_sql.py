@@ -6,7 +6,7 @@ repeated rows and repeated keys.
 
 import pytest
 
-from streamworks.plans import fares, quotes, subscriptions, telemetry, trips
+from streamworks.plans import fares, quotes, streams, subscriptions, telemetry, trips
 from tests.compare import assert_same, duck, tables_dir
 
 CASES = [
@@ -17,6 +17,9 @@ CASES = [
     (telemetry.car_snapshot_view, telemetry.CAR_SNAPSHOT_VIEW_SQL),
     (telemetry.car_dimension_snapshot, telemetry.CAR_SNAPSHOT_VIEW_SQL),
     (telemetry.alerts, telemetry.ALERTS_SQL),
+    (streams.enriched_via_topic, telemetry.ENRICHED_SQL),
+    (streams.alerts_via_topic, telemetry.ALERTS_SQL),
+    (telemetry.jump_windows, telemetry.WINDOW_ANOMALIES_SQL),
     (telemetry.alert_summary, telemetry.ALERT_SUMMARY_SQL),
     (telemetry.alert_summary_by_model, telemetry.ALERT_SUMMARY_BY_MODEL_SQL),
     (telemetry.driver_alert_ranking, telemetry.DRIVER_ALERT_RANKING_SQL),
@@ -40,6 +43,7 @@ CASES = [
     (quotes.coin_quote_normalize, quotes.COIN_QUOTE_NORMALIZE_SQL),
     (quotes.coin_feed_merge, quotes.COIN_FEED_MERGE_SQL),
     (quotes.coin_topic_routing, quotes.COIN_TOPIC_ROUTING_SQL),
+    (quotes.routed_quotes, quotes.COIN_TOPIC_ROUTING_SQL),
     (quotes.coin_latest_quote, quotes.COIN_LATEST_QUOTE_SQL),
     (quotes.coin_daily_price_range, quotes.COIN_DAILY_PRICE_RANGE_SQL),
     (quotes.coin_index_documents, quotes.COIN_QUOTES_TO_INDEX_SQL),
