@@ -39,7 +39,7 @@ def _position(*cols: str):
 
 
 def _file_position():
-    return F.concat_ws(":", F.col("_metadata.file_name"),
+    return F.concat_ws(":", F.col("_metadata.file_path"),
                        F.col("_metadata.row_index").cast("string")).alias("record_id")
 
 
