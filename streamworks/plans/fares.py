@@ -159,7 +159,7 @@ def fare_history_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_side_table(spark, path, issues.columns)
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Result statements in SQL (DuckDB) -------------------------------------------------
 
 _ROUTE = "origin_city, dest_city, dep_date, return_date"
 

@@ -159,7 +159,7 @@ def reading_json_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.decode_json(encoded, ENRICHED_READING)
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Result statements in SQL (DuckDB) -------------------------------------------------
 
 _JSON_OBJECT = ("CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' "
                 "THEN payload::JSON END")

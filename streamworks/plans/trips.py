@@ -78,11 +78,11 @@ def trip_raw_index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.record_ids(_raw(spark, tables_dir))
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Result statements in SQL (DuckDB) -------------------------------------------------
 
 _RAW = ", ".join(TRIP_FIELDS)
 
-#: Raw trips with typed values, the pickup time and the validity verdict.
+#: Raw trips with typed values, the pickup time and the validity flag.
 TYPED_TRIPS_SQL = f"""
 SELECT *,
   (COALESCE(tpc > 0 AND tpc < 8, false) AND COALESCE(ttip >= 0 AND ttip < 30, false)

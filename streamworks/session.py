@@ -36,8 +36,8 @@ def build_session(master: str | None = None, app_name: str = "streamworks",
 def use_utc(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC.
 
-    Every feed in this library stores instants in UTC and every contract on
-    dates (quote day, request folder, pickup hour) is a UTC calendar one.
+    Every feed in this library stores instants in UTC, and every date the
+    jobs report (quote day, request folder, pickup hour) is a UTC calendar one.
     """
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")

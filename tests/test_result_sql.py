@@ -1,4 +1,4 @@
-"""Every plan with reference SQL returns the same rows as that SQL in DuckDB.
+"""Every plan with a result statement in SQL returns the same rows as that SQL in DuckDB.
 
 Run over the smallest scale and over the odd tables, which carry NULLs,
 repeated rows and repeated keys.
@@ -81,7 +81,7 @@ def _con(scale):
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("plan,sql", CASES, ids=[f"{p.__module__.rsplit('.', 1)[-1]}.{p.__name__}"
                                                   for p, _ in CASES])
-def test_plan_matches_reference_sql(spark, scale, plan, sql):
+def test_plan_matches_its_sql(spark, scale, plan, sql):
     assert_same(plan(spark, tables_dir(scale)), _con(scale), sql, plan.__name__)
 
 
