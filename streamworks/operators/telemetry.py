@@ -200,6 +200,23 @@ def filter_jumps(with_previous: DataFrame, rules: dict[str, float] | None = None
     return with_previous.where(F.coalesce(jump_condition(rules), F.lit(False)))
 
 
+def anomaly_rate_by_model(with_previous: DataFrame, cars: DataFrame,
+                          rules: dict[str, float] | None = None) -> DataFrame:
+    """Windows, jump anomalies and anomaly rate per car brand and model.
+
+    ``cars`` maps car ids to brand and model (a car listed twice counts once
+    per distinct model). The mapping holds one row per car and is joined
+    by the planner; the count is one partial aggregate per model.
+    """
+    models = cars.select("car_id", "car_brand", "car_model").distinct()
+    is_jump = F.coalesce(jump_condition(rules), F.lit(False))
+    return (with_previous.join(models, "car_id", "inner")
+            .groupBy("car_brand", "car_model")
+            .agg(F.count(F.lit(1)).alias("num_windows"),
+                 F.count(F.when(is_jump, 1)).alias("num_anomalies"))
+            .withColumn("anomaly_rate", F.col("num_anomalies") / F.col("num_windows")))
+
+
 def quarantine_reasons(records: DataFrame, fleet: DataFrame, models: DataFrame,
                        colors: DataFrame) -> DataFrame:
     """Records that yield no enriched reading, with the first reason that applies.

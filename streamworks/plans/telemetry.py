@@ -85,6 +85,12 @@ def window_recency_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.window_recency(materialize(window_averages(spark, tables_dir)))
 
 
+def anomaly_rate_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each brand and model's 10-second windows that are jump anomalies."""
+    cars = T.car_dimension(*_dimensions(spark, tables_dir))
+    return T.anomaly_rate_by_model(previous_window(spark, tables_dir), cars)
+
+
 def jump_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """10-second windows whose averages jump above the car's previous window."""
     return T.filter_jumps(previous_window(spark, tables_dir))
@@ -357,3 +363,20 @@ SELECT DISTINCT ON (topic, topic_partition, topic_offset)
   topic, topic_partition, topic_offset, publish_ts, payload
 FROM sensor_feed
 """
+
+ANOMALY_RATE_BY_MODEL_SQL = f"""
+SELECT car_brand, car_model, count(*) AS num_windows,
+  count(CASE WHEN jump THEN 1 END) AS num_anomalies,
+  count(CASE WHEN jump THEN 1 END) / count(*) AS anomaly_rate
+FROM (
+  SELECT p.*, COALESCE(avg_gear - last_avg_gear >= 1
+      AND avg_speed / NULLIF(last_avg_speed, 0) - 1 >= 0.1 AND avg_speed - last_avg_speed >= 30
+      AND avg_rpm / NULLIF(last_avg_rpm, 0) - 1 >= 0.2 AND avg_rpm - last_avg_rpm >= 500,
+      false) AS jump, c.car_brand, c.car_model
+  FROM ({PREVIOUS_WINDOW_SQL}) p
+  JOIN (SELECT DISTINCT f.car_id, m.car_brand, m.car_model FROM fleet f
+        JOIN car_models m ON f.model_id = m.model_id
+        JOIN car_colors c ON f.color_id = c.color_id) c ON p.car_id = c.car_id
+)
+GROUP BY car_brand, car_model
+"""

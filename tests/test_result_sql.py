@@ -31,6 +31,7 @@ CASES = [
     (telemetry.daily_window_anomalies, telemetry.DAILY_WINDOW_ANOMALIES_SQL),
     (telemetry.sensor_quarantine, telemetry.SENSOR_QUARANTINE_SQL),
     (telemetry.late_reading_drops, telemetry.LATE_READING_DROPS_SQL),
+    (telemetry.anomaly_rate_by_model, telemetry.ANOMALY_RATE_BY_MODEL_SQL),
     (trips.clean_trips, trips.CLEAN_TRIPS_SQL),
     (trips.trip_rejects, trips.TRIP_REJECTS_SQL),
     (trips.trip_typed, trips.TRIP_TYPED_SQL),
@@ -46,6 +47,7 @@ CASES = [
     (quotes.routed_quotes, quotes.COIN_TOPIC_ROUTING_SQL),
     (quotes.coin_latest_quote, quotes.COIN_LATEST_QUOTE_SQL),
     (quotes.coin_daily_price_range, quotes.COIN_DAILY_PRICE_RANGE_SQL),
+    (quotes.coin_daily_volatility, quotes.COIN_DAILY_VOLATILITY_SQL),
     (quotes.coin_index_documents, quotes.COIN_QUOTES_TO_INDEX_SQL),
     (subscriptions.actions, subscriptions.ACTIONS_SQL),
     (subscriptions.latest_user_action, subscriptions.LATEST_USER_ACTION_SQL),
