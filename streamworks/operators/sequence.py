@@ -72,3 +72,39 @@ def rank_newest_first(df: DataFrame, key: str, order: str, name: str = "recency"
     out = chunked.join(offsets.select(key, _CHUNK, "_before"), [key, _CHUNK], "left")
     return out.withColumn(name, (F.col("_before") + F.col("_local")).cast("int")).drop(
         _CHUNK, "_local", "_before")
+
+
+def max_before(df: DataFrame, time_col: str, order: Sequence[str], value: str, name: str,
+               fine_seconds: int = 60, coarse_seconds: int = 3600) -> DataFrame:
+    """Add ``name``: the greatest ``value`` over all rows strictly earlier in ``order``.
+
+    ``order`` is a total order whose first column is the timestamp
+    ``time_col``. No task sees more than one fine chunk of time: rows get a
+    running maximum inside their fine chunk; fine chunks get a running
+    maximum inside their coarse chunk from a one-row-per-fine-chunk summary;
+    coarse chunks get theirs from a summary with one row per coarse chunk.
+    """
+    micros = F.unix_micros(F.col(time_col))
+    fine = F.floor(micros / F.lit(fine_seconds * 1_000_000))
+    chunked = df.withColumn("_fine", fine).withColumn(
+        "_coarse", F.floor(F.col("_fine") * fine_seconds / F.lit(coarse_seconds)))
+
+    # Summaries come straight from the input, not from the row-level window,
+    # so that window is computed once.
+    fine_max = chunked.groupBy("_coarse", "_fine").agg(F.max(value).alias("_fine_max"))
+    fines_before = Window.partitionBy("_coarse").orderBy("_fine").rowsBetween(
+        Window.unboundedPreceding, -1)
+    fine_prefix = fine_max.withColumn("_in_coarse", F.max("_fine_max").over(fines_before))
+    coarse_max = chunked.groupBy("_coarse").agg(F.max(value).alias("_coarse_max"))
+    # One row per coarse chunk reaches this window.
+    coarses_before = Window.orderBy("_coarse").rowsBetween(Window.unboundedPreceding, -1)
+    coarse_prefix = coarse_max.withColumn("_earlier", F.max("_coarse_max").over(coarses_before))
+    prefix = fine_prefix.join(coarse_prefix.select("_coarse", "_earlier"), "_coarse", "left")
+    prefix = prefix.select("_fine", F.greatest("_in_coarse", "_earlier").alias("_before_fine"))
+
+    rows_before = Window.partitionBy("_fine").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, -1)
+    rows = chunked.withColumn("_in_fine", F.max(value).over(rows_before))
+    out = rows.join(prefix, "_fine", "left")
+    return out.withColumn(name, F.greatest("_in_fine", "_before_fine")).drop(
+        "_fine", "_coarse", "_in_fine", "_before_fine")

@@ -12,7 +12,7 @@ from streamworks.functions.json import decode_fields
 from streamworks.functions.parse import ISO_MILLIS_Z, PLAIN_SECONDS
 from streamworks.operators.joins import broadcast_if_bounded
 from streamworks.operators.records import distinct_records
-from streamworks.operators.sequence import previous_values, rank_newest_first
+from streamworks.operators.sequence import max_before, previous_values, rank_newest_first
 from streamworks.schemas import READING_FIELDS
 
 #: Driving-rule defaults: speed and rpm limits, and km/h per expected gear.
@@ -248,34 +248,23 @@ def quarantine_reasons(records: DataFrame, fleet: DataFrame, models: DataFrame,
             .where(F.col("reason").isNotNull()))
 
 
-def late_readings(readings: DataFrame, allowance_seconds: int = 10,
-                  chunk_seconds: int = 3600) -> DataFrame:
+def late_readings(readings: DataFrame, allowance_seconds: int = 10, fine_seconds: int = 60,
+                  coarse_seconds: int = 3600) -> DataFrame:
     """Readings whose event time trails the newest event time published before them.
 
     A reading is behind the lateness allowance when its ``event_time`` is more
     than ``allowance_seconds`` older than the greatest ``event_time`` among the
     records published before it (by broker time, then partition and offset).
-    These are the readings a watermark with that delay may discard.
-
-    The running maximum is computed without a global window: within chunks of
-    broker time, then across chunks from a summary holding one row per chunk.
+    These are the readings a watermark with that delay may discard. The
+    running maximum never puts more than a few seconds of the feed in one task.
     """
     order = ["publish_ts", "topic_partition", "topic_offset"]
-    timed = readings.where(F.col("event_time").isNotNull()).withColumn(
-        "_chunk", F.floor(F.unix_micros("publish_ts") / F.lit(chunk_seconds * 1_000_000)))
-    before = Window.partitionBy("_chunk").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, -1)
-    timed = timed.withColumn("_in_chunk", F.max("event_time").over(before))
-    chunk_max = timed.groupBy("_chunk").agg(F.max("event_time").alias("_chunk_max"))
-    # One row per chunk of broker time reaches this window.
-    earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = chunk_max.withColumn("_earlier", F.max("_chunk_max").over(earlier)).select(
-        "_chunk", "_earlier")
-    joined = timed.join(prefix, "_chunk", "left")
-    newest = F.greatest("_in_chunk", "_earlier")
-    lag_s = (F.unix_micros(newest) - F.unix_micros("event_time")) / F.lit(1_000_000.0)
-    return (joined.withColumn("max_event_time_before", newest)
-            .withColumn("lateness_seconds", lag_s)
+    timed = readings.where(F.col("event_time").isNotNull())
+    with_max = max_before(timed, "publish_ts", order, "event_time", "max_event_time_before",
+                          fine_seconds, coarse_seconds)
+    lag_s = (F.unix_micros("max_event_time_before") - F.unix_micros("event_time")) / F.lit(
+        1_000_000.0)
+    return (with_max.withColumn("lateness_seconds", lag_s)
             .where(F.col("lateness_seconds") > allowance_seconds)
             .select("topic_partition", "topic_offset", "car_id", "event_time", "publish_ts",
                     "max_event_time_before", "lateness_seconds"))

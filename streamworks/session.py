@@ -106,12 +106,16 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
-def materialize(df):
-    """Compute ``df`` once into the shared checkpoint folder and return it from there.
+def materialize(df, name: str = "intermediate"):
+    """Compute ``df`` once into a Parquet table under the shared folder and read it back.
 
     Used where one expensive intermediate feeds two branches of a plan (rows
     and a per-chunk summary joined back), so it is not computed twice. The
-    checkpoint is reliable: losing an executor does not lose it.
+    table lives in the shared checkpoint folder, so losing an executor does
+    not lose it; unlike an eager ``checkpoint()`` on an uncached plan, the
+    data is computed once.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{run_dir(spark, 'materialized')}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -143,18 +143,19 @@ def test_rank_newest_first_matches_row_number(spark):
 def test_late_readings_match_brute_force(spark):
     base = dt.datetime(2024, 1, 1, tzinfo=UTC)
     # (publish second, event second): the fourth and sixth trail the newest by more than 10 s
-    pairs = [(0, 0), (1, 20), (2, 15), (3, 5), (4, 21), (3700, 0), (3701, 3700)]
+    pairs = [(0, 0), (1, 20), (2, 15), (3, 5), (4, 21), (3700, 0), (3701, 3700), (3703, 3650),
+             (9000, 9000), (9000, 100)]
     rows = [(0, i, base + dt.timedelta(seconds=p), base + dt.timedelta(seconds=e), 1)
             for i, (p, e) in enumerate(pairs)]
     df = spark.createDataFrame(rows, "topic_partition int, topic_offset bigint, "
                                      "publish_ts timestamp, event_time timestamp, car_id bigint")
-    got = sorted(r.topic_offset for r in T.late_readings(df, 10, chunk_seconds=3600).collect())
+    got = sorted(r.topic_offset for r in T.late_readings(df, 10, 2, 60).collect())
     newest, want = None, []
     for i, (_, e) in enumerate(pairs):
         if newest is not None and newest - e > 10:
             want.append(i)
         newest = e if newest is None else max(newest, e)
-    assert got == want == [3, 5]
+    assert got == want == [3, 5, 7, 9]
 
 
 def _trip(**fields):
