@@ -1,8 +1,8 @@
 """Streaming jobs: results independent of micro-batch splits, restarts and replays."""
 
 import datetime as dt
+import math
 
-from pyspark.sql import functions as F
 
 from streamworks.operators import records as Rec
 from streamworks.operators import telemetry as T
@@ -100,7 +100,7 @@ def test_upsert_log_keeps_newest_version(spark, tmp_path):
 
 def _enriched_rows(spec):
     return [("e%d" % i, T0.replace(tzinfo=None) + dt.timedelta(seconds=s), car, 9, "B", "M",
-             colour, speed, rpm, gear, T.GEAR_STEP and -(-speed // 30))
+             colour, speed, rpm, gear, math.ceil(speed / 30))
             for i, (s, car, speed, rpm, gear, colour) in enumerate(spec)]
 
 
