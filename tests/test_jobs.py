@@ -170,3 +170,12 @@ def test_stamped_requests_have_a_storing_time(spark):
     r = R.stamp_requests(record).collect()[0]
     assert (r.request_id, r.version, r.is_active, r.chat_id) == (5, 1, 1, 7)
     assert isinstance(r.current_ts, dt.datetime)
+
+
+def test_documents_read_with_a_declared_schema(spark, tmp_path):
+    from streamworks.sources.documents import read_documents
+    path = tmp_path / "docs.json"
+    path.write_text('{"request_id": 1, "is_active": 1, "extra": "x"}\n{"request_id": 2}\n')
+    docs = read_documents(spark, FARE_REQUESTS, str(path))
+    assert docs.columns == FARE_REQUESTS.fieldNames()
+    assert sorted((r.request_id, r.is_active) for r in docs.collect()) == [(1, 1), (2, None)]
