@@ -26,6 +26,7 @@ def _envelope(spark, payloads):
 
 
 def test_reading_decode_is_strictly_typed(spark):
+    # Payloads made up for the test, several of them deliberately corrupted.
     payloads = [
         '{"event_id":"a","event_time":"2024-03-01T00:00:01.500Z","car_id":7,"speed":10,'
         '"rpm":900,"gear":1,"fw":"x"}',
@@ -219,6 +220,7 @@ def _messages(spark, texts):
 
 
 def test_message_classification(spark):
+    # Chat messages made up for the test.
     texts = ["CITY TLV NYC 2024-09-01 2024-09-10 extra", "city TLV", "it TLV NYC a b", "",
              None, "inspire x", "/start", "start", "Start", "citys A B C D",
              "city\tTLV\tNYC\t2024-09-01\t2024-09-10"]
@@ -240,6 +242,7 @@ def _responses(spark, bodies, kind="search"):
               "body string")
 
 
+# A fare offer made up for the test.
 OFFER = ('{"data":[{"price":{"total":"100.50","currency":"USD"},'
          '"itineraries":[{"duration":"PT11H30M"}],'
          '"travelerPricings":[{"fareDetailsBySegment":[{"cabin":"ECONOMY"}]}]}],'
@@ -247,6 +250,7 @@ OFFER = ('{"data":[{"price":{"total":"100.50","currency":"USD"},'
 
 
 def test_response_status(spark):
+    # Fare API bodies made up for the test, some of them malformed.
     bodies = ['{"errors":[{}]}', '{"data":[]}', '{"errors":null,"data":[1]}', '{"x":1}',
               '{"data":null}', 'oops', OFFER]
     got = [r.status for r in R.response_status(_responses(spark, bodies)).orderBy(

@@ -67,6 +67,7 @@ def test_purge_keeps_changed_objects_and_reports_failed_deletes(spark, tmp_path)
         "a.json": "deletable", "b.json": "kept", "c.json": "deletable"}
     os.chmod(tmp_path / "bucket", 0o755)
 
+    # A deleter made up for the test: it fails on one object on purpose.
     def flaky_delete(path):
         if path.endswith("c.json"):
             raise OSError("simulated failure")
@@ -117,6 +118,7 @@ def test_single_run_derives_history_and_notices_from_one_drop_set(spark, tmp_pat
 def test_log_shipping_resumes_without_loss_or_repeats(spark, tmp_path):
     logs = tmp_path / "logs"
     logs.mkdir()
+    # Log lines made up for the test, including a blank line and a carriage return.
     (logs / "a.log").write_text("Event #1|edge-01|x\n\nEvent #2|edge-01|y  \n")
     topic = TopicFolder(str(tmp_path / "topic"))
     out = str(tmp_path / "out")

@@ -21,6 +21,7 @@ def test_merge_feeds_keeps_duplicates(spark):
 
 
 def test_record_view_one_row_per_position(spark):
+    # Records made up for the test, with corrupted and empty payloads.
     rows = [("s", 0, 1, dt.datetime(2024, 3, 1), "{bad"), ("s", 0, 1, dt.datetime(2024, 3, 1), "{bad"),
             ("s", 1, 1, dt.datetime(2024, 3, 1), "")]
     df = spark.createDataFrame(rows, "topic string, topic_partition int, topic_offset long, "

@@ -61,6 +61,7 @@ def test_trip_dedup_treats_nulls_as_equal_across_splits(spark, tmp_path):
 
 
 def _quote(offset, ts_s, price):
+    # Quote payloads made up for the test.
     payload = ('{"id":"aur","current_price":%s,"total_volume":1,"market_cap":2,'
                '"last_updated":"2024-03-01T00:00:%02d.000Z"}' % (price, ts_s))
     return ("crypto_aur", offset, T0, payload)
