@@ -28,3 +28,21 @@ def test_record_view_one_row_per_position(spark):
                                      "publish_ts timestamp, payload string")
     got = sorted(tuple(r) for r in Rec.record_view(df).collect())
     assert [(r[1], r[4]) for r in got] == [(0, "{bad"), (1, "")]
+
+
+def test_trip_and_action_records_decode_from_topic_payloads(spark):
+    from streamworks.operators.subscriptions import actions_from_topic
+    from streamworks.operators.trips import trips_from_topic
+    from streamworks.schemas import TRIP_FIELDS
+    # Topic payloads made up for the test.
+    env = spark.createDataFrame(
+        [('{"vendorid":"2","fare_amount":12.5,"passenger_count":"1"}',), ("{bad",)],
+        "payload string")
+    trips = trips_from_topic(env).collect()
+    assert list(trips[0].asDict()) == TRIP_FIELDS
+    assert (trips[0].vendorid, trips[0].fare_amount, trips[0].trip_type) == ("2", "12.5", None)
+    assert all(v is None for v in trips[1])
+    acts = actions_from_topic(spark.createDataFrame(
+        [('{"user_id":7,"action":"subscribe","action_time":"2024-03-01 10:00:00",'
+          '"subscribe":1}',)], "payload string")).collect()[0]
+    assert (acts.user_id, acts.action, acts.subscribe, acts.name) == (7, "subscribe", 1, None)
