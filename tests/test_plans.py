@@ -31,3 +31,18 @@ def test_topic_filter_and_columns_reach_the_scan(spark, small_dir):
     assert "PushedFilters: [In(topic" in plan or "In(topic" in plan
     readings = _plan(telemetry.expected_gear(spark, small_dir))
     assert "publish_ts" not in readings.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_row_windows_are_split_by_time_chunk(spark, small_dir):
+    import re
+    plan = _plan(telemetry.previous_window(spark, small_dir))
+    specs = re.findall(r"windowspecdefinition\(([^)]*)\)", plan)
+    row_level = [s for s in specs if "start" in s and "RowFrame, -1, -1" in s]
+    assert row_level and all("_chunk" in s.split("start")[0] for s in row_level), specs
+
+
+def test_latest_actions_join_on_user_and_time(spark, small_dir):
+    from streamworks.plans import subscriptions
+    plan = _plan(subscriptions.latest_user_action(spark, small_dir))
+    join = [line for line in plan.splitlines() if "Join" in line][0]
+    assert "user_id" in join and "action_ts" in join, join
