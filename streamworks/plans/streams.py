@@ -7,6 +7,8 @@ folder, and returns what the job's sink holds afterwards.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +22,19 @@ from streamworks.sources.tables import read_table, read_table_stream
 from streamworks.sources.topics import ENVELOPE, TopicFolder
 from streamworks.streaming import loads as L
 from streamworks.streaming import telemetry as ST
-from streamworks.streaming.runner import AVAILABLE_NOW, await_query
+from streamworks.streaming.runner import AVAILABLE_NOW, await_query, state_partitions
 from streamworks.streaming.sinks import BatchTable, JdbcTable, UpsertLog, derby_memory
 
 
+def bounded_replay(plan):
+    """Run a replay plan with state partitions sized to the cluster (see ``state_partitions``)."""
+    @functools.wraps(plan)
+    def run(spark: SparkSession, tables_dir: str, *args, **kwargs):
+        with state_partitions(spark):
+            return plan(spark, tables_dir, *args, **kwargs)
+    return run
+
+
 def _dims(spark: SparkSession, tables_dir: str):
     return (read_table(spark, tables_dir, "fleet"), read_table(spark, tables_dir, "car_models"),
             read_table(spark, tables_dir, "car_colors"))
@@ -53,6 +64,7 @@ def _enrich_into_topic(spark: SparkSession, tables_dir: str, base: str) -> Topic
     return topic
 
 
+@bounded_replay
 def enriched_via_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrich the replayed readings topic into the enriched topic, then decode it."""
     use_utc(spark)
@@ -60,6 +72,7 @@ def enriched_via_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ST.decode_enriched(_enrich_into_topic(spark, tables_dir, base).read(spark))
 
 
+@bounded_replay
 def alerts_via_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrichment and alert jobs chained through topics; the alerts topic decoded."""
     use_utc(spark)
@@ -70,6 +83,7 @@ def alerts_via_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ST.decode_enriched(alerts.read(spark))
 
 
+@bounded_replay
 def running_alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The running alert summary's latest row after replaying the whole readings topic."""
     use_utc(spark)
@@ -99,6 +113,7 @@ def _anomalies_from(spark: SparkSession, enriched: TopicFolder, base: str) -> To
     return anomalies
 
 
+@bounded_replay
 def stream_window_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Window jumps detected continuously on the enriched topic, drained at the end."""
     use_utc(spark)
@@ -107,6 +122,7 @@ def stream_window_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ST.decode_windows(_anomalies_from(spark, enriched, base).read(spark))
 
 
+@bounded_replay
 def telemetry_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole telemetry chain from the readings topic; report each stage's output.
 
@@ -136,6 +152,7 @@ def telemetry_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- De-duplication streams ---------------------------------------------------
 
+@bounded_replay
 def sensor_feed_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The readings stream with redelivered records dropped."""
     use_utc(spark)
@@ -146,6 +163,7 @@ def sensor_feed_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(ENVELOPE).parquet(path)
 
 
+@bounded_replay
 def trip_feed_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trip feed with re-polled copies removed as it streams in."""
     base = run_dir(spark, "trip_feed_dedup")
@@ -155,6 +173,7 @@ def trip_feed_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*TRIP_FIELDS)
 
 
+@bounded_replay
 def coin_quote_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each coin quote once, from its first record, although the feed re-polls quotes."""
     use_utc(spark)
@@ -172,6 +191,7 @@ def _jdbc(job: str) -> JdbcTable:
     return JdbcTable(url, job.upper(), props)
 
 
+@bounded_replay
 def coin_quotes_to_db(spark: SparkSession, tables_dir: str,
                       topics: tuple[str, ...] = ("crypto_aurorium",)) -> DataFrame:
     """One coin's quotes loaded into the quotes table by date, each record once."""
@@ -185,6 +205,7 @@ def coin_quotes_to_db(spark: SparkSession, tables_dir: str,
     return table.content(spark, ["currency", "dates", "price", "volume", "market_cap"])
 
 
+@bounded_replay
 def subscription_action_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stock bot's actions appended to the actions table, each record once."""
     use_utc(spark)
@@ -197,6 +218,7 @@ def subscription_action_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.content(spark, ["user_id", "name", "action", "action_ts", "subscribe"])
 
 
+@bounded_replay
 def latest_user_action(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's latest action or actions, read from the actions table in the database.
 
@@ -217,6 +239,7 @@ def latest_user_action(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Su.latest_actions(stored)
 
 
+@bounded_replay
 def trip_clean_to_db(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean trips loaded into the trips table, safe under replayed micro-batches."""
     use_utc(spark)
@@ -230,6 +253,7 @@ def trip_clean_to_db(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- File sinks -------------------------------------------------------------------
 
+@bounded_replay
 def trip_clean_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean trips appended as Parquet partitioned by vendor, read back with the declared schema."""
     use_utc(spark)
@@ -242,6 +266,7 @@ def trip_clean_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- Index and document loads ----------------------------------------------------
 
+@bounded_replay
 def trip_raw_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw trip feed replayed from its start into the trip index, one document per record."""
     base = run_dir(spark, "trip_raw_index")
@@ -252,6 +277,7 @@ def trip_raw_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return index.current(spark).select("doc_id", *TRIP_FIELDS)
 
 
+@bounded_replay
 def coin_quotes_to_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four coin topics merged into one stream and indexed per record with exact quote time."""
     use_utc(spark)
@@ -264,6 +290,7 @@ def coin_quotes_to_index(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        "market_cap")
 
 
+@bounded_replay
 def fare_request_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Successful searches stored as stamped, active watched requests, upserted by request id.
 
@@ -290,6 +317,7 @@ def fare_request_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.current(spark).select(*Fa.HISTORY_COLUMNS)
 
 
+@bounded_replay
 def feed_batch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of each micro-batch of the coin feed as it is loaded; empty batches are skipped.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -77,3 +79,22 @@ def console_preview(stream: DataFrame, mode: str = "append", truncate: bool = Fa
     return (stream.writeStream.format("console").outputMode(mode)
             .option("truncate", str(truncate).lower())
             .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
+
+
+@contextmanager
+def state_partitions(spark, partitions: int | None = None):
+    """Start streaming queries with ``partitions`` shuffle (and state) partitions.
+
+    A stateful query fixes its partition count in its checkpoint when it
+    first starts; a bounded replay with a fresh checkpoint sizes it to the
+    cluster's parallelism instead of inheriting a batch-oriented setting.
+    Each query copies the session settings when it starts, so the previous
+    setting is restored afterwards without affecting running queries.
+    """
+    wanted = str(partitions or spark.sparkContext.defaultParallelism)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", wanted)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
