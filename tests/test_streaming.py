@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import os
 
 
 from streamworks.operators import records as Rec
@@ -18,9 +19,14 @@ T0 = dt.datetime(2024, 3, 1, tzinfo=UTC)
 
 
 def _write_files(spark, rows_per_file, schema, folder):
+    """Write each list of rows as its own file, each one later than the last."""
+    start = len(os.listdir(folder)) if os.path.isdir(folder) else 0
     for i, rows in enumerate(rows_per_file):
-        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(
-            f"{folder}/f{i:03d}")
+        sub = f"{folder}/f{start + i:03d}"
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(sub)
+        stamp = 1_700_000_000 + 60 * (start + i)
+        for name in os.listdir(sub):
+            os.utime(os.path.join(sub, name), (stamp, stamp))
     return folder
 
 
@@ -106,11 +112,22 @@ def _enriched_rows(spec):
 
 
 def _enriched_topic(spark, folder, files):
+    """Publish each list of rows as its own file, in order.
+
+    The file source takes files in order of modification time, so each new
+    file gets a later time than the one before, however fast they were written.
+    """
+    from streamworks.sources.topics import publish_batch
     topic = TopicFolder(folder)
-    for rows in files:
+    seen = set()
+    for i, rows in enumerate(files):
         values = Rec.encode_json(spark.createDataFrame(rows, ENRICHED_READING)).select("value")
-        from streamworks.sources.topics import publish_batch
         publish_batch(values, "samples-enriched", topic)
+        for name in sorted(os.listdir(folder)):
+            if name.endswith(".parquet") and name not in seen:
+                seen.add(name)
+                stamp = 1_700_000_000 + 60 * i
+                os.utime(os.path.join(folder, name), (stamp, stamp))
     return topic
 
 
