@@ -200,3 +200,32 @@ def test_json_round_trip_is_exact(spark):
     df = spark.createDataFrame(rows, ENRICHED_READING)
     back = Rec.decode_json(Rec.encode_json(df), ENRICHED_READING).drop("value")
     assert back.collect() == df.collect()
+
+
+def test_summary_and_alerts_resume_from_their_checkpoints(spark, tmp_path):
+    first = [_enriched_rows([(0, 1, 130, 100, 5, "White"), (1, 1, 10, 100, 1, "Red")])]
+    later = [_enriched_rows([(5, 2, 10, 7000, 1, "Black")]),
+             _enriched_rows([(9, 1, 200, 100, 7, "White")])]
+    enriched = _enriched_topic(spark, str(tmp_path / "enriched"), first)
+    alerts = TopicFolder(str(tmp_path / "alerts"))
+    summary = BatchTable(str(tmp_path / "summary"))
+
+    def run():
+        await_query(ST.run_alerts(spark, enriched, alerts, str(tmp_path / "ck_alerts")))
+        stream = ST.decode_enriched(spark.readStream.schema(ENVELOPE).parquet(alerts.path))
+        await_query(ST.run_running_summary(spark, stream, summary, str(tmp_path / "ck_sum"),
+                                           {"availableNow": True}))
+
+    run()
+    assert summary.latest(spark).first().num_of_rows == 1
+    for i, rows in enumerate(later):
+        _enriched_topic(spark, str(tmp_path / f"more{i}"), [rows])
+        values = spark.read.parquet(str(tmp_path / f"more{i}"))
+        values.write.mode("append").parquet(enriched.path)
+    run()
+    decoded = ST.decode_enriched(alerts.read(spark))
+    assert decoded.count() == 3
+    assert decoded.select("event_id", "car_id", "event_time").distinct().count() == 3
+    final = summary.latest(spark).first()
+    assert (final.num_of_rows, final.num_of_white, final.num_of_black, final.max_speed) == (
+        3, 2, 1, 200)
