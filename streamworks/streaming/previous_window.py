@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampType
@@ -23,14 +24,30 @@ STATE_SCHEMA = StructType([StructField("start", TimestampType())]
                           + [StructField(n, DoubleType()) for n in AVERAGES])
 
 
+def jump_mask(frame: pd.DataFrame, rules: dict[str, float]) -> pd.Series:
+    """Rows meeting every jump rule, in double precision; NULLs and zero divisors fail."""
+    g, s, r = frame["avg_gear"], frame["avg_speed"], frame["avg_rpm"]
+    lg, ls, lr = frame["last_avg_gear"], frame["last_avg_speed"], frame["last_avg_rpm"]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        speed_ratio = np.where(ls != 0, s / ls, np.nan) - 1
+        rpm_ratio = np.where(lr != 0, r / lr, np.nan) - 1
+    return ((g - lg >= rules["gear_rise"]) & (speed_ratio >= rules["speed_ratio"])
+            & (s - ls >= rules["speed_rise"]) & (rpm_ratio >= rules["rpm_ratio"])
+            & (r - lr >= rules["rpm_rise"]))
+
+
 class PreviousWindowProcessor(StatefulProcessor):
     """Attach each car's previous window to every closed window of the car.
 
     State per car is one row, the last window seen. A car's windows arrive
     closed and in order of start, because a window closes only after every
-    earlier one has.
+    earlier one has. With ``jump_rules`` only the windows meeting them are
+    emitted, so few rows travel back to the JVM.
     """
 
+    def __init__(self, jump_rules: dict[str, float] | None = None):
+        self.jump_rules = jump_rules
+
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.last = handle.getValueState("last_window", STATE_SCHEMA)
 
@@ -47,6 +64,8 @@ class PreviousWindowProcessor(StatefulProcessor):
         tail = frame.iloc[-1]
         self.last.update((tail["start"].to_pydatetime(),
                           *[None if pd.isna(tail[n]) else float(tail[n]) for n in AVERAGES]))
+        if self.jump_rules is not None:
+            frame = frame[jump_mask(frame, self.jump_rules).to_numpy()]
         yield frame[[f.name for f in OUTPUT_SCHEMA.fields]]
 
     def close(self) -> None:

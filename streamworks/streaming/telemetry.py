@@ -90,15 +90,18 @@ def run_running_summary(spark: SparkSession, alerts: DataFrame, sink: BatchTable
 
 
 def closed_windows_with_previous(enriched: DataFrame, size: str = "10 seconds",
-                                 slide: str = "1 second", lateness: str = LATENESS
-                                 ) -> DataFrame:
-    """Windowed averages emitted once on closing, each with the car's previous window."""
+                                 slide: str = "1 second", lateness: str = LATENESS,
+                                 jump_rules: dict[str, float] | None = None) -> DataFrame:
+    """Windowed averages emitted once on closing, each with the car's previous window.
+
+    With ``jump_rules`` only the windows meeting them are returned.
+    """
     windows = T.window_averages(enriched.withWatermark("event_time", lateness), size, slide)
     # Readings without a car (such as the drain record) must still reach the
     # watermark, so they are dropped only after the stateful step, which the
     # optimizer does not push filters through.
     carried = windows.groupBy("car_id").transformWithStateInPandas(
-        statefulProcessor=previous_window.PreviousWindowProcessor(),
+        statefulProcessor=previous_window.PreviousWindowProcessor(jump_rules),
         outputStructType=PREVIOUS_WINDOW_SCHEMA,
         outputMode="Append", timeMode="None")
     return carried.where(F.col("car_id").isNotNull())
@@ -132,9 +135,11 @@ def run_window_anomalies(spark: SparkSession, enriched_records: DataFrame,
     previous window even when that closed in an earlier micro-batch.
     """
     use_rocksdb_state(spark)
+    rules = dict(T.JUMP_RULES)
     windows = closed_windows_with_previous(decode_enriched(enriched_records), size, slide,
-                                           lateness)
-    values = Rec.encode_json(T.filter_jumps(windows)).select("value", "car_id")
+                                           lateness, rules)
+    # The processor already keeps only jumps; the same rule in Spark states the result.
+    values = Rec.encode_json(T.filter_jumps(windows, rules)).select("value", "car_id")
     return publish_stream(values, "anomaly-alerts", checkpoint, anomaly_topic,
                           bootstrap_servers, key="car_id", trigger=trigger or AVAILABLE_NOW)
 
