@@ -117,8 +117,10 @@ class _PollReader(DataSourceStreamReader):
         return [_Poll(p, url) for p in range(start["poll"], end["poll"]) for url in self.urls]
 
     def read(self, partition: _Poll):
+        import datetime as dt
+        polled_at = dt.datetime.now(dt.timezone.utc)
         status, body = fetch_url(partition.url)
-        yield (partition.poll_id, partition.url, status, body)
+        yield (partition.poll_id, partition.url, polled_at, status, body)
 
     def commit(self, end: dict) -> None:
         pass
@@ -136,15 +138,27 @@ class RestPollDataSource(DataSource):
         return "rest_poll"
 
     def schema(self) -> str:
-        return "poll_id bigint, url string, status int, body string"
+        return "poll_id bigint, url string, polled_at timestamp, status int, body string"
 
     def streamReader(self, schema):
         return _PollReader(self.options)
 
 
-def poll_stream(spark, urls: list[str], max_polls: int = 0) -> DataFrame:
-    """A stream of every element returned by polling ``urls``, tagged with ``poll_id``."""
+def poll_stream(spark, urls: list[str], max_polls: int = 0,
+                dedup_within: str | None = None) -> DataFrame:
+    """A stream of every element returned by polling ``urls``, tagged with ``poll_id``.
+
+    Feeds without a cursor return the same elements on every poll, and all of
+    them are kept by default. With ``dedup_within`` (such as ``"1 hour"``) an
+    element equal to one seen within that much poll time is dropped; the
+    state holds one digest per element and is bounded by that window.
+    """
     spark.dataSource.register(RestPollDataSource)
     polled = (spark.readStream.format("rest_poll").option("urls", ",".join(urls))
               .option("maxPolls", str(max_polls)).load())
-    return array_records(polled)
+    records = array_records(polled)
+    if dedup_within:
+        records = (records.withColumn("_digest", F.sha2(F.col("value"), 256))
+                   .withWatermark("polled_at", dedup_within)
+                   .dropDuplicatesWithinWatermark(["_digest"]).drop("_digest"))
+    return records

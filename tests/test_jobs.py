@@ -181,3 +181,16 @@ def test_documents_read_with_a_declared_schema(spark, tmp_path):
     docs = read_documents(spark, FARE_REQUESTS, str(path))
     assert docs.columns == FARE_REQUESTS.fieldNames()
     assert sorted((r.request_id, r.is_active) for r in docs.collect()) == [(1, 1), (2, None)]
+
+
+def test_poll_stream_can_drop_elements_seen_in_earlier_polls(spark, tmp_path):
+    page = tmp_path / "feed"
+    # A feed page made up for the test, with one element repeated inside it.
+    page.write_text('[{"n":1},{"n":2},{"n":2}]')
+    stream = rest.poll_stream(spark, ["file://" + str(page)], max_polls=3, dedup_within="1 hour")
+    query = (stream.writeStream.format("memory").queryName("polls_dedup")
+             .trigger(processingTime="0 seconds").start())
+    query.processAllAvailable()
+    query.stop()
+    values = sorted(r.value for r in spark.sql("SELECT value FROM polls_dedup").collect())
+    assert values == ['{"n":1}', '{"n":2}']
