@@ -229,3 +229,29 @@ def test_summary_and_alerts_resume_from_their_checkpoints(spark, tmp_path):
     final = summary.latest(spark).first()
     assert (final.num_of_rows, final.num_of_white, final.num_of_black, final.max_speed) == (
         3, 2, 1, 200)
+
+
+def test_failed_index_write_fails_the_batch_and_a_rerun_completes_it(spark, tmp_path):
+    import pytest
+
+    src = str(tmp_path / "src")
+    _write_files(spark, [[_quote(1, 1, 10), _quote(2, 2, 20)]], COIN_FEED, src)
+
+    class FailingOnce(UpsertLog):
+        failed = False
+
+        def write(self, df, batch_id):
+            if not FailingOnce.failed:
+                FailingOnce.failed = True
+                raise OSError("index unavailable (simulated)")
+            super().write(df, batch_id)
+
+    index = FailingOnce(str(tmp_path / "index"), ["doc_id"])
+    from streamworks.operators import quotes as Q
+    docs = Q.index_documents(Q.normalize_quotes(_stream(spark, COIN_FEED, src)))
+    with pytest.raises(Exception):
+        await_query(L.load_index(docs, index, str(tmp_path / "ck")))
+    docs = Q.index_documents(Q.normalize_quotes(_stream(spark, COIN_FEED, src)))
+    await_query(L.load_index(docs, index, str(tmp_path / "ck")))
+    got = sorted(r.doc_id for r in index.current(spark).collect())
+    assert got == ["crypto_aur/1", "crypto_aur/2"]
