@@ -255,3 +255,23 @@ def test_failed_index_write_fails_the_batch_and_a_rerun_completes_it(spark, tmp_
     await_query(L.load_index(docs, index, str(tmp_path / "ck")))
     got = sorted(r.doc_id for r in index.current(spark).collect())
     assert got == ["crypto_aur/1", "crypto_aur/2"]
+
+
+def test_clean_trip_files_resume_without_loss_or_repeats(spark, tmp_path):
+    from streamworks.schemas import CLEAN_TRIPS
+
+    def trip(vendor, fare):
+        row = {f: None for f in TRIP_RECORDS.fieldNames()}
+        row.update({"vendorid": vendor, "passenger_count": "1", "tip_amount": "1",
+                    "fare_amount": fare, "trip_distance": "2",
+                    "lpep_pickup_datetime": "2024-03-01 10:00:00"})
+        return tuple(row[f] for f in TRIP_RECORDS.fieldNames())
+
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    _write_files(spark, [[trip("1", "10"), trip(" 2", "abc")], [trip(None, "20")]],
+                 TRIP_RECORDS, src)
+    await_query(L.clean_trip_files(_stream(spark, TRIP_RECORDS, src), out, ck))
+    _write_files(spark, [[trip("02", "30"), trip("1", "10")]], TRIP_RECORDS, src)
+    await_query(L.clean_trip_files(_stream(spark, TRIP_RECORDS, src), out, ck))
+    stored = spark.read.schema(CLEAN_TRIPS).parquet(out)
+    assert sorted((r.vendorid or "-") for r in stored.collect()) == ["-", "02", "1", "1"]
