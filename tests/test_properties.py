@@ -43,3 +43,47 @@ def test_every_trip_is_clean_or_rejected_once(spark, trips):
     rows = [tuple(t.get(f) for f in TRIP_FIELDS) for t in trips]
     df = spark.createDataFrame(rows, ", ".join(f"{f} string" for f in TRIP_FIELDS))
     assert Tr.clean_trips(df).count() + Tr.rejected_trips(df).count() == len(rows)
+
+
+
+keyed_times = st.lists(st.tuples(st.integers(1, 3), st.integers(0, 5000)), min_size=1,
+                       max_size=30, unique=True)
+
+
+@SETTINGS
+@given(keyed_times, st.sampled_from([7, 60, 600, 100000]))
+def test_chunked_previous_and_rank_match_plain_windows(spark, pairs, chunk):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from streamworks.operators import sequence
+    base = dt.datetime(2024, 1, 1)
+    rows = [(k, base + dt.timedelta(seconds=s), float(s % 97)) for k, s in pairs]
+    df = spark.createDataFrame(rows, "k bigint, t timestamp, v double")
+    by_key = Window.partitionBy("k").orderBy("t")
+    want_prev = df.withColumn("last_v", F.lag("v").over(by_key))
+    got_prev = sequence.previous_values(df, "k", "t", ["v"], chunk_seconds=chunk)
+    assert sorted(got_prev.select("k", "t", "v", "last_v").collect()) == sorted(
+        want_prev.collect())
+    want_rank = df.withColumn("n", F.row_number().over(
+        Window.partitionBy("k").orderBy(F.desc("t"))))
+    got_rank = sequence.rank_newest_first(df, "k", "t", "n", chunk_seconds=chunk)
+    assert sorted(got_rank.collect()) == sorted(want_rank.collect())
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 20000), st.integers(0, 20000)), min_size=1,
+                max_size=30), st.sampled_from([(1, 60), (60, 3600), (10, 10)]))
+def test_two_level_running_max_matches_a_global_window(spark, pairs, sizes):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from streamworks.operators import sequence
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, base + dt.timedelta(seconds=p), base + dt.timedelta(seconds=e))
+            for i, (p, e) in enumerate(pairs)]
+    df = spark.createDataFrame(rows, "i bigint, p timestamp, e timestamp")
+    earlier = Window.orderBy("p", "i").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("m", F.max("e").over(earlier))
+    got = sequence.max_before(df, "p", ["p", "i"], "e", "m", *sizes)
+    assert sorted(got.select("i", "p", "e", "m").collect()) == sorted(want.collect())
