@@ -45,7 +45,6 @@ def test_every_trip_is_clean_or_rejected_once(spark, trips):
     assert Tr.clean_trips(df).count() + Tr.rejected_trips(df).count() == len(rows)
 
 
-
 keyed_times = st.lists(st.tuples(st.integers(1, 3), st.integers(0, 5000)), min_size=1,
                        max_size=30, unique=True)
 
