@@ -275,3 +275,14 @@ def test_clean_trip_files_resume_without_loss_or_repeats(spark, tmp_path):
     await_query(L.clean_trip_files(_stream(spark, TRIP_RECORDS, src), out, ck))
     stored = spark.read.schema(CLEAN_TRIPS).parquet(out)
     assert sorted((r.vendorid or "-") for r in stored.collect()) == ["-", "02", "1", "1"]
+
+
+def test_compacted_upsert_log_keeps_the_current_view(spark, tmp_path):
+    log = UpsertLog(str(tmp_path / "docs"), ["doc_id"])
+    for batch, rows in enumerate([[("x", 1), ("y", 1)], [("x", 2)], [("y", 3)]]):
+        log.write(spark.createDataFrame(rows, "doc_id string, v int"), batch)
+    compacted = log.compact_to(spark, str(tmp_path / "compacted"), next_batch_id=3)
+    assert sorted(map(tuple, compacted.current(spark).collect())) == [("x", 2), ("y", 3)]
+    compacted.write(spark.createDataFrame([("x", 9)], "doc_id string, v int"), 3)
+    assert sorted(map(tuple, compacted.current(spark).collect())) == [("x", 9), ("y", 3)]
+    assert sorted(map(tuple, log.current(spark).collect())) == [("x", 2), ("y", 3)]
