@@ -46,3 +46,14 @@ def test_latest_actions_join_on_user_and_time(spark, small_dir):
     plan = _plan(subscriptions.latest_user_action(spark, small_dir))
     join = [line for line in plan.splitlines() if "Join" in line][0]
     assert "user_id" in join and "action_ts" in join, join
+
+
+def test_term_search_pushes_both_terms_to_the_scan(spark, small_dir):
+    previous = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        plan = _plan(trips.trip_term_search(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", previous)
+    pushed = plan.split("PushedFilters: [")[1].split("]")[0]
+    assert "EqualTo(passenger_count,1)" in pushed and "EqualTo(payment_type,2)" in pushed, pushed
