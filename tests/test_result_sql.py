@@ -68,6 +68,17 @@ CASES = [
     (fares.request_price_timeline, fares.REQUEST_PRICE_TIMELINE_SQL),
     (fares.fare_history_validation, fares.FARE_HISTORY_VALIDATION_SQL),
     (fares.raw_response_landing, fares.RAW_RESPONSE_LANDING_SQL),
+    (streams.running_alert_summary, telemetry.ALERT_SUMMARY_SQL),
+    (streams.stream_window_anomalies, telemetry.WINDOW_ANOMALIES_SQL),
+    (streams.sensor_feed_dedup, telemetry.DISTINCT_RECORDS_SQL),
+    (streams.trip_feed_dedup, trips.DISTINCT_TRIPS_SQL),
+    (streams.coin_quote_dedup, quotes.COIN_QUOTE_DEDUP_SQL),
+    (streams.coin_quotes_to_db, quotes.COIN_QUOTES_TO_DB_SQL),
+    (streams.subscription_action_load, subscriptions.ACTIONS_SQL),
+    (streams.latest_user_action, subscriptions.LATEST_USER_ACTION_SQL),
+    (streams.trip_clean_to_db, trips.CLEAN_TRIPS_SQL),
+    (streams.trip_clean_files, trips.CLEAN_TRIPS_SQL),
+    (streams.coin_quotes_to_index, quotes.COIN_QUOTES_TO_INDEX_SQL),
 ]
 
 SCALES = ["sf0.001", "odd"]
