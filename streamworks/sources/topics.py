@@ -87,11 +87,14 @@ def as_envelope(values: DataFrame, topic: str, partition_by: str | None = None,
 
 def publish_stream(values: DataFrame, topic: str, checkpoint: str,
                    folder: TopicFolder | None = None, bootstrap_servers: str | None = None,
-                   key: str | None = None, trigger: dict | None = None):
+                   key: str | None = None, trigger: dict | None = None,
+                   kafka_options: dict[str, str] | None = None):
     """Start a query appending each row's ``value`` to ``topic``.
 
     With ``bootstrap_servers`` the records go to Kafka (keyed by ``key`` when
-    given); otherwise to ``folder``. Returns the started query.
+    given), with producer settings such as ``kafka.acks`` or
+    ``kafka.retries`` from ``kafka_options``; otherwise to ``folder``.
+    Returns the started query.
     """
     if bootstrap_servers:
         cols = [F.col("value").cast("binary").alias("value"), F.lit(topic).alias("topic")]
@@ -99,6 +102,8 @@ def publish_stream(values: DataFrame, topic: str, checkpoint: str,
             cols.append(F.col(key).cast("string").cast("binary").alias("key"))
         writer = (values.select(*cols).writeStream.format("kafka")
                   .option("kafka.bootstrap.servers", bootstrap_servers))
+        for name, value in (kafka_options or {}).items():
+            writer = writer.option(name, value)
     else:
         if folder is None:
             raise ValueError("either bootstrap_servers or a topic folder is required")
@@ -109,14 +114,22 @@ def publish_stream(values: DataFrame, topic: str, checkpoint: str,
 
 
 def publish_batch(values: DataFrame, topic: str, folder: TopicFolder | None = None,
-                  bootstrap_servers: str | None = None, key: str | None = None) -> None:
-    """Publish a batch of ``value`` rows to ``topic`` (Kafka or a topic folder)."""
+                  bootstrap_servers: str | None = None, key: str | None = None,
+                  kafka_options: dict[str, str] | None = None) -> None:
+    """Publish a batch of ``value`` rows to ``topic`` (Kafka or a topic folder).
+
+    ``kafka_options`` carries producer settings (``kafka.acks``,
+    ``kafka.retries``, ``kafka.retry.backoff.ms``...) through to Kafka.
+    """
     if bootstrap_servers:
         cols = [F.col("value").cast("binary").alias("value"), F.lit(topic).alias("topic")]
         if key:
             cols.append(F.col(key).cast("string").cast("binary").alias("key"))
-        (values.select(*cols).write.format("kafka")
-         .option("kafka.bootstrap.servers", bootstrap_servers).save())
+        writer = (values.select(*cols).write.format("kafka")
+                  .option("kafka.bootstrap.servers", bootstrap_servers))
+        for name, value in (kafka_options or {}).items():
+            writer = writer.option(name, value)
+        writer.save()
         return
     if folder is None:
         raise ValueError("either bootstrap_servers or a topic folder is required")
