@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -165,7 +166,7 @@ class ByteBpe:
         self._special = regex.compile(
             "(" + "|".join(map(regex.escape, sorted(self._special_ids, key=len, reverse=True))) + ")")
         self._words = regex.compile(WORDS)
-        self._wide_space = regex.compile(r" \s|\s ")
+        self._wide_space = re.compile(r"\s\s")
         self._known: dict[str, bytes] = {}
         self._known_words: dict[str, bytes] = {}
 
@@ -173,7 +174,7 @@ class ByteBpe:
         """Parts of a text that are encoded alike wherever they stand.
 
         No word reaches from a visible character over a following space, so a
-        text whose spaces are all single splits before each of them.
+        text without neighbouring white space splits before each space.
         """
         if self._special.search(text):
             return [c for part in self._special.split(text)
