@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 #: numbers and other signs with an optional leading space, and white space.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words, and chunks of text, whose ids a worker remembers; a full memory is emptied.
-_REMEMBERED = 400_000
+_REMEMBERED = 700_000
 #: Leaves of the trees that merge together, and trees in one array.
 _WIDEST = 32
 _TREES = 1 << 14
