@@ -17,6 +17,7 @@ ISO_MILLIS_Z = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 PLAIN_SECONDS = "yyyy-MM-dd HH:mm:ss"
 
 _WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -37,8 +38,9 @@ def utc_date(ts: Column | str) -> Column:
 
 
 def try_double(text: Column | str) -> Column:
-    """Text as a double; empty or unparsable text gives NULL."""
-    return _col(text).try_cast(DoubleType())
+    """Text as a double; anything but a written number (``10d``, ``NaN``, empty text) gives NULL."""
+    trimmed = F.trim(_col(text))
+    return F.when(trimmed.rlike(_NUMBER), trimmed.try_cast(DoubleType()))
 
 
 def money(text: Column | str, precision: int = 12, scale: int = 2) -> Column:

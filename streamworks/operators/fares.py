@@ -112,7 +112,7 @@ def extract_offers(ok_responses: DataFrame) -> DataFrame:
         money(price_text).alias("price_total"),
         offer["price"]["currency"].alias("price_currency"),
         segment["cabin"].alias("cabin"),
-        F.substring(F.get(offer["itineraries"], 0)["duration"], 3, 1 << 20).alias("duration"),
+        F.substr(F.get(offer["itineraries"], 0)["duration"], F.lit(3)).alias("duration"),
         F.try_element_at(F.map_values(F.col("_b.dictionaries.carriers")), F.lit(-1))
         .alias("carrier"),
     ).drop("_b")

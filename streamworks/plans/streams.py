@@ -178,7 +178,7 @@ def coin_quote_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each coin quote once, from its first record, although the feed re-polls quotes."""
     use_utc(spark)
     base = run_dir(spark, "coin_quote_dedup")
-    sink = UpsertLog(f"{base}/tables/quotes", ["currency", "timestamp"])
+    sink = UpsertLog(f"{base}/tables/quotes", ["currency", "timestamp"], lowest="topic_offset")
     await_query(L.dedup_quotes(read_table_stream(spark, tables_dir, "coin_feed"), sink,
                                f"{base}/checkpoints/dedup"))
     return sink.current(spark).select("currency", "timestamp", "price", "topic_offset")
@@ -261,7 +261,7 @@ def trip_clean_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{base}/tables/clean_trips"
     raw = read_table_stream(spark, tables_dir, "trip_records")
     await_query(L.clean_trip_files(raw, path, f"{base}/checkpoints/clean"))
-    return spark.read.schema(CLEAN_TRIPS).parquet(path).select(*CLEAN_TRIPS.fieldNames())
+    return L.read_clean_trips(spark, path)
 
 
 # --- Index and document loads ----------------------------------------------------

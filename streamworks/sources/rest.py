@@ -15,6 +15,7 @@ concatenation of its files), which lets landed responses be replayed.
 
 from __future__ import annotations
 
+import json
 import os
 import sys
 import urllib.request
@@ -87,10 +88,22 @@ def fetch_documents(requests: DataFrame, url_col: str = "url", partitions: int |
 
 
 def array_records(fetched: DataFrame, body: str = "body") -> DataFrame:
-    """One row per element of a JSON-array body: ``element_no`` and the element's JSON text."""
-    elements = F.from_json(F.col(body), ArrayType(StringType()))
-    return fetched.select(*[c for c in fetched.columns if c != body],
-                          F.posexplode(elements).alias("element_no", "value"))
+    """One row per element of a JSON-array body: ``element_no`` and the element's JSON text.
+
+    A page that failed or holds no array stays as one row without an element,
+    so an incomplete feed shows; :func:`failed_pages` tells such rows. An
+    empty array has no rows.
+    """
+    elements = F.coalesce(F.from_json(F.col(body), ArrayType(StringType())),
+                          F.array(F.lit(None).cast("string")))
+    found = fetched.select(*[c for c in fetched.columns if c != body],
+                           F.posexplode(elements).alias("element_no", "value"))
+    return found.withColumn("element_no", F.when(F.col("value").isNotNull(), F.col("element_no")))
+
+
+def failed_pages(records: DataFrame) -> DataFrame:
+    """The rows of :func:`array_records` that stand for pages without a readable array."""
+    return records.where("element_no IS NULL")
 
 
 class _Poll(InputPartition):
@@ -101,7 +114,7 @@ class _Poll(InputPartition):
 
 class _PollReader(DataSourceStreamReader):
     def __init__(self, options: dict[str, str]):
-        self.urls = [u for u in options.get("urls", "").split(",") if u]
+        self.urls = json.loads(options.get("urls", "[]"))
         self.max_polls = int(options.get("maxPolls", "0"))
         self.polls = 0
 
@@ -127,7 +140,7 @@ class _PollReader(DataSourceStreamReader):
 
 
 class RestPollDataSource(DataSource):
-    """Streaming source ``rest_poll``: options ``urls`` (comma-separated) and ``maxPolls``.
+    """Streaming source ``rest_poll``: options ``urls`` (a JSON list) and ``maxPolls``.
 
     Each micro-batch is one poll of every URL, fetched by executors, one
     partition per URL. ``maxPolls`` bounds a run (0 polls forever).
@@ -154,7 +167,7 @@ def poll_stream(spark, urls: list[str], max_polls: int = 0,
     state holds one digest per element and is bounded by that window.
     """
     spark.dataSource.register(RestPollDataSource)
-    polled = (spark.readStream.format("rest_poll").option("urls", ",".join(urls))
+    polled = (spark.readStream.format("rest_poll").option("urls", json.dumps(urls))
               .option("maxPolls", str(max_polls)).load())
     records = array_records(polled)
     if dedup_within:

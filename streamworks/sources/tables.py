@@ -20,11 +20,11 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a landed table: new files of the table become micro-batches.
 
-    The table may be a single file ``<name>.parquet`` or a folder of that
-    name; the stream watches the tables folder and keeps only the table's
-    files, so files landing later are picked up by the next trigger.
+    The table may be a single file ``<name>.parquet`` or a folder of part
+    files under that name. A streaming read takes folders or patterns, so the
+    path is a pattern that fits this one name.
     """
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.parquet(f"{table_path(tables_dir, name)[:-1]}[t]")

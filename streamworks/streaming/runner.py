@@ -73,14 +73,6 @@ def audited_batch(write, audit_path: str | None = None, name: str = "batch_audit
     return run
 
 
-def console_preview(stream: DataFrame, mode: str = "append", truncate: bool = False,
-                    trigger: dict | None = None) -> StreamingQuery:
-    """Print each micro-batch of ``stream`` to the console, for inspecting a feed."""
-    return (stream.writeStream.format("console").outputMode(mode)
-            .option("truncate", str(truncate).lower())
-            .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
-
-
 @contextmanager
 def state_partitions(spark, partitions: int | None = None):
     """Start streaming queries with ``partitions`` shuffle (and state) partitions.

@@ -24,19 +24,18 @@ from streamworks.streaming.sinks import BatchTable
 # installed; its module is self-contained and travels with the query.
 cloudpickle.register_pickle_by_value(previous_window)
 
-#: How long a redelivered record can trail its first delivery (broker time).
-REDELIVERY_WINDOW = "1 hour"
 #: Lateness allowance on event time for windowed averages.
 LATENESS = "10 seconds"
 
 PREVIOUS_WINDOW_SCHEMA = previous_window.OUTPUT_SCHEMA
 
 
-def distinct_record_stream(records: DataFrame, redelivery_window: str = REDELIVERY_WINDOW
-                           ) -> DataFrame:
-    """Drop redelivered records; state is bounded by the broker-time redelivery window."""
-    return (records.withWatermark("publish_ts", redelivery_window)
-            .dropDuplicatesWithinWatermark(list(Rec.RECORD_POSITION)))
+def distinct_record_stream(records: DataFrame) -> DataFrame:
+    """Drop redelivered records, however late a first delivery or its repeat comes.
+
+    The state holds each record position seen and lives on disk.
+    """
+    return records.dropDuplicates(list(Rec.RECORD_POSITION))
 
 
 def enriched_stream(records: DataFrame, fleet: DataFrame, models: DataFrame,

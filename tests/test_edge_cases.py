@@ -380,3 +380,10 @@ def test_jump_mask_agrees_with_the_spark_rule(spark):
     mask = jump_mask(frame, T.JUMP_RULES)
     pandas_rows = sorted(frame[mask.to_numpy()]["start"].dt.second.tolist())
     assert spark_rows == pandas_rows[:len(spark_rows)] and len(pandas_rows) == len(spark_rows)
+
+
+def test_text_that_is_no_written_number_is_null(spark):
+    from streamworks.functions.parse import try_double
+    texts = ["10d", "1.5f", "NaN", "Infinity", "", "abc", " 2.5 ", "-3", ".5", "1e3", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(try_double("t").alias("v"))
+    assert [r.v for r in rows.collect()] == [None] * 6 + [2.5, -3.0, 0.5, 1000.0, None]

@@ -55,6 +55,27 @@ def test_archive_restores_objects_and_keeps_earlier_runs(spark, tmp_path):
     assert {r.path: bytes(r.content) for r in restored} == files
 
 
+def test_an_empty_run_has_its_own_partition_and_an_empty_rerun_clears_it(spark, tmp_path):
+    root = _objects(tmp_path, {"a.json": b"1"})
+    dest = str(tmp_path / "archive")
+    objects = A.read_objects(spark, root, relative_to=root)
+    A.write_archive(objects.where("false"), dest, "run-1")
+    assert os.path.isdir(f"{dest}/archive/run_id=run-1")
+    assert A.read_manifest(spark, dest).count() == 0
+    A.write_archive(objects, dest, "run-2")
+    A.write_archive(objects.where("false"), dest, "run-2")
+    assert A.read_archive(spark, dest).count() == 0
+
+
+def test_failed_pages_stay_visible(spark):
+    from streamworks.sources import rest
+    fetched = spark.createDataFrame([("a", '[{"x":1},{"x":2}]'), ("b", None), ("c", "[]"), ("d", "<html>")],
+                                    "url string, body string")
+    records = rest.array_records(fetched)
+    assert records.where("element_no IS NOT NULL").count() == 2
+    assert sorted(r.url for r in rest.failed_pages(records).collect()) == ["b", "d"]
+
+
 def test_purge_keeps_changed_objects_and_reports_failed_deletes(spark, tmp_path):
     files = {"a.json": b"1", "b.json": b"2", "c.json": b"3"}
     root = _objects(tmp_path, files)
@@ -143,7 +164,8 @@ def test_rest_fetch_and_array_records(spark, tmp_path):
     fetched = rest.fetch_documents(requests).orderBy("request_id").collect()
     assert fetched[0].status == 200 and fetched[1].body is None and fetched[1].error
     items = rest.array_records(rest.fetch_documents(requests)).collect()
-    assert sorted((r.request_id, r.element_no) for r in items) == [(1, 0), (1, 1)]
+    found = sorted(((r.request_id, r.element_no) for r in items), key=str)
+    assert found == [(1, 0), (1, 1), (2, None)]  # the failed page stays visible
 
 
 def test_poll_stream_tags_every_element_with_its_poll(spark, tmp_path):

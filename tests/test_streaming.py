@@ -77,7 +77,7 @@ def test_quote_dedup_keeps_smallest_offset_whatever_the_order(spark, tmp_path):
     src = str(tmp_path / "src")
     _write_files(spark, [[_quote(7, 1, 70)], [_quote(3, 1, 30), _quote(8, 2, 80)],
                          [_quote(9, 2, 90)]], COIN_FEED, src)
-    sink = UpsertLog(str(tmp_path / "q"), ["currency", "timestamp"])
+    sink = UpsertLog(str(tmp_path / "q"), ["currency", "timestamp"], lowest="topic_offset")
     await_query(L.dedup_quotes(_stream(spark, COIN_FEED, src), sink, str(tmp_path / "ck")))
     got = sorted((r.timestamp.second, r.price, r.topic_offset)
                  for r in sink.current(spark).collect())
@@ -258,8 +258,6 @@ def test_failed_index_write_fails_the_batch_and_a_rerun_completes_it(spark, tmp_
 
 
 def test_clean_trip_files_resume_without_loss_or_repeats(spark, tmp_path):
-    from streamworks.schemas import CLEAN_TRIPS
-
     def trip(vendor, fare):
         row = {f: None for f in TRIP_RECORDS.fieldNames()}
         row.update({"vendorid": vendor, "passenger_count": "1", "tip_amount": "1",
@@ -271,10 +269,48 @@ def test_clean_trip_files_resume_without_loss_or_repeats(spark, tmp_path):
     _write_files(spark, [[trip("1", "10"), trip(" 2", "abc")], [trip(None, "20")]],
                  TRIP_RECORDS, src)
     await_query(L.clean_trip_files(_stream(spark, TRIP_RECORDS, src), out, ck))
-    _write_files(spark, [[trip("02", "30"), trip("1", "10")]], TRIP_RECORDS, src)
+    _write_files(spark, [[trip("02", "30"), trip("1", "10"), trip("", "5")]], TRIP_RECORDS, src)
     await_query(L.clean_trip_files(_stream(spark, TRIP_RECORDS, src), out, ck))
-    stored = spark.read.schema(CLEAN_TRIPS).parquet(out)
-    assert sorted((r.vendorid or "-") for r in stored.collect()) == ["-", "02", "1", "1"]
+    stored = L.read_clean_trips(spark, out)
+    assert sorted("-" if r.vendorid is None else r.vendorid for r in stored.collect()) == ["", "-", "02", "1", "1"]
+
+
+def test_first_deliveries_hours_behind_are_kept(spark, tmp_path):
+    src = str(tmp_path / "src")
+    _write_files(spark, [[_record(1, seconds=80_000)], [_record(2, seconds=90_000)],
+                         [_record(1, partition=1), _record(2, seconds=90_000)],
+                         [_record(2, seconds=5, partition=1)]], SENSOR_FEED, src)
+    out = str(tmp_path / "out")
+    await_query(L.dedup_records(_stream(spark, SENSOR_FEED, src), out, str(tmp_path / "ck")))
+    got = sorted((r.topic_partition, r.topic_offset) for r in spark.read.parquet(out).collect())
+    assert got == [(0, 1), (0, 2), (1, 1), (1, 2)]
+
+
+def test_a_table_may_be_one_file_or_a_folder(spark, tmp_path):
+    from streamworks.sources.tables import read_table_stream
+    rows = spark.createDataFrame([_record(i) for i in range(6)], SENSOR_FEED)
+    rows.repartition(3).write.parquet(str(tmp_path / "many" / "sensor_feed.parquet"))
+    rows.coalesce(1).write.parquet(str(tmp_path / "one"))
+    part = next(p for p in os.listdir(tmp_path / "one") if p.endswith(".parquet"))
+    os.makedirs(tmp_path / "single")
+    os.rename(tmp_path / "one" / part, tmp_path / "single" / "sensor_feed.parquet")
+    for layout in ("many", "single"):
+        out = str(tmp_path / f"{layout}-out")
+        await_query(L.dedup_records(read_table_stream(spark, str(tmp_path / layout), "sensor_feed"),
+                                    out, str(tmp_path / f"{layout}-ck")))
+        assert spark.read.parquet(out).count() == 6
+
+
+def test_stores_are_readable_after_an_empty_feed(spark, tmp_path):
+    src = _write_files(spark, [[]], COIN_FEED, str(tmp_path / "src"))
+    quotes = UpsertLog(str(tmp_path / "q"), ["currency", "timestamp"], lowest="topic_offset")
+    await_query(L.dedup_quotes(_stream(spark, COIN_FEED, src), quotes, str(tmp_path / "ck")))
+    assert quotes.current(spark).count() == 0
+    url, props = derby_memory("empty_test")
+    table = JdbcTable(url, "EMPTY_T", props)
+    rows = _stream(spark, COIN_FEED, src).selectExpr("topic AS record_id", "topic_offset")
+    await_query(L.load_jdbc(rows, table, str(tmp_path / "ck2")))
+    assert table.content(spark, ["topic_offset"]).count() == 0
 
 
 def test_compacted_upsert_log_keeps_the_current_view(spark, tmp_path):
