@@ -75,6 +75,13 @@ def _shared_place(size: int) -> tuple[int, int, int]:
     return rounds, before, size - max(span - 1, before - 1 + span)
 
 
+def _parts(batches: Iterator[pa.RecordBatch], rows: int = 2048) -> Iterator[pa.RecordBatch]:
+    """Smaller batches, which bound the memory that their windows take."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def _first_of_each(keys: list[np.ndarray]) -> np.ndarray:
     """Marks the first row of each key in row order."""
     order = np.lexsort([np.arange(len(keys[0])), *keys])
@@ -99,7 +106,7 @@ def repeated_windows(docs: DataFrame, scratch: Scratch, size: int = 20) -> DataF
     around = before + behind
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             names, rows, starts = [], [], []
             for row, text in enumerate(batch.column("text").cast(pa.binary())):
                 ids = word_ids(text.as_py())
@@ -113,7 +120,7 @@ def repeated_windows(docs: DataFrame, scratch: Scratch, size: int = 20) -> DataF
             yield from _emitted(batch, [names], rows, starts)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             names, more, rows, starts = [], [], [], []
             for row, (text, found) in enumerate(zip(batch.column("text").cast(pa.binary()), batch.column("starts"))):
                 ids = word_ids(text.as_py())
