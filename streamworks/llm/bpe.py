@@ -13,7 +13,6 @@ import functools
 import json
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
