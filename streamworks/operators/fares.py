@@ -19,7 +19,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from streamworks.functions import money, utc_timestamp
+from streamworks.functions import money, utc_date, utc_timestamp
 
 #: Replies of the fare bot, as it sends them.
 INVALID_REPLY = "Please Type 'city' Or 'inspire' and other search parameters"
@@ -326,3 +326,64 @@ def parse_instant(text: str) -> Column:
     """A literal UTC instant from ``yyyy-MM-dd HH:mm:ss`` text."""
     return utc_timestamp(F.lit(text), "yyyy-MM-dd HH:mm:ss")
 
+
+# --- Fares by lead time, and what the store lost -------------------------------
+
+def fares_by_lead_time(offers: DataFrame) -> DataFrame:
+    """Number, lowest and mean price of offers per route, currency and whole weeks ahead.
+
+    ``offers`` come from :func:`extract_offers`. Offers without a price, a
+    currency or a real departure date on or after the day of the quote are
+    left out.
+    """
+    written = F.when(F.col("dep_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.col("dep_date"))
+    days = F.date_diff(F.to_date(utc_timestamp(written, "yyyy-MM-dd")), utc_date("received_ts"))
+    priced = offers.where(F.col("price_total").isNotNull() & F.col("price_currency").isNotNull())
+    number = F.count(F.lit(1))
+    return (priced.withColumn("_days", days).where("_days >= 0")
+            .groupBy("origin_city", "dest_city", "price_currency",
+                     F.floor(F.col("_days") / 7).cast("int").alias("weeks_ahead"))
+            .agg(number.alias("offers"), F.min("price_total").alias("lowest_price"),
+                 (F.sum("price_total").cast("double") / number).alias("mean_price")))
+
+
+def store_differences(searches: DataFrame, responses: DataFrame, expected: DataFrame,
+                      history: DataFrame) -> DataFrame:
+    """What got lost or changed between searches, responses and stored requests.
+
+    ``expected`` are the requests that should be stored. One row per message
+    and issue: ``no_response``, ``not_stored``, ``not_expected`` or
+    ``price_differs``, with both first prices where they exist.
+    """
+    answered = (responses.where((F.col("request_kind") == "search") & F.col("message_id").isNotNull())
+                .select("message_id").distinct().withColumn("_answered", F.lit(True)))
+    asked = searches.select("message_id").join(answered, "message_id", "left").select(
+        "message_id", F.col("_answered").isNull().alias("_silent"))
+    due = expected.select(F.col("request_id").alias("message_id"), F.lit(True).alias("_due"),
+                          money("price_total").alias("expected_price"))
+    first = F.col("version") == 1
+    stored = (history.groupBy(F.col("request_id").alias("message_id"))
+              .agg(F.coalesce(F.max(first), F.lit(False)).alias("_has_first"),
+                   F.max(F.when(first, money("price_total"))).alias("stored_price")))
+    both = asked.join(due, "message_id", "left").join(stored, "message_id", "full")
+    is_due, is_stored = F.col("_due").isNotNull(), F.col("_has_first").isNotNull()
+    issues = F.array_compact(F.array(
+        F.when(F.col("_silent"), "no_response"),
+        F.when(is_due & ~is_stored, "not_stored"),
+        F.when(is_stored & ~is_due, "not_expected"),
+        F.when(is_due & F.col("_has_first")
+               & ~F.col("expected_price").eqNullSafe(F.col("stored_price")), "price_differs")))
+    return both.select("message_id", F.explode(issues).alias("issue"), "expected_price", "stored_price")
+
+
+def request_outcomes(history: DataFrame) -> DataFrame:
+    """Each watched request with its first and current price, its drops and the day of the last."""
+    price, dropped = money("price_total"), F.col("version") > 1
+    fixed = ["chat_id", *ROUTE]
+    return (distinct_versions(history).groupBy("request_id")
+            .agg(F.min_by(F.struct(*fixed), "version").alias("r"),
+                 F.max(F.when(F.col("version") == 1, price)).alias("first_price"),
+                 F.max_by(price, F.when(F.col("is_active") == 1, F.col("version"))).alias("current_price"),
+                 F.count(F.when(dropped, 1)).cast("int").alias("drops"),
+                 utc_date(F.max(F.when(dropped, F.col("current_ts")))).alias("last_drop_date"))
+            .select("request_id", "r.*", "first_price", "current_price", "drops", "last_drop_date"))

@@ -108,3 +108,15 @@ def max_before(df: DataFrame, time_col: str, order: Sequence[str], value: str, n
     out = rows.join(prefix, "_fine", "left")
     return out.withColumn(name, F.greatest("_in_fine", "_before_fine")).drop(
         "_fine", "_coarse", "_in_fine", "_before_fine")
+
+
+def running_max(df: DataFrame, key: str, order: str, value: str, name: str,
+                chunk_seconds: int = 3600) -> DataFrame:
+    """Add ``name``: the greatest ``value`` of the key's rows up to and including this one by ``order``."""
+    chunked = _with_chunk(df, order, chunk_seconds)
+    earlier = Window.partitionBy(key).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    tops = chunked.groupBy(key, _CHUNK).agg(F.max(value).alias("_top")).select(
+        key, _CHUNK, F.max("_top").over(earlier).alias("_earlier"))
+    in_chunk = F.max(value).over(Window.partitionBy(key, _CHUNK).orderBy(order))
+    return (chunked.withColumn("_own", in_chunk).join(tops, [key, _CHUNK], "left")
+            .withColumn(name, F.greatest("_own", "_earlier")).drop(_CHUNK, "_own", "_earlier"))

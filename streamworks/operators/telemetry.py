@@ -12,7 +12,12 @@ from streamworks.functions.json import decode_fields
 from streamworks.functions.parse import ISO_MILLIS_Z, PLAIN_SECONDS
 from streamworks.operators.joins import broadcast_if_bounded
 from streamworks.operators.records import distinct_records
-from streamworks.operators.sequence import max_before, previous_values, rank_newest_first
+from streamworks.operators.sequence import (
+    max_before,
+    previous_values,
+    rank_newest_first,
+    running_max,
+)
 from streamworks.schemas import READING_FIELDS
 
 #: Driving-rule defaults: speed and rpm limits, and km/h per expected gear.
@@ -268,3 +273,49 @@ def late_readings(readings: DataFrame, allowance_seconds: int = 10, fine_seconds
             .where(F.col("lateness_seconds") > allowance_seconds)
             .select("topic_partition", "topic_offset", "car_id", "event_time", "publish_ts",
                     "max_event_time_before", "lateness_seconds"))
+
+
+def alert_moments(enriched: DataFrame, max_speed: int = MAX_SPEED,
+                  max_rpm: int = MAX_RPM) -> DataFrame:
+    """Alerting readings per driver and moment; ``calm_time`` is set where a reading alerts not.
+
+    Readings equal in every column count once.
+    """
+    alerting = F.coalesce(alert_condition(max_speed, max_rpm), F.lit(False))
+    known = enriched.where(F.col("driver_id").isNotNull() & F.col("event_time").isNotNull())
+    return (known.distinct().groupBy("driver_id", "event_time")
+            .agg(F.count(F.when(alerting, 1)).alias("alerts"),
+                 F.max(F.when(~alerting, F.col("event_time"))).alias("calm_time")))
+
+
+def longest_alert_streaks(moments: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
+    """Each driver's longest run of alerting readings, ties by the earliest start.
+
+    A run is the alerting readings that share their latest calm reading before
+    them; at equal times the calm reading comes first.
+    """
+    marked = running_max(moments, "driver_id", "event_time", "calm_time", "_since", chunk_seconds)
+    streaks = (marked.where("alerts > 0").groupBy("driver_id", "_since")
+               .agg(F.sum("alerts").alias("streak_length"), F.min("event_time").alias("streak_start"),
+                    F.max("event_time").alias("streak_end")))
+    rank = F.struct("streak_length", -F.unix_micros("streak_start"))
+    return (streaks.groupBy("driver_id")
+            .agg(F.max_by(F.struct("streak_length", "streak_start", "streak_end"), rank).alias("s"))
+            .select("driver_id", "s.*"))
+
+
+def delay_profile(readings: DataFrame, allowance_seconds: int = 10) -> DataFrame:
+    """How long after their event time readings were published, per UTC day of the event.
+
+    Percentiles are approximate, within a ten-thousandth of the day's ranks.
+    """
+    delay = (F.unix_micros("publish_ts") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
+    return (readings.where(F.col("event_time").isNotNull())
+            .select(F.to_date("event_time").alias("day"), delay.alias("delay"))
+            .groupBy("day")
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.count(F.when(F.col("delay") > allowance_seconds, 1)).alias("over_allowance"),
+                 F.percentile_approx("delay", [0.5, 0.95, 0.99], 10_000).alias("p"),
+                 F.max("delay").alias("max_delay"))
+            .select("day", "readings", "over_allowance", F.col("p")[0].alias("p50_delay"),
+                    F.col("p")[1].alias("p95_delay"), F.col("p")[2].alias("p99_delay"), "max_delay"))

@@ -159,6 +159,30 @@ def fare_history_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_side_table(spark, path, issues.columns)
 
 
+def fare_by_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fares per route by how many weeks before departure they were quoted."""
+    ok = R.response_status(_read(spark, tables_dir, "offer_responses")).where("status = 'ok'")
+    return R.fares_by_lead_time(R.extract_offers(ok))
+
+
+def fare_store_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Searches, responses and stored requests that do not fit together."""
+    searches = R.classify_messages(_read(spark, tables_dir, "chat_messages")).where("kind = 'search'")
+    return R.store_differences(searches, _read(spark, tables_dir, "offer_responses"),
+                               new_fare_requests(spark, tables_dir),
+                               _read(spark, tables_dir, "fare_requests"))
+
+
+def fare_watch_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer searches, store the successful ones, reprice them run by run; where each ended."""
+    from streamworks.jobs.repricing import watch_fares
+    from streamworks.schemas import FARE_REQUESTS
+    from streamworks.session import run_dir
+    final = watch_fares(spark, _read(spark, tables_dir, "chat_messages"),
+                        _read(spark, tables_dir, "offer_responses"), run_dir(spark, "fare_watch_chain"))
+    return R.request_outcomes(spark.read.schema(FARE_REQUESTS).parquet(final))
+
+
 # --- Result statements in SQL (DuckDB) -------------------------------------------------
 
 _ROUTE = "origin_city, dest_city, dep_date, return_date"
@@ -334,3 +358,37 @@ SELECT response_id, strftime(timezone('UTC', received_ts), '%d_%m_%Y') AS reques
   origin_city, dest_city, dep_date, return_date, received_ts, body
 FROM offer_responses
 """
+
+FARE_BY_LEAD_TIME_SQL = f"""
+SELECT origin_city, dest_city, price_currency, CAST(days // 7 AS INTEGER) AS weeks_ahead,
+  count(*) AS offers, min(price_total) AS lowest_price,
+  sum(price_total)::DOUBLE / count(*) AS mean_price
+FROM (
+  SELECT *, date_diff('day', CAST(timezone('UTC', received_ts) AS DATE), CAST(CASE
+      WHEN regexp_full_match(dep_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+      THEN try_strptime(dep_date, '%Y-%m-%d') END AS DATE)) AS days
+  FROM ({OFFERS_SQL}) WHERE price_total IS NOT NULL AND price_currency IS NOT NULL
+) WHERE days >= 0
+GROUP BY 1, 2, 3, 4
+"""
+
+FARE_STORE_RECONCILIATION_SQL = f"""
+WITH due AS (
+  SELECT request_id AS id, TRY_CAST(trim(price_total) AS DECIMAL(12,2)) AS price
+  FROM ({NEW_FARE_REQUESTS_SQL})
+), stored AS (SELECT DISTINCT request_id AS id FROM fare_requests
+), first AS (
+  SELECT request_id AS id, max(TRY_CAST(trim(price_total) AS DECIMAL(12,2))) AS price
+  FROM fare_requests WHERE version = 1 GROUP BY 1
+), issues AS (
+  SELECT message_id AS id, 'no_response' AS issue FROM ({SEARCH_MESSAGE_CLASSIFY_SQL})
+  WHERE kind = 'search' AND message_id NOT IN (
+    SELECT message_id FROM offer_responses WHERE request_kind = 'search' AND message_id IS NOT NULL)
+  UNION ALL SELECT id, 'not_stored' FROM due ANTI JOIN stored USING (id)
+  UNION ALL SELECT id, 'not_expected' FROM stored ANTI JOIN due USING (id)
+  UNION ALL SELECT id, 'price_differs' FROM due JOIN first USING (id)
+  WHERE due.price IS DISTINCT FROM first.price
+)
+SELECT id AS message_id, issue, due.price AS expected_price, first.price AS stored_price
+FROM issues LEFT JOIN due USING (id) LEFT JOIN first USING (id)
+"""

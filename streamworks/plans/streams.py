@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from streamworks.operators import fares as Fa
 from streamworks.operators import quotes as Q
+from streamworks.operators import records as Rec
 from streamworks.operators import subscriptions as Su
 from streamworks.operators import trips as Tr
-from streamworks.schemas import CLEAN_TRIPS, TRIP_FIELDS
+from streamworks.schemas import BOT_ACTION, CLEAN_TRIPS, TRIP_FIELDS
 from streamworks.session import run_dir, use_utc
 from streamworks.sources.tables import read_table, read_table_stream
-from streamworks.sources.topics import ENVELOPE, TopicFolder
+from streamworks.sources.topics import ENVELOPE, TopicFolder, publish_stream
 from streamworks.streaming import loads as L
 from streamworks.streaming import telemetry as ST
 from streamworks.streaming.runner import AVAILABLE_NOW, await_query, state_partitions
@@ -335,3 +336,17 @@ def feed_batch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
              .trigger(**AVAILABLE_NOW).start())
     await_query(query)
     return spark.read.parquet(audit).select("batch_id", "rows", "written")
+
+
+@bounded_replay
+def subscription_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the stock bot's commands to the actions topic and its replies to an outbox."""
+    use_utc(spark)
+    base = run_dir(spark, "subscription_events")
+    messages = read_table_stream(spark, tables_dir, "stock_bot_messages")
+    topic, outbox = TopicFolder(f"{base}/topics/stock"), TopicFolder(f"{base}/topics/stock-replies")
+    for rows, target, name in ((Su.bot_actions(messages), topic, "stock"),
+                               (Su.bot_replies(messages), outbox, "stock-replies")):
+        await_query(publish_stream(Rec.encode_json(rows), name, f"{base}/checkpoints/{name}", target))
+    published = topic.read(spark).select(F.col("payload").alias("value"))
+    return Rec.decode_json(published, BOT_ACTION).drop("value")

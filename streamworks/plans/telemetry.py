@@ -165,6 +165,18 @@ def reading_json_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.decode_json(encoded, ENRICHED_READING)
 
 
+def driver_speeding_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each driver's longest run of readings that break a driving rule."""
+    return T.longest_alert_streaks(materialize(T.alert_moments(enriched(spark, tables_dir))))
+
+
+def reading_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, how late readings reach the topic, to choose the stream's lateness allowance."""
+    use_utc(spark)
+    records_once = records.distinct_records(read_table(spark, tables_dir, "sensor_feed"))
+    return T.delay_profile(T.decode_readings(records_once, keep=("publish_ts",)))
+
+
 # --- Result statements in SQL (DuckDB) -------------------------------------------------
 
 _JSON_OBJECT = ("CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' "
@@ -380,3 +392,30 @@ FROM (
 )
 GROUP BY car_brand, car_model
 """
+
+#: Runs are numbered by the calm readings before them, calm readings first at equal times.
+DRIVER_SPEEDING_STREAKS_SQL = f"""
+SELECT driver_id, count(*) AS streak_length, min(event_time) AS streak_start,
+  max(event_time) AS streak_end
+FROM (
+  SELECT *, sum(1 - alerting) OVER (PARTITION BY driver_id ORDER BY event_time, alerting
+                                    ROWS UNBOUNDED PRECEDING) AS streak
+  FROM (
+    SELECT *, CASE WHEN speed > 120 OR gear <> expected_gear OR rpm > 6000 THEN 1 ELSE 0 END AS alerting
+    FROM (SELECT DISTINCT * FROM ({ENRICHED_SQL}))
+    WHERE driver_id IS NOT NULL AND event_time IS NOT NULL
+  )
+) WHERE alerting = 1
+GROUP BY driver_id, streak
+QUALIFY row_number() OVER (PARTITION BY driver_id ORDER BY count(*) DESC, min(event_time)) = 1
+"""
+
+#: Delay of every reading in seconds, with the day of its event.
+READING_DELAYS_SQL = f"""
+SELECT CAST(timezone('UTC', r.event_time) AS DATE) AS day,
+  (epoch_us(p.publish_ts) - epoch_us(r.event_time)) / 1000000.0 AS delay
+FROM ({READINGS_SQL}) r
+JOIN (SELECT DISTINCT topic_partition, topic_offset, publish_ts FROM sensor_feed) p
+  USING (topic_partition, topic_offset)
+WHERE r.event_time IS NOT NULL
+"""

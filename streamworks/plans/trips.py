@@ -78,6 +78,11 @@ def trip_raw_index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.record_ids(_raw(spark, tables_dir))
 
 
+def trip_zone_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid trips per pickup cell and hour with mean fare and tip."""
+    return T.zone_profile(_raw(spark, tables_dir))
+
+
 # --- Result statements in SQL (DuckDB) -------------------------------------------------
 
 _RAW = ", ".join(TRIP_FIELDS)
@@ -172,3 +177,12 @@ GROUP BY vendorid, CAST(pickup AS DATE)
 """
 
 DISTINCT_TRIPS_SQL = f"SELECT DISTINCT {_RAW} FROM trip_records"
+
+TRIP_ZONE_PROFILE_SQL = f"""
+SELECT TRY_CAST(trim(pickup_longitude) AS DECIMAL(5,2)) AS cell_longitude,
+  TRY_CAST(trim(pickup_latitude) AS DECIMAL(4,2)) AS cell_latitude, hour(pickup) AS hourd,
+  count(*) AS trips, sum(tfare)::DOUBLE / count(*) AS mean_fare, sum(ttip)::DOUBLE / count(*) AS mean_tip
+FROM ({TYPED_TRIPS_SQL})
+WHERE valid AND pickup IS NOT NULL AND tplon BETWEEN -180 AND 180 AND tplat BETWEEN -90 AND 90
+GROUP BY 1, 2, 3
+"""

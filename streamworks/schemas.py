@@ -95,6 +95,19 @@ STOCK_BOARD = _fields(
     "symbol string, company_name string, sector string, price double, target_price double, "
     "updated_at timestamp")
 APP_LOG_LINES = _fields("line string")
+STOCK_BOT_MESSAGES = _fields(
+    "message_id bigint, chat_id bigint, user_name string, text string, sent_ts timestamp")
+REST_PAGES = _fields(
+    "page_id bigint, feed string, request_url string, poll_no bigint, page_no bigint, "
+    "fetched_ts timestamp, http_status int, body string")
+#: A change of a filing, as published to the jobs topic.
+FILING_CHANGE = _fields(
+    "job_id string, poll_no bigint, change string, job_status string, "
+    "latest_action_date string, initial_cost string")
+#: A subscribe or unsubscribe command, as published to the actions topic.
+BOT_ACTION = _fields(
+    "message_id bigint, user_id bigint, name string, action string, action_time string, "
+    "subscribe int")
 
 #: Landed table name to its schema.
 TABLES = {
@@ -110,6 +123,8 @@ TABLES = {
     "user_actions": USER_ACTIONS,
     "stock_board": STOCK_BOARD,
     "app_log_lines": APP_LOG_LINES,
+    "stock_bot_messages": STOCK_BOT_MESSAGES,
+    "rest_pages": REST_PAGES,
 }
 
 #: Clean trips as stored by the trip file and database loads.

@@ -4,9 +4,11 @@ Run over the smallest scale and over the odd tables, which carry NULLs,
 repeated rows and repeated keys.
 """
 
+import math
+
 import pytest
 
-from streamworks.plans import fares, quotes, streams, subscriptions, telemetry, trips
+from streamworks.plans import fares, filings, quotes, streams, subscriptions, telemetry, trips
 from tests.compare import assert_same, duck, tables_dir
 
 CASES = [
@@ -79,6 +81,13 @@ CASES = [
     (streams.trip_clean_to_db, trips.CLEAN_TRIPS_SQL),
     (streams.trip_clean_files, trips.CLEAN_TRIPS_SQL),
     (streams.coin_quotes_to_index, quotes.COIN_QUOTES_TO_INDEX_SQL),
+    (subscriptions.subscriber_churn, subscriptions.SUBSCRIBER_CHURN_SQL),
+    (streams.subscription_events, subscriptions.SUBSCRIPTION_EVENTS_SQL),
+    (trips.trip_zone_profile, trips.TRIP_ZONE_PROFILE_SQL),
+    (telemetry.driver_speeding_streaks, telemetry.DRIVER_SPEEDING_STREAKS_SQL),
+    (fares.fare_by_lead_time, fares.FARE_BY_LEAD_TIME_SQL),
+    (fares.fare_store_reconciliation, fares.FARE_STORE_RECONCILIATION_SQL),
+    (filings.job_feed_changes, filings.JOB_FEED_CHANGES_SQL),
 ]
 
 SCALES = ["sf0.001", "odd"]
@@ -103,3 +112,34 @@ def test_new_requests_match_sql_apart_from_storing_time(spark):
     df = fares.new_fare_requests(spark, scale)
     assert df.where("current_ts IS NULL").count() == 0
     assert_same(df.drop("current_ts"), _con("sf0.001"), fares.NEW_FARE_REQUESTS_SQL)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_delay_percentiles_lie_near_their_ranks(spark, scale):
+    delays = {}
+    for day, delay in _con(scale).execute(telemetry.READING_DELAYS_SQL).fetchall():
+        delays.setdefault(day, []).append(float(delay))
+    rows = telemetry.reading_delay_profile(spark, tables_dir(scale)).collect()
+    assert {r["day"] for r in rows} == set(delays)
+    for row in rows:
+        found = sorted(delays[row["day"]])
+        count = len(found)
+        assert (row["readings"], row["max_delay"]) == (count, found[-1])
+        assert row["over_allowance"] == sum(d > 10 for d in found)
+        for name, part in (("p50_delay", 0.5), ("p95_delay", 0.95), ("p99_delay", 0.99)):
+            low = max(math.floor((part - 0.005) * count), 1)
+            high = min(math.ceil((part + 0.005) * count), count)
+            assert found[low - 1] <= row[name] <= found[high - 1]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_fare_watch_ends_each_stored_request_once(spark, scale):
+    rows = fares.fare_watch_chain(spark, tables_dir(scale)).collect()
+    stored = _con(scale).execute(f"SELECT request_id FROM ({fares.NEW_FARE_REQUESTS_SQL})").fetchall()
+    assert sorted(r["request_id"] for r in rows) == sorted(i for i, in stored)
+    for row in rows:
+        assert (row["last_drop_date"] is None) == (row["drops"] == 0)
+        if row["drops"]:
+            assert row["current_price"] < row["first_price"]
+        else:
+            assert row["current_price"] == row["first_price"]
