@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 #: How a text is split into words before merging: contractions, letters,
 #: numbers and other signs with an optional leading space, and white space.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Words, and chunks of text, whose ids a worker remembers; a full memory is emptied.
-_REMEMBERED = 300_000
+#: Words and chunks of text whose ids a worker remembers; a full memory is emptied.
+_REMEMBERED = 500_000
 #: Leaves of the trees that merge together, and trees in one array.
 _WIDEST = 32
 _TREES = 1 << 14
@@ -167,7 +167,6 @@ class ByteBpe:
         self._words = regex.compile(WORDS)
         self._wide_space = re.compile(r"\s\s")
         self._known: dict[str, bytes] = {}
-        self._known_words: dict[str, bytes] = {}
 
     def _chunks(self, text: str) -> list[str]:
         """Parts of a text that are encoded alike wherever they stand.
@@ -184,17 +183,15 @@ class ByteBpe:
         return [first, *map(" ".__add__, others)]
 
     def _learn(self, chunks: set[str]) -> None:
-        """Encode chunks that are not remembered yet."""
+        """Encode chunks that are not remembered yet, and the words they consist of."""
         split = {chunk: self._words.findall(chunk) for chunk in chunks}
-        if len(self._known_words) >= _REMEMBERED:
-            self._known_words.clear()
         by_width: dict[int, list[tuple[str, bytes]]] = {}
-        for word in {w for words in split.values() for w in words if w not in self._known_words}:
+        for word in {w for words in split.values() for w in words if w not in self._known}:
             data = word.encode()
             width = 1 << max(2, (len(data) - 1).bit_length())
             by_width.setdefault(width if width <= _WIDEST else 0, []).append((word, data))
         for word, data in by_width.pop(0, ()):
-            self._known_words[word] = np.array(merge(self._byte_ids[list(data)].tolist(), self._ranks), "<u4").tobytes()
+            self._known[word] = np.array(merge(self._byte_ids[list(data)].tolist(), self._ranks), "<u4").tobytes()
         for width, found in by_width.items():
             for first in range(0, len(found), _TREES):
                 part = found[first:first + _TREES]
@@ -204,10 +201,10 @@ class ByteBpe:
                 merged = merge_together(table, self._pair_ranks)
                 ids = merged[merged >= 0].astype("<u4").tobytes()
                 ends = (4 * np.cumsum((merged >= 0).sum(axis=1))).tolist()
-                self._known_words.update(
+                self._known.update(
                     (word, ids[start:end]) for (word, _), start, end in zip(part, [0, *ends], ends))
-        known = self._known_words.__getitem__
-        self._known.update((chunk, b"".join(map(known, words))) for chunk, words in split.items())
+        known = self._known.__getitem__
+        self._known.update([(chunk, b"".join(map(known, words))) for chunk, words in split.items() if len(words) != 1])
 
     def encode_all(self, texts: Iterable[str]) -> list[bytes]:
         """Token ids of whole texts, each as unsigned little-endian 32-bit numbers.
@@ -218,7 +215,7 @@ class ByteBpe:
         if len(self._known) >= _REMEMBERED:
             self._known.clear()
         self._known.update((token, np.array([i], "<u4").tobytes()) for token, i in self._special_ids.items())
-        self._learn({chunk for parts in chunks for chunk in parts if chunk not in self._known})
+        self._learn(set().union(*chunks).difference(self._known))
         known = self._known.__getitem__
         return [b"".join(map(known, parts)) for parts in chunks]
 
