@@ -29,6 +29,8 @@ _REMEMBERED = 500_000
 _WIDEST = 32
 _TREES = 1 << 14
 _NO_PAIR = 1 << 62
+#: Marks where a text is split; texts that hold it themselves are split by the pattern alone.
+_CUT = "\0"
 
 
 def byte_letters() -> dict[str, int]:
@@ -171,40 +173,48 @@ class ByteBpe:
     def _chunks(self, text: str) -> list[str]:
         """Parts of a text that are encoded alike wherever they stand.
 
-        No word reaches from a visible character over a following space, so a
-        text without neighbouring white space splits before each space.
+        No word reaches from a visible character over a following space, and a
+        line feed between visible characters is a word, so a text without
+        neighbouring white space splits before each space and around each line feed.
         """
         if self._special.search(text):
             return [c for part in self._special.split(text)
                     for c in ([part] if part in self._special_ids else self._chunks(part))]
-        if self._wide_space.search(text):
+        if _CUT in text or self._wide_space.search(text):
             return self._words.findall(text)
-        first, *others = text.split(" ")
-        return [first, *map(" ".__add__, others)]
+        return text.replace("\n", f"{_CUT}\n{_CUT}").replace(" ", f"{_CUT} ").split(_CUT)
 
     def _learn(self, chunks: set[str]) -> None:
         """Encode chunks that are not remembered yet, and the words they consist of."""
-        split = {chunk: self._words.findall(chunk) for chunk in chunks}
-        by_width: dict[int, list[tuple[str, bytes]]] = {}
-        for word in {w for words in split.values() for w in words if w not in self._known}:
-            data = word.encode()
-            width = 1 << max(2, (len(data) - 1).bit_length())
-            by_width.setdefault(width if width <= _WIDEST else 0, []).append((word, data))
-        for word, data in by_width.pop(0, ()):
-            self._known[word] = np.array(merge(self._byte_ids[list(data)].tolist(), self._ranks), "<u4").tobytes()
-        for width, found in by_width.items():
-            for first in range(0, len(found), _TREES):
-                part = found[first:first + _TREES]
-                table = self._byte_ids[np.frombuffer(b"".join([d.ljust(width) for _, d in part]), np.uint8)]
-                sizes = np.array([len(d) for _, d in part])
-                table = np.where(np.arange(width) < sizes[:, None], table.reshape(-1, width), -1)
+        split: dict[str, list[str]] = {}
+        words = {chunk for chunk in chunks if chunk.removeprefix(" ").isalpha()}
+        for chunk in chunks - words:
+            found = self._words.findall(chunk)
+            if len(found) == 1:
+                words.add(chunk)
+            else:
+                split[chunk] = found
+        words.update(w for found in split.values() for w in found if w not in self._known)
+        by_width: dict[int, list[str]] = {}
+        for word in words:
+            width = 1 << max(2, (len(word.encode()) - 1).bit_length())
+            by_width.setdefault(width if width <= _WIDEST else 0, []).append(word)
+        for word in by_width.pop(0, ()):
+            symbols = self._byte_ids[list(word.encode())].tolist()
+            self._known[word] = np.array(merge(symbols, self._ranks), "<u4").tobytes()
+        for width, alike in by_width.items():
+            for first in range(0, len(alike), _TREES):
+                part = alike[first:first + _TREES]
+                data = [word.encode() for word in part]
+                table = self._byte_ids[np.frombuffer(b"".join([d.ljust(width) for d in data]), np.uint8)]
+                table = np.where(np.arange(width) < np.array([*map(len, data)])[:, None], table.reshape(-1, width), -1)
                 merged = merge_together(table, self._pair_ranks)
                 ids = merged[merged >= 0].astype("<u4").tobytes()
                 ends = (4 * np.cumsum((merged >= 0).sum(axis=1))).tolist()
-                self._known.update(
-                    (word, ids[start:end]) for (word, _), start, end in zip(part, [0, *ends], ends))
+                self._known.update(zip(part, map(ids.__getitem__, map(slice, [0, *ends], ends))))
         known = self._known.__getitem__
-        self._known.update([(chunk, b"".join(map(known, words))) for chunk, words in split.items() if len(words) != 1])
+        for chunk, found in split.items():
+            self._known[chunk] = b"".join(map(known, found))
 
     def encode_all(self, texts: Iterable[str]) -> list[bytes]:
         """Token ids of whole texts, each as unsigned little-endian 32-bit numbers.
