@@ -229,6 +229,10 @@ class ByteBpe:
         known = self._known.__getitem__
         return [b"".join(map(known, parts)) for parts in chunks]
 
+    def forget(self) -> None:
+        """Free the remembered words, which a reused worker would hold through later jobs."""
+        self._known.clear()
+
     def decode(self, ids: Iterable[int]) -> str:
         """The text of token ids; bytes that are no UTF-8 become replacement characters."""
         return b"".join(map(self._pieces.__getitem__, ids)).decode("utf-8", "replace")

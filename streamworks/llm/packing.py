@@ -45,6 +45,7 @@ def token_table(docs: DataFrame, tokenizer_path: str, scratch: Scratch,
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc"), pa.array(np.full(len(ids), task, np.int64)), pa.array(begins),
                      pa.array(sizes), pa.array(ids, pa.binary())], ["doc", "task", "place", "doc_tokens", "ids"])
+        model.forget()
 
     named = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
     table = scratch.save(named.mapInArrow(
