@@ -13,16 +13,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """At most ``size`` labelled documents ``(id, text, label)``, chosen by a hash of their id over the whole table.
 
-    Labels that are null or not 0 or 1 are left out. Documents that open with
-    the same eight words count once, so that a large group of copies does not
-    pass for evidence.
+    Labels that are null or not 0 or 1 are left out. Documents of the same text
+    and label count once, so that a large group of copies does not pass for
+    evidence; any difference in the text makes a document of its own.
     """
     ship_package(docs.sparkSession)
     chosen = (labels.where(F.col(label).isin(0, 1)).groupBy(F.col(id_column).alias("id"))
               .agg(F.max(label).cast("int").alias("label")).orderBy(F.xxhash64("id"), "id").limit(size))
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    opening = F.xxhash64(F.slice(F.split(F.lower("text"), r"\s+", 9), 1, 8))
-    return texts.join(F.broadcast(chosen), "id").groupBy(opening).agg(
+    return texts.join(F.broadcast(chosen), "id").groupBy(F.xxhash64("text"), "label").agg(
         F.min_by(F.struct("id", "text", "label"), "id").alias("row")).select("row.*")
 
 

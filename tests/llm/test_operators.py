@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from streamworks.llm import (
-    bpe, brown_lm, fingerprints, main_text, near_vectors, packing, repeats, simhash_dedup, site_quality, toxicity,
+    bpe, brown_lm, fingerprints, main_text, near_vectors, packing, repeats, samples, simhash_dedup, site_quality, toxicity,
 )
 from streamworks.llm.scratch import Scratch
 
@@ -176,6 +176,16 @@ def test_main_text_of_a_page():
     assert [main_text.main_text(p) for p in ("", "<p>", "plain text", "<nav>x</nav>")] == ["", "", "plain text", ""]
 
 
+def test_labelled_texts_with_one_opening_all_count(spark):
+    banner = "all texts of this site open with this line"
+    rows = [(i, f"{banner} {i // 2}", "s", "en", "x", "y") for i in range(40)]  # each text twice
+    docs = spark.createDataFrame(rows, DOCS)
+    marks = spark.createDataFrame([(i, int(i < 10 or i == 39)) for i in range(40)], "doc_id long, toxic int")
+    found = samples.labelled_sample(docs, marks, "toxic", 100).collect()
+    assert sorted((r.text, r.label) for r in found) == sorted(
+        {(text, int(i < 10 or i == 39)) for i, text, *_ in rows})
+
+
 def test_toxic_words_are_tagged_and_scored(spark, nothing):
     rng = random.Random(1)
     rows, labels = [], []
