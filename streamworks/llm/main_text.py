@@ -9,7 +9,7 @@ every line of that element outside menus, forms, notices and comments is its tex
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 import numpy as np
@@ -25,13 +25,17 @@ _REGIONS = set("html body main article section div td".split())
 _ARTICLES = {"main", "article"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never part of an article.
-_DROPPED = set("aside button datalist dialog footer form head header iframe menu nav noscript object script select style "
+_DROPPED = set("aside button datalist dialog footer head header iframe menu nav noscript object script select style "
                "svg template textarea title".split())
 #: Words in class, id or role attributes that mark furniture around an article.
 _FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|"
     r"modal|nav\w*|newsletter|notices?|pager|pagination|popup|promo\w*|related|replies|reply|share|sharing|sidebar|social|"
     r"sponsor\w*|subscribe|toolbar|widget|complementary|search|alert)(?:$|[\s_-])", re.I)
+#: Names that tell how a page is laid out, not what an element is.
+_LAYOUT = re.compile(r"(?<!\S)(?:has|no|with|without)[_-]\S+", re.I)
+#: Elements that a head can hold; any other begins the body.
+_IN_HEAD = set("base link meta noscript script style template title".split())
 #: Elements that a new one of the same kind, or a new block, closes.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}, "option": {"option"}}
@@ -39,14 +43,33 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "t
 
 @dataclass
 class Line:
-    """One block of text: the regions around it from the root down, and whether it lies in furniture."""
+    """One block of text: the regions and the marked elements around it, from the root down."""
 
     path: list[int]
-    furniture: bool
+    marks: tuple[int, ...]
     text: str = ""
     tags: int = 0
 
 
+@dataclass
+class Mark:
+    """An element that looks like furniture: a form, or one with a telling name."""
+
+    form: bool
+    path: list[int]
+    holds: set[str] = field(default_factory=set)
+
+
+@dataclass
+class _Open:
+    """An open element: its region if it is one, whether its text is dropped, and the marked elements around it."""
+
+    tag: str
+    region: int
+    dropped: bool
+    marks: tuple[int, ...]
+
+
 class _Lines(HTMLParser):
     """Collects lines from parser events."""
 
@@ -54,29 +77,34 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.regions: list[str] = []
-        self._open: list[tuple[str, int, bool]] = []
+        self.marks: list[Mark] = []
+        self._open: list[_Open] = []
         self._text: list[str] = []
         self._tags = 0
 
+    def _path(self) -> list[int]:
+        return [e.region for e in self._open if e.region >= 0]
+
     def _end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            furniture = bool(self._open) and self._open[-1][2]
-            self.lines.append(Line([e[1] for e in self._open if e[1] >= 0], furniture, text, self._tags))
+            self.lines.append(Line(self._path(), self._open[-1].marks if self._open else (), text, self._tags))
         self._text, self._tags = [], 0
 
     def _close(self, tag: str) -> None:
         for i in range(len(self._open) - 1, -1, -1):
-            if self._open[i][0] == tag:
+            if self._open[i].tag == tag:
                 del self._open[i:]
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self._open and self._open[-1].tag == "head" and tag not in _IN_HEAD:
+            self._close("head")
         if tag in _BLOCKS:
             self._end_line()
-            if any(e[0] == "p" for e in self._open):
+            if any(e.tag == "p" for e in self._open):
                 self._close("p")
-            if self._open and self._open[-1][0] in _CLOSES.get(tag, ()):
+            if self._open and self._open[-1].tag in _CLOSES.get(tag, ()):
                 self._open.pop()
         self._tags += 1
         if tag == "br":
@@ -86,21 +114,29 @@ class _Lines(HTMLParser):
         names = dict(attrs)
         marks = " ".join(names.get(k) or "" for k in ("class", "id", "role"))
         hidden = "hidden" in names or names.get("aria-hidden") == "true"
-        inside = bool(self._open) and self._open[-1][2]
-        furniture = inside or tag in _DROPPED or hidden or (
-            tag not in ("html", "body", "article", "main") and bool(marks.strip()) and bool(_FURNITURE.search(marks)))
-        self._open.append((tag, len(self.regions) if tag in _REGIONS else -1, furniture))
+        dropped = tag in _DROPPED or hidden or bool(self._open) and self._open[-1].dropped
+        around = self._open[-1].marks if self._open else ()
+        if tag in _ARTICLES:
+            for i in around:
+                self.marks[i].holds.add(tag)
+        elif tag == "form" or (tag not in ("html", "body") and _FURNITURE.search(marks)
+                               and _FURNITURE.search(_LAYOUT.sub("", marks))):
+            around = (*around, len(self.marks))
+            self.marks.append(Mark(tag == "form", self._path()))
+        self._open.append(_Open(tag, len(self.regions) if tag in _REGIONS else -1, dropped, around))
         if tag in _REGIONS:
             self.regions.append(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCKS or tag in _DROPPED:
+        if tag in _BLOCKS:
             self._end_line()
         self._tags += 1
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if not (self._open and self._open[-1][0] in ("script", "style")):
+        if self._open and self._open[-1].tag == "head" and data.strip():
+            self._close("head")
+        if not (self._open and self._open[-1].dropped):
             self._text.append(data)
 
     def close(self) -> None:
@@ -129,6 +165,45 @@ def threshold(values: np.ndarray) -> float:
     return border
 
 
+def selected(lines: list[Line]) -> list[Line]:
+    """The lines in the upper cluster of smoothed text-to-tag ratios."""
+    ratios = smoothed(np.array([len(line.text) / max(1, line.tags) for line in lines]))
+    return [line for line, high in zip(lines, ratios >= threshold(ratios)) if high]
+
+
+def outside_furniture(page: _Lines) -> list[Line]:
+    """The lines outside marked elements, where wrappers of the article do not count as marked.
+
+    An element around ``main`` is a wrapper, as is a form around an article.
+    While no other article has text outside furniture, so is the next element
+    around an ``article`` if no more text was selected outside furniture, and
+    any element with nine tenths of the selected text.
+    """
+    furniture = {i for i, m in enumerate(page.marks) if not ("main" in m.holds or m.form and m.holds)}
+    if not furniture or not page.lines:
+        return page.lines
+    chosen = selected(page.lines)
+    weights = [0] * len(page.marks)
+    for line in chosen:
+        for i in line.marks:
+            weights[i] += len(line.text)
+    total = sum(len(line.text) for line in chosen)
+
+    def outside() -> tuple[set[int], int]:
+        return ({r for line in page.lines if furniture.isdisjoint(line.marks)
+                 for r in line.path if page.regions[r] in _ARTICLES},
+                sum(len(line.text) for line in chosen if furniture.isdisjoint(line.marks)))
+
+    articles, text = outside()
+    for i in sorted(furniture):
+        mark = page.marks[i]
+        first = mark.holds and weights[i] >= text and not any(page.regions[r] == "article" for r in articles)
+        if articles.issubset(mark.path) and (first or weights[i] >= max(1, 0.9 * total)):
+            furniture.discard(i)
+            articles, text = outside()
+    return [line for line in page.lines if furniture.isdisjoint(line.marks)]
+
+
 def main_text(html: str, share: float = 0.9) -> str:
     """The article of one page: its blocks in page order, joined by line feeds.
 
@@ -139,18 +214,15 @@ def main_text(html: str, share: float = 0.9) -> str:
     parser = _Lines()
     parser.feed(html)
     parser.close()
-    lines = [line for line in parser.lines if not line.furniture]
+    lines = outside_furniture(parser)
     if not lines:
         return ""
-    ratios = smoothed(np.array([len(line.text) / max(1, line.tags) for line in lines]))
-    border = threshold(ratios)
     votes: dict[int, int] = {}
     total = 0
-    for line, ratio in zip(lines, ratios):
-        if ratio >= border:
-            total += len(line.text)
-            for region in line.path:
-                votes[region] = votes.get(region, 0) + len(line.text)
+    for line in selected(lines):
+        total += len(line.text)
+        for region in line.path:
+            votes[region] = votes.get(region, 0) + len(line.text)
     holders = [region for region, n in votes.items() if n >= share * total]
     region = max([r for r in holders if parser.regions[r] in _ARTICLES] or holders, default=None)
     return "\n".join(line.text for line in lines if region is None or region in line.path)

@@ -176,6 +176,25 @@ def test_main_text_of_a_page():
     assert [main_text.main_text(p) for p in ("", "<p>", "plain text", "<nav>x</nav>")] == ["", "", "plain text", ""]
 
 
+@pytest.mark.parametrize("before, after", [
+    ('<body><div class="layout has-sidebar"><article>', "</article></div>"),
+    ('<body><div class="content-sidebar-wrap"><article>', '</article><div class="sidebar">Side</div></div>'),
+    ('<body><div id="no-comments"><div>', "</div></div>"),
+    ("<body><form><div>", "</div></form>"),
+    ("<body><form><input><main>", "</main></form>"),
+    ("<html><head><title>T</title><body><article>", "</article>"),
+    ("<head><meta charset=utf-8><article>", "</article>"),
+])
+def test_wrappers_of_an_article_are_not_furniture(before, after):
+    body = "A long first paragraph of the text.\nA second one that says about as much."
+    page = before + "".join(f"<p>{line}</p>" for line in body.split("\n")) + after
+    assert main_text.main_text(page) == body
+    comments = '<section class="comments"><article>A long comment by a reader who likes to write.</article></section>'
+    if "<article>" in before:
+        assert main_text.main_text(page + comments) == body
+    assert main_text.main_text("<p>Text <button>Share</button> goes on") == "Text goes on"
+
+
 def test_labelled_texts_with_one_opening_all_count(spark):
     banner = "all texts of this site open with this line"
     rows = [(i, f"{banner} {i // 2}", "s", "en", "x", "y") for i in range(40)]  # each text twice
