@@ -2,8 +2,9 @@
 
 A streaming parser turns a page into lines, one per block of text, and counts
 the tags within each. Smoothed text-to-tag ratios are split into two clusters;
-the lines of the upper one vote for the element that holds the article, and
-every line of that element outside menus, forms, notices and comments is its text.
+the element that holds all lines of the upper one holds the article. Every line
+of that element outside menus, forms, notices and comments is its text, and so
+are the lines around it that are not links.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +43,7 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "t
            "th": {"td", "th"}, "option": {"option"}}
 
 
-@dataclass
+@dataclass(slots=True)
 class Line:
     """One block of text: the regions and the marked elements around it, from the root down."""
 
@@ -49,6 +51,7 @@ class Line:
     marks: tuple[int, ...]
     text: str = ""
     tags: int = 0
+    linked: bool = False  # at least half of the text lies in links
 
 
 @dataclass
@@ -60,13 +63,13 @@ class Mark:
     holds: set[str] = field(default_factory=set)
 
 
-@dataclass
-class _Open:
-    """An open element: its region if it is one, whether its text is dropped, and the marked elements around it."""
+class _Open(NamedTuple):
+    """An open element: its region if it is one, whether its text is dropped or linked, and the marks around it."""
 
     tag: str
     region: int
     dropped: bool
+    linked: bool
     marks: tuple[int, ...]
 
 
@@ -81,6 +84,7 @@ class _Lines(HTMLParser):
         self._open: list[_Open] = []
         self._text: list[str] = []
         self._tags = 0
+        self._linked = 0
 
     def _path(self) -> list[int]:
         return [e.region for e in self._open if e.region >= 0]
@@ -88,8 +92,9 @@ class _Lines(HTMLParser):
     def _end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.lines.append(Line(self._path(), self._open[-1].marks if self._open else (), text, self._tags))
-        self._text, self._tags = [], 0
+            self.lines.append(Line(self._path(), self._open[-1].marks if self._open else (), text, self._tags,
+                                   2 * self._linked >= len(text)))
+        self._text, self._tags, self._linked = [], 0, 0
 
     def _close(self, tag: str) -> None:
         for i in range(len(self._open) - 1, -1, -1):
@@ -111,19 +116,21 @@ class _Lines(HTMLParser):
             self._text.append(" ")
         if tag in _VOID:
             return
-        names = dict(attrs)
-        marks = " ".join(names.get(k) or "" for k in ("class", "id", "role"))
-        hidden = "hidden" in names or names.get("aria-hidden") == "true"
-        dropped = tag in _DROPPED or hidden or bool(self._open) and self._open[-1].dropped
-        around = self._open[-1].marks if self._open else ()
+        dropped, linked, around = self._open[-1][2:] if self._open else (False, False, ())
+        marks = ""
+        if attrs:
+            names = dict(attrs)
+            marks = " ".join(names.get(k) or "" for k in ("class", "id", "role")).strip()
+            dropped = dropped or "hidden" in names or names.get("aria-hidden") == "true"
         if tag in _ARTICLES:
             for i in around:
                 self.marks[i].holds.add(tag)
-        elif tag == "form" or (tag not in ("html", "body") and _FURNITURE.search(marks)
+        elif tag == "form" or (marks and tag not in ("html", "body") and _FURNITURE.search(marks)
                                and _FURNITURE.search(_LAYOUT.sub("", marks))):
             around = (*around, len(self.marks))
             self.marks.append(Mark(tag == "form", self._path()))
-        self._open.append(_Open(tag, len(self.regions) if tag in _REGIONS else -1, dropped, around))
+        self._open.append(_Open(tag, len(self.regions) if tag in _REGIONS else -1,
+                                dropped or tag in _DROPPED, linked or tag == "a", around))
         if tag in _REGIONS:
             self.regions.append(tag)
 
@@ -136,8 +143,11 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self._open and self._open[-1].tag == "head" and data.strip():
             self._close("head")
-        if not (self._open and self._open[-1].dropped):
+        last = self._open[-1] if self._open else None
+        if not (last and last.dropped):
             self._text.append(data)
+            if last and last.linked:
+                self._linked += len(data.strip())
 
     def close(self) -> None:
         super().close()
@@ -204,12 +214,14 @@ def outside_furniture(page: _Lines) -> list[Line]:
     return [line for line in page.lines if furniture.isdisjoint(line.marks)]
 
 
-def main_text(html: str, share: float = 0.9) -> str:
+def main_text(html: str) -> str:
     """The article of one page: its blocks in page order, joined by line feeds.
 
     White space within a block becomes one space and character references are
-    decoded. The article's region is the innermost element that holds ``share``
-    of the text voted for, an ``article`` or ``main`` element before others. Pages without text outside furniture give "".
+    decoded. The text is that of the outermost ``article`` or ``main`` element
+    with all selected lines, or else of the page. Lines of links count only
+    inside ``article`` and ``main`` elements or, on pages without them, inside
+    the innermost element with all selected lines. Pages without text outside furniture give "".
     """
     parser = _Lines()
     parser.feed(html)
@@ -217,15 +229,12 @@ def main_text(html: str, share: float = 0.9) -> str:
     lines = outside_furniture(parser)
     if not lines:
         return ""
-    votes: dict[int, int] = {}
-    total = 0
-    for line in selected(lines):
-        total += len(line.text)
-        for region in line.path:
-            votes[region] = votes.get(region, 0) + len(line.text)
-    holders = [region for region, n in votes.items() if n >= share * total]
-    region = max([r for r in holders if parser.regions[r] in _ARTICLES] or holders, default=None)
-    return "\n".join(line.text for line in lines if region is None or region in line.path)
+    shared = set.intersection(*(set(line.path) for line in selected(lines)))
+    articles = {region for line in lines for region in line.path if parser.regions[region] in _ARTICLES}
+    outer = min(articles & shared, default=None)
+    holders = articles or {max(shared, default=-1)}
+    return "\n".join(line.text for line in lines if (outer is None or outer in line.path)
+                     and (not line.linked or not shared or not holders.isdisjoint(line.path)))
 
 
 def extract(html: Column) -> Column:

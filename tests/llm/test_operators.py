@@ -195,6 +195,20 @@ def test_wrappers_of_an_article_are_not_furniture(before, after):
     assert main_text.main_text("<p>Text <button>Share</button> goes on") == "Text goes on"
 
 
+@pytest.mark.parametrize("page", [
+    "<div><h1>Title</h1><p>Lead</p><div>{}</div><p>End</p></div>",
+    "<table><tr><td><h1>Title</h1><p>Lead</p></td><td>{}</td></tr><tr><td>End</td></tr></table>",
+    "<main><h1>Title</h1><p>Lead</p><article>{}</article><p>End</p></main>",
+])
+def test_short_lines_beside_a_long_element_stay(page):
+    body = [f"Paragraph {i} of the text, " + "which goes on for long, " * 20 + "ends." for i in range(9)]
+    links = "<ul><li><a href=/>Home</a></li><li><a href=/a>About</a></li></ul>"
+    found = main_text.main_text("<body>" + links + page.format("".join(f"<p>{p}</p>" for p in body)))
+    assert found.split("\n") == ["Title", "Lead", *body, "End"]
+    loose = f"<body>{links}<article><p>{body[0]}<p><a href=/b>Source</a></article><p>{body[1]}"
+    assert main_text.main_text(loose).split("\n") == [body[0], "Source", body[1]]
+
+
 def test_labelled_texts_with_one_opening_all_count(spark):
     banner = "all texts of this site open with this line"
     rows = [(i, f"{banner} {i // 2}", "s", "en", "x", "y") for i in range(40)]  # each text twice
