@@ -11,13 +11,16 @@ from streamworks.llm import (
     bpe,
     brown_lm,
     fingerprints,
+    hard_negatives,
     main_text,
     near_vectors,
     packing,
     repeats,
     simhash_dedup,
     site_quality,
+    token_alignment,
     toxicity,
+    warc,
 )
 from streamworks.llm.scratch import Scratch
 from streamworks.session import ship_package
@@ -28,9 +31,9 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary file, the byte-level BPE by default, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def fold(id_column: str, count: int) -> Column:
@@ -131,3 +134,47 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         fingerprints.likeness(("high", "low"), ("edited_high", "edited_low")).alias("near_edited"),
         fingerprints.likeness(("high", "low"), ("next_high", "next_low")).alias("near_next"),
         F.coalesce("n_near", F.lit(0)).alias("n_near")))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a sentence-piece model line up in every document.
+
+    ``n_best`` counts the links to a piece's most frequent partner in the whole corpus.
+    """
+    aligned = token_alignment.aligned_documents(
+        read(spark, tables_dir, "documents"), tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = Scratch(spark, "alignment").save(
+        aligned.withColumn("groups", digest).withColumn("n_links", F.size("links").cast("long")))
+    return token_alignment.rated_documents(aligned, token_alignment.link_counts(aligned)).select(
+        F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+        F.col("groups").alias("groups_sha256"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to WARC archives, repeated ones as revisits, and list what the archives hold."""
+    scratch = Scratch(spark, "archives")
+    records = warc.with_revisits(read(spark, tables_dir, "pages"), scratch)
+    files = warc.write_archives(records, f"{scratch.root}/warc", scratch)
+
+    def page(uri: str) -> Column:
+        return F.substring_index(uri, ":", -1).try_cast("long")
+
+    return warc.read_archives(files, payloads=False).where("problem IS NULL").select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
+        page("refers_to").alias("refers_to"), F.col("target_uri").alias("url"))
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best rows of other labels below each of the five positives of every hundredth embedding.
+
+    Scores are inner products of components in steps of 1/256. Every seventh
+    row moves to the next label, which gives negatives that are close to their positives.
+    """
+    rows = hard_negatives.usable(read(spark, tables_dir, "embeddings"))
+    moved = F.when(F.col("id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = rows.withColumns({"label": moved, "vector": F.transform("vector", lambda x: F.floor(x * 256).cast("double"))})
+    found = hard_negatives.mine(rows, F.col("id") % 100 == 0, Scratch(spark, "negatives"))
+    return found.select(
+        F.col("anchor").alias("anchor_id"), F.col("positive").alias("positive_id"), "rank",
+        F.col("negative").alias("negative_id"), F.col("positive_score").cast("long"), F.col("negative_score").cast("long"))
