@@ -96,23 +96,28 @@ def near_fingerprints(prints: DataFrame, radius: int = 3, blocks: int = 4) -> Da
 def with_following(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", ranges: int = 0) -> DataFrame:
     """Each document beside the one with the next smaller id, the smallest beside the largest.
 
-    Returns ``(id, text, next_id, next_text)`` with null texts as empty. Ids
-    are cut into ranges at their quantiles; one row per range links it to the next.
+    Returns ``(range, id, text, next_id, next_text)`` with null texts as empty;
+    ``next_text`` is cut to the length of ``text`` at most. Ids are cut into
+    ranges at their quantiles, and rows stay partitioned by ``range``, so a
+    grouping that includes it moves no text again. One row per range links it to the next.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Several ranges for each task even out what hashing puts together.
+    ranges = ranges or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.agg(F.percentile_approx(id_column, [i / ranges for i in range(1, ranges)] or [0.5], 10_000)).first()[0]
     borders = F.array(*[F.lit(c) for c in sorted(set(cuts or [0]))])
     ranged = rows.withColumn("range", F.size(F.filter(borders, lambda b: b < F.col("id"))))
-    tops = ranged.groupBy("range").agg(F.max_by(F.struct("id", "text"), "id").alias("top"))
+    tops = ranged.groupBy("range").agg(F.max_by(F.struct("id", "text"), "id").alias("top"),
+                                       F.min_by(F.length("text"), "id").alias("room"))
     # One row per range: the largest document of the range below, and for the lowest range the largest of all.
     below = Window.orderBy("range")
-    bridges = tops.select("range", F.coalesce(
+    bridges = tops.select("range", "room", F.coalesce(
         F.lag("top").over(below),
-        F.last("top").over(below.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("bridge"))
+        F.last("top").over(below.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("top")).select(
+        "range", F.struct("top.id", F.expr("left(top.text, room)").alias("text")).alias("bridge"))
     falling = Window.partitionBy("range").orderBy(F.desc("id"))
-    following = F.coalesce(F.lead(F.struct("id", "text")).over(falling), F.col("bridge"))
-    return ranged.join(F.broadcast(bridges), "range").select(
-        "id", "text", following.alias("next")).select("id", "text", F.col("next.id").alias("next_id"),
-                                                      F.col("next.text").alias("next_text"))
+    followed = ranged.withColumn("next", F.lead(F.struct("id", "text")).over(falling)).join(bridges, "range")
+    following = F.coalesce("next", "bridge")
+    return followed.select("range", "id", "text", following["id"].alias("next_id"),
+                           F.left(following["text"], F.length("text")).alias("next_text"))

@@ -115,12 +115,12 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     scratch = Scratch(spark, "fingerprints")
     third = "cast(length(text) div 3 AS int)"
     texts = fingerprints.with_following(read(spark, tables_dir, "documents")).select(
-        "id", "next_id", "text",
+        "range", "id", "next_id", "text",
         F.expr(f"concat(left(text, length(text) - {third}), left(next_text, {third}))").alias("edited"))
     versions = texts.select(
-        "id", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        "range", "id", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         F.posexplode(F.array("text", "edited")).alias("version", "text"))
-    keys = ["id", "next_id", "n_chars", "edited_sha256", "version"]
+    keys = ["range", "id", "next_id", "n_chars", "edited_sha256", "version"]
     prints = scratch.save(fingerprints.fingerprints(versions, keys))
     own = prints.where("version = 0")
     edited = prints.where("version = 1").select("id", F.col("high").alias("edited_high"), F.col("low").alias("edited_low"))
