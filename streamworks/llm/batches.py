@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,3 +21,11 @@ def byte_slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 20, rows:
         last = min(max(last, first + 1), first + rows)
         yield batch.slice(first, last - first)
         first = last
+
+
+def release_memory() -> None:
+    """Give freed memory back to the machine, which a reused worker would hold through later jobs."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)

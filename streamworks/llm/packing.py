@@ -17,7 +17,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamworks.llm import bpe
+from streamworks.llm import byte_tokens
+from streamworks.llm.batches import byte_slices, release_memory
 from streamworks.llm.scratch import Scratch
 
 SEPARATOR = 0
@@ -32,24 +33,23 @@ def token_table(docs: DataFrame, tokenizer_path: str, scratch: Scratch,
     little-endian 32-bit numbers; ``begin`` is the global offset of the first.
     Null texts count as empty and so hold the separator alone.
     """
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, total = TaskContext.get().partitionId(), 0
-        model, separator = bpe.load(tokenizer_path), np.array([SEPARATOR], "<u4").tobytes()
+        encode, separator = byte_tokens.load(tokenizer_path).encode, np.array([SEPARATOR], "<u4").tobytes()
         for batch in batches:
-            for first in range(0, batch.num_rows, 512):
-                part = batch.slice(first, 512)
-                ids = [x + separator for x in model.encode_all(x or "" for x in part.column("text").to_pylist())]
+            for part in byte_slices(batch, "text"):
+                ids = [encode(x or "") + separator for x in part.column("text").to_pylist()]
                 sizes = np.array([len(x) // _ID_BYTES for x in ids], np.int64)
                 begins = total + np.cumsum(sizes) - sizes
                 total += int(sizes.sum())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc"), pa.array(np.full(len(ids), task, np.int64)), pa.array(begins),
                      pa.array(sizes), pa.array(ids, pa.binary())], ["doc", "task", "place", "doc_tokens", "ids"])
-        model.forget()
+        release_memory()
 
     named = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
     table = scratch.save(named.mapInArrow(
-        encode, f"doc {named.schema['doc'].dataType.simpleString()}, task long, place long, doc_tokens long, ids binary"))
+        tokenize, f"doc {named.schema['doc'].dataType.simpleString()}, task long, place long, doc_tokens long, ids binary"))
     totals = table.groupBy("task").agg(F.sum("doc_tokens").alias("total"))
     earlier = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)  # one row per task
     bases = totals.select("task", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))

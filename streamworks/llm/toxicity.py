@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamworks.llm.batches import byte_slices, release_memory
 from streamworks.llm.samples import fit_logistic, labelled_sample, logistic
 
 _WORD = re.compile(r"\w+")
@@ -51,6 +52,10 @@ class ToxicityModel:
             known[word] = max((strengths.get(f, 0.0) for f in forms(word)))
         return np.fromiter(map(known.__getitem__, words), np.float64, len(words))
 
+    def forget(self) -> None:
+        """Free the remembered words."""
+        self._known.clear()
+
     def marginals(self, texts: list[np.ndarray]) -> list[np.ndarray]:
         """The chance that each word is toxic, given all words of its document."""
         out: list[np.ndarray] = [np.zeros(0)] * len(texts)
@@ -99,6 +104,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = 20_000, forms_kept:
         model = ToxicityModel(strengths)
         rows = train.orderBy(F.xxhash64("id", F.lit(1))).select("text", "label").limit(sample // 10).collect()
         texts = [model.word_strengths(_WORD.findall(r.text)) for r in rows]
+        model.forget()  # tasks that get the model learn the words they meet
         toxic = np.array([r.label for r in rows])
     finally:
         train.unpersist()
@@ -168,16 +174,21 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     """
     span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 
-    @F.arrow_udf("score double, spans array<struct<start int, end int>>")
-    def run(column: pa.Array) -> pa.Array:
+    def tag(column: pa.Array) -> pa.Array:
         scores, spans = [np.zeros(0)], []
-        for first in range(0, len(column), 1024):
-            texts = [t or "" for t in column.slice(first, 1024).to_pylist()]
+        for part in byte_slices(pa.RecordBatch.from_arrays([column], ["text"]), "text"):
+            texts = [t or "" for t in part.column(0).to_pylist()]
             chances = model.marginals([model.word_strengths(_WORD.findall(t)) for t in texts])
             scores.append(model.score(np.array([m[m > 0.5].sum() for m in chances])))
             spans += [_spans(t, m > 0.5) for t, m in zip(texts, chances)]
         return pa.StructArray.from_arrays([pa.array(np.concatenate(scores)), pa.array(spans, pa.list_(span))],
                                           ["score", "spans"])
+
+    @F.arrow_udf("score double, spans array<struct<start int, end int>>")
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(tag, columns)
+        model.forget()
+        release_memory()
     return run(text)
 
 
