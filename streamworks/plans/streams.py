@@ -42,8 +42,9 @@ def _dims(spark: SparkSession, tables_dir: str):
 
 
 def _empty_topic(spark: SparkSession, path: str) -> TopicFolder:
-    spark.createDataFrame([], ENVELOPE).write.mode("append").parquet(path)
-    return TopicFolder(path)
+    topic = TopicFolder(path)
+    topic.create(spark)
+    return topic
 
 
 def _position(*cols: str):

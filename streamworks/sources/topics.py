@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streamworks.schemas import SENSOR_FEED
+from streamworks.session import path_exists
 
 #: Envelope of a record published by these jobs into a topic folder.
 ENVELOPE = SENSOR_FEED
@@ -59,15 +60,19 @@ class TopicFolder:
     path: str
     schema: StructType = field(default_factory=lambda: ENVELOPE)
 
+    def create(self, spark: SparkSession) -> None:
+        """Make the topic readable before its first record; an existing one stays as it is."""
+        spark.createDataFrame([], self.schema).write.mode("ignore").parquet(self.path)
+
     def read_stream(self, spark: SparkSession, max_files_per_trigger: int | None = None
                     ) -> DataFrame:
-        reader = spark.readStream.schema(self.schema)
+        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         return reader.parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path)
+        return spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(self.path)
 
 
 def as_envelope(values: DataFrame, topic: str, partition_by: str | None = None,
@@ -115,9 +120,11 @@ def publish_stream(values: DataFrame, topic: str, checkpoint: str,
 
 def publish_batch(values: DataFrame, topic: str, folder: TopicFolder | None = None,
                   bootstrap_servers: str | None = None, key: str | None = None,
-                  kafka_options: dict[str, str] | None = None) -> None:
+                  kafka_options: dict[str, str] | None = None, batch_id: int | None = None) -> None:
     """Publish a batch of ``value`` rows to ``topic`` (Kafka or a topic folder).
 
+    With the ``batch_id`` of a stream, a topic folder takes the batch once: if
+    it is complete there, a repeated batch adds nothing.
     ``kafka_options`` carries producer settings (``kafka.acks``,
     ``kafka.retries``, ``kafka.retry.backoff.ms``...) through to Kafka.
     """
@@ -133,7 +140,11 @@ def publish_batch(values: DataFrame, topic: str, folder: TopicFolder | None = No
         return
     if folder is None:
         raise ValueError("either bootstrap_servers or a topic folder is required")
-    as_envelope(values, topic, key).write.mode("append").parquet(folder.path)
+    records = as_envelope(values, topic, key)
+    if batch_id is None:
+        records.write.mode("append").parquet(folder.path)
+    elif not path_exists(values.sparkSession, f"{folder.path}/batch-{batch_id}/_SUCCESS"):
+        records.write.mode("overwrite").parquet(f"{folder.path}/batch-{batch_id}")
 
 
 def publish_routed(values: DataFrame, folder: TopicFolder | None = None,

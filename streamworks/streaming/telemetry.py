@@ -8,27 +8,20 @@ is checkpointed and every sink commits a micro-batch exactly once.
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamworks.operators import records as Rec
 from streamworks.operators import telemetry as T
 from streamworks.schemas import ENRICHED_READING
-from streamworks.sources.topics import TopicFolder, publish_stream
+from streamworks.sources.topics import TopicFolder, publish_batch, publish_stream
 from streamworks.streaming.runner import AVAILABLE_NOW, await_query, use_rocksdb_state
-from streamworks.streaming import previous_window
 from streamworks.streaming.sinks import BatchTable
-
-# The processor runs in Python workers that may not have this package
-# installed; its module is self-contained and travels with the query.
-cloudpickle.register_pickle_by_value(previous_window)
+from streamworks.streaming.window_history import WITH_PREVIOUS, WindowHistory
 
 #: Lateness allowance on event time for windowed averages.
 LATENESS = "10 seconds"
 
-PREVIOUS_WINDOW_SCHEMA = previous_window.OUTPUT_SCHEMA
-
 
 def distinct_record_stream(records: DataFrame) -> DataFrame:
     """Drop redelivered records, however late a first delivery or its repeat comes.
@@ -88,24 +81,6 @@ def run_running_summary(spark: SparkSession, alerts: DataFrame, sink: BatchTable
             .trigger(**(trigger or {"processingTime": "1 minute"})).start())
 
 
-def closed_windows_with_previous(enriched: DataFrame, size: str = "10 seconds",
-                                 slide: str = "1 second", lateness: str = LATENESS,
-                                 jump_rules: dict[str, float] | None = None) -> DataFrame:
-    """Windowed averages emitted once on closing, each with the car's previous window.
-
-    With ``jump_rules`` only the windows meeting them are returned.
-    """
-    windows = T.window_averages(enriched.withWatermark("event_time", lateness), size, slide)
-    # Readings without a car (such as the drain record) must still reach the
-    # watermark, so they are dropped only after the stateful step, which the
-    # optimizer does not push filters through.
-    carried = windows.groupBy("car_id").transformWithStateInPandas(
-        statefulProcessor=previous_window.PreviousWindowProcessor(jump_rules),
-        outputStructType=PREVIOUS_WINDOW_SCHEMA,
-        outputMode="Append", timeMode="None")
-    return carried.where(F.col("car_id").isNotNull())
-
-
 #: Payload of the drain record: no car, an event time far in the future.
 DRAIN_PAYLOAD = '{"event_time":"9999-12-31T00:00:00.000000+00:00"}'
 
@@ -118,7 +93,6 @@ def publish_drain_record(spark: SparkSession, drain_topic: TopicFolder) -> None:
     close. It decodes to a reading without a car and never reaches the
     output; after it, the stream accepts no more data.
     """
-    from streamworks.sources.topics import publish_batch
     publish_batch(spark.createDataFrame([(DRAIN_PAYLOAD,)], "value string"), "drain",
                   drain_topic)
 
@@ -131,27 +105,35 @@ def run_window_anomalies(spark: SparkSession, enriched_records: DataFrame,
     """Detect window jumps on the enriched topic and publish each anomaly as JSON.
 
     Windows are emitted once, on closing; each is compared with the car's
-    previous window even when that closed in an earlier micro-batch.
+    previous window even when that closed in an earlier micro-batch. The last
+    windows are kept beside the checkpoint. A topic folder takes each
+    micro-batch once; Kafka may get one again after a failure.
     """
     use_rocksdb_state(spark)
-    rules = dict(T.JUMP_RULES)
-    windows = closed_windows_with_previous(decode_enriched(enriched_records), size, slide,
-                                           lateness, rules)
-    # The processor already keeps only jumps; the same rule in Spark states the result.
-    values = Rec.encode_json(T.filter_jumps(windows, rules)).select("value", "car_id")
-    return publish_stream(values, "anomaly-alerts", checkpoint, anomaly_topic,
-                          bootstrap_servers, key="car_id", trigger=trigger or AVAILABLE_NOW)
+    enriched = decode_enriched(enriched_records).withWatermark("event_time", lateness)
+    history = WindowHistory(f"{checkpoint.rstrip('/')}-last-windows")
+    history.create(spark)
+    if not bootstrap_servers:
+        anomaly_topic.create(spark)
+
+    def publish(windows: DataFrame, batch_id: int) -> None:
+        history.attach(windows, batch_id, lambda closed: publish_batch(
+            Rec.encode_json(T.filter_jumps(closed)).select("value", "car_id"), "anomaly-alerts", anomaly_topic,
+            bootstrap_servers, key="car_id", batch_id=batch_id))
+
+    return (T.window_averages(enriched, size, slide).writeStream.outputMode("append").foreachBatch(publish)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 def decode_windows(topic_records: DataFrame) -> DataFrame:
     """Anomalous windows back from the JSON payloads of the anomaly topic."""
     decoded = Rec.decode_json(topic_records.select(F.col("payload").alias("value")),
-                              PREVIOUS_WINDOW_SCHEMA)
+                              WITH_PREVIOUS)
     return decoded.drop("value")
 
 
 __all__ = [
-    "await_query", "closed_windows_with_previous", "decode_enriched",
+    "await_query", "decode_enriched",
     "decode_windows", "distinct_record_stream", "enriched_stream", "publish_drain_record", "run_alerts",
     "run_enrichment", "run_running_summary", "run_window_anomalies",
 ]

@@ -121,7 +121,7 @@ def _enriched_topic(spark, folder, files):
     topic = TopicFolder(folder)
     seen = set()
     for i, rows in enumerate(files):
-        values = Rec.encode_json(spark.createDataFrame(rows, ENRICHED_READING)).select("value")
+        values = Rec.encode_json(spark.createDataFrame(rows, ENRICHED_READING)).select("value").coalesce(1)
         publish_batch(values, "samples-enriched", topic)
         for name in sorted(os.listdir(folder)):
             if name.endswith(".parquet") and name not in seen:
@@ -174,6 +174,38 @@ def test_window_jump_across_micro_batches(spark, tmp_path):
     assert (got[0].avg_speed, got[0].last_avg_speed) == (80.0, 50.0)
 
 
+def test_window_jumps_of_a_dominant_car_whatever_the_batches(spark, tmp_path):
+    # Car 1 sends most readings; speeds swing so that many windows jump. The stream
+    # stops after each file, and its last batch is run again as after a failure.
+    swing = [(40, 1500, 1), (90, 2600, 3), (40, 1500, 1), (150, 4000, 5)]
+    spec = [(7 * i, 1 if i % 5 else 2 + i % 3, *swing[i % 4], "Red") for i in range(160)]
+    rows = _enriched_rows(spec)
+    expected = T.filter_jumps(T.with_previous_window(T.window_averages(
+        spark.createDataFrame(rows, ENRICHED_READING), "20 seconds", "5 seconds"))).collect()
+    assert {r.car_id for r in expected} == {1, 2, 3, 4}
+    for name, size in (("one", 160), ("some", 50)):
+        folder, checkpoint = str(tmp_path / name), str(tmp_path / f"{name}-ck")
+        drain, out = TopicFolder(f"{folder}-drain"), TopicFolder(f"{folder}-anomalies")
+        drain.create(spark)
+
+        def run():
+            source = (spark.readStream.schema(ENVELOPE).option("maxFilesPerTrigger", "1").parquet(folder)
+                      .unionByName(drain.read_stream(spark)))
+            await_query(ST.run_window_anomalies(spark, source, out, checkpoint, size="20 seconds", slide="5 seconds"))
+
+        _enriched_topic(spark, folder, [rows[i:i + size] for i in range(0, 160, size)])
+        run()
+        ST.publish_drain_record(spark, drain)
+        run()
+        commits = f"{checkpoint}/commits"
+        last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+        for file in (last, f".{last}.crc"):
+            os.remove(f"{commits}/{file}")
+        run()
+        got = ST.decode_windows(out.read(spark)).collect()
+        assert sorted(map(tuple, got)) == sorted(tuple(r[c] for c in got[0].asDict()) for r in expected)
+
+
 def test_watermark_drops_only_readings_behind_the_allowance(spark, tmp_path):
     # Later readings at 200 s and 300 s move the watermark on so earlier windows close.
     files = [_enriched_rows([(100, 1, 50, 2000, 2, "Red")]),
