@@ -162,7 +162,7 @@ def sensor_feed_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{base}/tables/sensor_records"
     await_query(L.dedup_records(read_table_stream(spark, tables_dir, "sensor_feed"), path,
                                 f"{base}/checkpoints/dedup"))
-    return spark.read.schema(ENVELOPE).parquet(path)
+    return spark.read.parquet(path).select(*ENVELOPE.fieldNames())
 
 
 @bounded_replay

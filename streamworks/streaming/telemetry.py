@@ -15,6 +15,7 @@ from streamworks.operators import records as Rec
 from streamworks.operators import telemetry as T
 from streamworks.schemas import ENRICHED_READING
 from streamworks.sources.topics import TopicFolder, publish_batch, publish_stream
+from streamworks.streaming.ledger import RecordLedger
 from streamworks.streaming.runner import AVAILABLE_NOW, await_query, use_rocksdb_state
 from streamworks.streaming.sinks import BatchTable
 from streamworks.streaming.window_history import WITH_PREVIOUS, WindowHistory
@@ -23,21 +24,6 @@ from streamworks.streaming.window_history import WITH_PREVIOUS, WindowHistory
 LATENESS = "10 seconds"
 
 
-def distinct_record_stream(records: DataFrame) -> DataFrame:
-    """Drop redelivered records, however late a first delivery or its repeat comes.
-
-    The state holds each record position seen and lives on disk.
-    """
-    return records.dropDuplicates(list(Rec.RECORD_POSITION))
-
-
-def enriched_stream(records: DataFrame, fleet: DataFrame, models: DataFrame,
-                    colors: DataFrame) -> DataFrame:
-    """Decode distinct reading records and join them to the static car dimension."""
-    readings = T.decode_readings(distinct_record_stream(records))
-    return T.enrich_readings(readings, T.car_dimension(fleet, models, colors))
-
-
 def decode_enriched(topic_records: DataFrame) -> DataFrame:
     """Enriched readings back from the JSON payloads of the enriched topic."""
     decoded = Rec.decode_json(topic_records.select(F.col("payload").alias("value")),
@@ -49,12 +35,26 @@ def run_enrichment(spark: SparkSession, records: DataFrame, fleet: DataFrame,
                    models: DataFrame, colors: DataFrame, enriched_topic: TopicFolder,
                    checkpoint: str, trigger: dict | None = None, topic: str = "samples-enriched",
                    bootstrap_servers: str | None = None):
-    """Publish every enriched reading as one JSON object to the enriched topic."""
-    use_rocksdb_state(spark)
-    values = Rec.encode_json(enriched_stream(records, fleet, models, colors)).select(
-        "value", "car_id")
-    return publish_stream(values, topic, checkpoint, enriched_topic, bootstrap_servers,
-                          key="car_id", trigger=trigger or AVAILABLE_NOW)
+    """Publish every enriched reading as one JSON object to the enriched topic.
+
+    Redelivered records are dropped, however late a first delivery or its
+    repeat comes: the handled positions are kept beside the checkpoint as
+    ranges of offsets. A topic folder takes each micro-batch once; Kafka may get one again after a failure.
+    """
+    cars = T.car_dimension(fleet, models, colors)
+    ledger = RecordLedger(f"{checkpoint.rstrip('/')}-seen")
+    ledger.create(spark)
+    if not bootstrap_servers:
+        enriched_topic.create(spark)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        readings = T.decode_readings(ledger.new_records(batch, batch_id))
+        publish_batch(Rec.encode_json(T.enrich_readings(readings, cars)).select("value", "car_id"), topic,
+                      enriched_topic, bootstrap_servers, key="car_id", batch_id=batch_id)
+        ledger.enter(batch, batch_id)
+
+    return (records.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 def run_alerts(spark: SparkSession, enriched_topic: TopicFolder, alerts_topic: TopicFolder,
@@ -130,10 +130,3 @@ def decode_windows(topic_records: DataFrame) -> DataFrame:
     decoded = Rec.decode_json(topic_records.select(F.col("payload").alias("value")),
                               WITH_PREVIOUS)
     return decoded.drop("value")
-
-
-__all__ = [
-    "await_query", "decode_enriched",
-    "decode_windows", "distinct_record_stream", "enriched_stream", "publish_drain_record", "run_alerts",
-    "run_enrichment", "run_running_summary", "run_window_anomalies",
-]

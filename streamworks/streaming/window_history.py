@@ -16,33 +16,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType, TimestampType
 
 from streamworks.operators import telemetry as T
+from streamworks.streaming.snapshots import Snapshots
 
 WINDOW = StructType([StructField("car_id", LongType()), StructField("start", TimestampType()),
                      StructField("end", TimestampType())]
                     + [StructField(n, DoubleType()) for n in T.WINDOW_AVERAGES])
 WITH_PREVIOUS = StructType(WINDOW.fields + [StructField(f"last_{n}", DoubleType()) for n in T.WINDOW_AVERAGES])
 _STORED = StructType(WINDOW.fields + [StructField("carried", BooleanType())])
-_SNAPSHOT = StructType(WINDOW.fields + [StructField("batch_id", LongType())])
 
 
 @dataclass
 class WindowHistory:
-    """The last window of each car after each of the two latest micro-batches, under ``path``.
-
-    A batch reads what the one before it left and writes its own beside that,
-    so a repeated batch finds the same windows again. The folder belongs to
-    one query, like its checkpoint.
-    """
+    """The last closed window of each car, kept under ``path``, a folder of one query."""
 
     path: str
 
-    def create(self, spark: SparkSession) -> None:
-        """Make both snapshots readable before the first batch; existing ones stay."""
-        for turn in (0, 1):
-            spark.createDataFrame([], _SNAPSHOT).write.mode("ignore").parquet(self._snapshot(turn))
+    @property
+    def _last(self) -> Snapshots:
+        return Snapshots(f"{self.path}/last", WINDOW)
 
-    def _snapshot(self, batch_id: int) -> str:
-        return f"{self.path}/last-{batch_id % 2}"
+    def create(self, spark: SparkSession) -> None:
+        """Get ready for the first micro-batch; an existing history stays."""
+        self._last.create(spark)
 
     def attach(self, windows: DataFrame, batch_id: int, use: Callable[[DataFrame], None]) -> None:
         """Hand the batch's windows, each with its car's previous one as ``last_*``, to ``use``.
@@ -50,13 +45,11 @@ class WindowHistory:
         The batch is computed once, into a table that the next one replaces.
         """
         spark, closed = windows.sparkSession, f"{self.path}/closed"
-        earlier = spark.read.schema(_SNAPSHOT).parquet(self._snapshot(batch_id - 1)).where(
-            F.col("batch_id") == batch_id - 1)
         # Readings without a car move the watermark on but have no history.
         known = windows.where(F.col("car_id").isNotNull()).select(*WINDOW.fieldNames(), F.lit(False).alias("carried"))
-        known.unionByName(earlier.drop("batch_id").withColumn("carried", F.lit(True))).write.mode("overwrite").parquet(closed)
+        earlier = self._last.before(spark, batch_id).withColumn("carried", F.lit(True))
+        known.unionByName(earlier).write.mode("overwrite").parquet(closed)
         stored = spark.read.schema(_STORED).parquet(closed)
         use(T.with_previous_window(stored).where("NOT carried").select(*WITH_PREVIOUS.fieldNames()))
         last = stored.groupBy("car_id").agg(F.max_by(F.struct(*WINDOW.fieldNames()[1:]), "start").alias("w"))
-        last.select("car_id", "w.*", F.lit(batch_id).cast("long").alias("batch_id")).write.mode("overwrite").parquet(
-            self._snapshot(batch_id))
+        self._last.write(last.select("car_id", "w.*"), batch_id)

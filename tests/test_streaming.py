@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import os
+import random
 
 
 from streamworks.operators import records as Rec
@@ -11,6 +12,7 @@ from streamworks.schemas import COIN_FEED, ENRICHED_READING, SENSOR_FEED, TRIP_R
 from streamworks.sources.topics import ENVELOPE, TopicFolder
 from streamworks.streaming import loads as L
 from streamworks.streaming import telemetry as ST
+from streamworks.streaming.ledger import RecordLedger
 from streamworks.streaming.runner import await_query, dropped_by_watermark
 from streamworks.streaming.sinks import BatchTable, JdbcTable, UpsertLog, derby_memory
 
@@ -51,6 +53,29 @@ def test_record_dedup_across_batches_and_restart(spark, tmp_path):
     assert got == [(0, 1), (0, 2), (0, 3), (1, 2)]
 
 
+def test_seen_positions_are_ranges_whatever_the_order(spark, tmp_path):
+    rng = random.Random(2)
+    offsets = [*range(90_000, 111_000, 7), *range(100), *range(200_000, 200_050)]
+    rng.shuffle(offsets)
+    batches = [offsets[i::4] + rng.sample(offsets, 50) for i in range(4)]
+    ledger = RecordLedger(str(tmp_path / "seen"))
+    ledger.create(spark)
+    handled = []
+    for batch_id, batch in enumerate(batches):
+        rows = spark.createDataFrame([_record(o, partition=o % 2) for o in batch], SENSOR_FEED)
+        for _ in range(2):  # the second time as after a failure
+            new = [r.topic_offset for r in ledger.new_records(rows, batch_id).collect()]
+            ledger.enter(rows, batch_id)
+        assert len(new) == len(set(new)) and set(new) == set(batch) - set(handled)
+        handled += new
+    assert sorted(handled) == sorted(offsets)
+    # A partition without gaps, delivered in any order, needs one range for each block.
+    whole = spark.createDataFrame([_record(o, partition=9) for o in rng.sample(range(250_000), 250_000)], SENSOR_FEED)
+    ledger.enter(whole, 4)
+    kept = ledger.seen.before(spark, 5).where("topic_partition = 9").orderBy("first")
+    assert [(r["first"], r["last"]) for r in kept.collect()] == [(0, 99_999), (100_000, 199_999), (200_000, 249_999)]
+
+
 def _trip(vendor, fare):
     return tuple([vendor, "2024-03-01 00:00:00"] + [None] * 9 + [fare] + [None] * 8)
 
@@ -111,8 +136,8 @@ def _enriched_rows(spec):
             for i, (s, car, speed, rpm, gear, colour) in enumerate(spec)]
 
 
-def _enriched_topic(spark, folder, files):
-    """Publish each list of rows as its own file, in order.
+def _enriched_topic(spark, folder, files, one_file=False):
+    """Publish each list of rows in order, with ``one_file`` as a single file, else as one for each task.
 
     The file source takes files in order of modification time, so each new
     file gets a later time than the one before, however fast they were written.
@@ -121,8 +146,8 @@ def _enriched_topic(spark, folder, files):
     topic = TopicFolder(folder)
     seen = set()
     for i, rows in enumerate(files):
-        values = Rec.encode_json(spark.createDataFrame(rows, ENRICHED_READING)).select("value").coalesce(1)
-        publish_batch(values, "samples-enriched", topic)
+        values = Rec.encode_json(spark.createDataFrame(rows, ENRICHED_READING)).select("value")
+        publish_batch(values.coalesce(1) if one_file else values, "samples-enriched", topic)
         for name in sorted(os.listdir(folder)):
             if name.endswith(".parquet") and name not in seen:
                 seen.add(name)
@@ -193,7 +218,7 @@ def test_window_jumps_of_a_dominant_car_whatever_the_batches(spark, tmp_path):
                       .unionByName(drain.read_stream(spark)))
             await_query(ST.run_window_anomalies(spark, source, out, checkpoint, size="20 seconds", slide="5 seconds"))
 
-        _enriched_topic(spark, folder, [rows[i:i + size] for i in range(0, 160, size)])
+        _enriched_topic(spark, folder, [rows[i:i + size] for i in range(0, 160, size)], one_file=True)
         run()
         ST.publish_drain_record(spark, drain)
         run()
