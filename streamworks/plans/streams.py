@@ -23,6 +23,7 @@ from streamworks.sources.tables import read_table, read_table_stream
 from streamworks.sources.topics import ENVELOPE, TopicFolder, publish_stream
 from streamworks.streaming import loads as L
 from streamworks.streaming import telemetry as ST
+from streamworks.streaming.chain import ALERTS, ANOMALIES, ENRICHED, SUMMARY, TelemetryChain, catch_up, stop
 from streamworks.streaming.runner import AVAILABLE_NOW, await_query, state_partitions
 from streamworks.streaming.sinks import BatchTable, JdbcTable, UpsertLog, derby_memory
 
@@ -81,7 +82,7 @@ def alerts_via_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_dir(spark, "telemetry_alerts")
     enriched = _enrich_into_topic(spark, tables_dir, base)
     alerts = TopicFolder(f"{base}/topics/alert-data")
-    await_query(ST.run_alerts(spark, enriched, alerts, f"{base}/checkpoints/alerts"))
+    await_query(ST.run_alerts(spark, enriched.read_stream(spark), alerts, f"{base}/checkpoints/alerts"))
     return ST.decode_enriched(alerts.read(spark))
 
 
@@ -92,7 +93,7 @@ def running_alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_dir(spark, "running_alert_summary")
     enriched = _enrich_into_topic(spark, tables_dir, base)
     alerts = TopicFolder(f"{base}/topics/alert-data")
-    await_query(ST.run_alerts(spark, enriched, alerts, f"{base}/checkpoints/alerts"))
+    await_query(ST.run_alerts(spark, enriched.read_stream(spark), alerts, f"{base}/checkpoints/alerts"))
     sink = BatchTable(f"{base}/tables/alert_summary")
     await_query(ST.run_running_summary(
         spark, ST.decode_enriched(alerts.read_stream(spark)), sink,
@@ -126,30 +127,27 @@ def stream_window_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @bounded_replay
 def telemetry_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the whole telemetry chain from the readings topic; report each stage's output.
+    """Run all telemetry jobs side by side on the readings topic; report each one's output.
 
-    Readings are enriched into the enriched topic; alerts and window
-    anomalies read it independently; the running summary reads the alerts
-    topic. Returns one row per stage with the records it produced.
+    Returns one row per job with the records it produced. At the end of the
+    feed a drain record closes the windows that are still open.
     """
     use_utc(spark)
-    base = run_dir(spark, "telemetry_chain")
-    enriched = _enrich_into_topic(spark, tables_dir, base)
-    alerts = TopicFolder(f"{base}/topics/alert-data")
-    await_query(ST.run_alerts(spark, enriched, alerts, f"{base}/checkpoints/alerts"))
-    summary = BatchTable(f"{base}/tables/alert_summary")
-    await_query(ST.run_running_summary(
-        spark, ST.decode_enriched(alerts.read_stream(spark)), summary,
-        f"{base}/checkpoints/summary", AVAILABLE_NOW))
-    anomalies = _anomalies_from(spark, enriched, base)
-    stages = [("samples-enriched", enriched.read(spark)), ("alert-data", alerts.read(spark)),
-              ("anomaly-alerts", anomalies.read(spark)), ("alert-summary", summary.latest(spark))]
-    out = None
-    for name, df in stages:
-        part = df.agg(F.count(F.lit(1)).alias("records")).select(
-            F.lit(name).alias("stage"), "records")
-        out = part if out is None else out.unionByName(part)
-    return out
+    chain = TelemetryChain(spark, run_dir(spark, "telemetry_chain"))
+    drain = _empty_topic(spark, f"{chain.root}/topics/drain")
+    jobs = chain.start(read_table_stream(spark, tables_dir, "sensor_feed"), *_dims(spark, tables_dir),
+                       trigger={"processingTime": "0 seconds"}, drain=drain)
+    try:
+        catch_up(jobs)
+        ST.publish_drain_record(spark, drain)
+        catch_up(jobs)
+    finally:
+        stop(jobs)
+    outputs = {name: chain.topic(name).read(spark) for name in (ENRICHED, ALERTS, ANOMALIES)}
+    outputs[SUMMARY] = chain.summary.latest(spark)
+    counts = [df.agg(F.count(F.lit(1)).alias("records")).select(F.lit(name).alias("stage"), "records")
+              for name, df in outputs.items()]
+    return functools.reduce(DataFrame.unionByName, counts)
 
 
 # --- De-duplication streams ---------------------------------------------------

@@ -6,7 +6,7 @@
   (parsed on the JVM side).
 * :class:`RestPollDataSource` is a streaming source that polls a list of
   URLs again and again; the offset is the poll number, so every element of
-  every poll becomes a record tagged with its ``poll_id``.
+  every poll becomes a record tagged with its ``poll_id``, which no restart repeats.
 
 Fetching is the only Python step; parsing and everything after it are
 Spark expressions. ``file:`` URLs are accepted (a folder is read as the
@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import sys
+import time
 import urllib.request
 from collections.abc import Callable, Iterator
 
@@ -107,43 +109,87 @@ def failed_pages(records: DataFrame) -> DataFrame:
 
 
 class _Poll(InputPartition):
-    def __init__(self, poll_id: int, url: str):
-        self.poll_id = poll_id
-        self.url = url
+    """One poll's share of the URLs: given here, or in a file of the request table."""
+
+    def __init__(self, poll_id: int, urls: list[str], file: str | None = None):
+        self.poll_id, self.urls, self.file = poll_id, urls, file
+
+
+def _request_folder(path: str):
+    """The file system of a folder that Spark names, and the path there."""
+    from pyarrow import fs
+
+    return fs.FileSystem.from_uri(re.sub("^file:/*", "/", path).replace("s3a://", "s3://", 1))
 
 
 class _PollReader(DataSourceStreamReader):
+    """Polls are numbered by the clock: poll ``n`` belongs to the ``n``-th interval since 1970.
+
+    So a restarted stream neither repeats a number nor has to remember one.
+    Intervals that passed while nothing ran have no poll.
+    """
+
     def __init__(self, options: dict[str, str]):
         self.urls = json.loads(options.get("urls", "[]"))
-        self.max_polls = int(options.get("maxPolls", "0"))
-        self.polls = 0
+        self.requests = options.get("requests")
+        self.interval = float(options.get("interval", "60"))
+        self.max_polls, self.polls = int(options.get("maxPolls", "0")) or None, 0
+        self.latest = self.current()
+
+    def current(self) -> int:
+        return int(time.time() // self.interval)
 
     def initialOffset(self) -> dict:
-        return {"poll": 0}
+        return {"poll": self.latest}
 
     def latestOffset(self) -> dict:
-        if not self.max_polls or self.polls < self.max_polls:
+        if self.polls == self.max_polls:
+            return {"poll": self.latest}
+        # A bounded run waits for its next interval, so that it ends after its last poll and not between two.
+        while self.max_polls and self.current() < self.latest:
+            time.sleep(self.interval / 10)
+        if self.current() >= self.latest:
+            self.latest = self.current() + 1
             self.polls += 1
-        return {"poll": self.polls}
+        return {"poll": self.latest}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [_Poll(p, url) for p in range(start["poll"], end["poll"]) for url in self.urls]
+        if end["poll"] <= start["poll"]:
+            return []
+        number = end["poll"] - 1
+        polls = [_Poll(number, [url]) for url in self.urls]
+        if self.requests:
+            from pyarrow import fs
+
+            system, root = _request_folder(self.requests)
+            polls += [_Poll(number, [], f"{self.requests}/{f.base_name}") for f in system.get_file_info(fs.FileSelector(root))
+                      if f.base_name.endswith(".parquet")]
+        return polls
 
     def read(self, partition: _Poll):
         import datetime as dt
-        polled_at = dt.datetime.now(dt.timezone.utc)
-        status, body = fetch_url(partition.url)
-        yield (partition.poll_id, partition.url, polled_at, status, body)
+
+        urls = partition.urls
+        if partition.file:
+            import pyarrow.parquet as pq
+
+            system, path = _request_folder(partition.file)
+            urls = pq.read_table(path, columns=["url"], filesystem=system).column("url").to_pylist()
+        for url in urls:
+            polled_at = dt.datetime.now(dt.timezone.utc)
+            status, body = fetch_url(url)
+            yield (partition.poll_id, url, polled_at, status, body)
 
     def commit(self, end: dict) -> None:
         pass
 
 
 class RestPollDataSource(DataSource):
-    """Streaming source ``rest_poll``: options ``urls`` (a JSON list) and ``maxPolls``.
+    """Streaming source ``rest_poll``: each micro-batch is one poll of every URL, fetched by executors.
 
-    Each micro-batch is one poll of every URL, fetched by executors, one
-    partition per URL. ``maxPolls`` bounds a run (0 polls forever).
+    Options: ``urls`` (a JSON list, one task for each) or ``requests`` (a
+    Parquet folder with a column ``url``, one task for each file); ``interval``,
+    the seconds from poll to poll; ``maxPolls``, the most polls of one run (0 polls forever).
     """
 
     @classmethod
@@ -157,18 +203,19 @@ class RestPollDataSource(DataSource):
         return _PollReader(self.options)
 
 
-def poll_stream(spark, urls: list[str], max_polls: int = 0,
-                dedup_within: str | None = None) -> DataFrame:
+def poll_stream(spark, urls: list[str] | str, max_polls: int = 0, dedup_within: str | None = None,
+                interval: float = 60) -> DataFrame:
     """A stream of every element returned by polling ``urls``, tagged with ``poll_id``.
 
-    Feeds without a cursor return the same elements on every poll, and all of
+    ``urls`` is a short list or the path of a Parquet folder of requests. Feeds
+    without a cursor return the same elements on every poll, and all of
     them are kept by default. With ``dedup_within`` (such as ``"1 hour"``) an
     element equal to one seen within that much poll time is dropped; the
     state holds one digest per element and is bounded by that window.
     """
     spark.dataSource.register(RestPollDataSource)
-    polled = (spark.readStream.format("rest_poll").option("urls", json.dumps(urls))
-              .option("maxPolls", str(max_polls)).load())
+    reader = spark.readStream.format("rest_poll").option("maxPolls", str(max_polls)).option("interval", str(interval))
+    polled = (reader.option("requests", urls) if isinstance(urls, str) else reader.option("urls", json.dumps(urls))).load()
     records = array_records(polled)
     if dedup_within:
         records = (records.withColumn("_digest", F.sha2(F.col("value"), 256))

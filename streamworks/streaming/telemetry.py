@@ -57,11 +57,11 @@ def run_enrichment(spark: SparkSession, records: DataFrame, fleet: DataFrame,
             .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
-def run_alerts(spark: SparkSession, enriched_topic: TopicFolder, alerts_topic: TopicFolder,
+def run_alerts(spark: SparkSession, enriched_records: DataFrame, alerts_topic: TopicFolder,
                checkpoint: str, trigger: dict | None = None, topic: str = "alert-data",
                bootstrap_servers: str | None = None):
     """Read the enriched topic and publish each alert as one JSON object."""
-    alerts = T.detect_alerts(decode_enriched(enriched_topic.read_stream(spark)))
+    alerts = T.detect_alerts(decode_enriched(enriched_records))
     values = Rec.encode_json(alerts).select("value", "car_id")
     return publish_stream(values, topic, checkpoint, alerts_topic, bootstrap_servers,
                           key="car_id", trigger=trigger or AVAILABLE_NOW)

@@ -171,13 +171,20 @@ def test_rest_fetch_and_array_records(spark, tmp_path):
 def test_poll_stream_tags_every_element_with_its_poll(spark, tmp_path):
     page = tmp_path / "feed"
     page.write_text('[{"n":1},{"n":2},{"n":3}]')
-    stream = rest.poll_stream(spark, ["file://" + str(page)], max_polls=3)
-    query = (stream.writeStream.format("memory").queryName("polls")
-             .trigger(processingTime="0 seconds").start())
-    query.processAllAvailable()
-    query.stop()
-    got = spark.sql("SELECT poll_id, count(*) AS n FROM polls GROUP BY poll_id").collect()
-    assert sorted((r.poll_id, r.n) for r in got) == [(0, 3), (1, 3), (2, 3)]
+    spark.createDataFrame([("file://" + str(page),)] * 2, "url string").write.parquet(str(tmp_path / "requests"))
+    for urls, elements in ((["file://" + str(page)], 3), (str(tmp_path / "requests"), 6)):
+        out = str(tmp_path / f"polled-{elements}")
+        polls = []
+        for _ in range(2):  # the second run goes on from the first one's checkpoint
+            stream = rest.poll_stream(spark, urls, max_polls=3, interval=0.5)
+            query = (stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", f"{out}-ck")
+                     .trigger(processingTime="0 seconds").start())
+            query.processAllAvailable()
+            query.stop()
+            got = spark.read.parquet(out).groupBy("poll_id").count().collect()
+            assert {r["count"] for r in got} == {elements}  # a repeated number would have twice as many
+            polls.append(len(got))
+        assert polls[0] == 3 < polls[1] <= 6
 
 
 def test_snapshot_replaces_earlier_one(spark, tmp_path):
@@ -209,7 +216,7 @@ def test_poll_stream_can_drop_elements_seen_in_earlier_polls(spark, tmp_path):
     page = tmp_path / "feed"
     # A feed page made up for the test, with one element repeated inside it.
     page.write_text('[{"n":1},{"n":2},{"n":2}]')
-    stream = rest.poll_stream(spark, ["file://" + str(page)], max_polls=3, dedup_within="1 hour")
+    stream = rest.poll_stream(spark, ["file://" + str(page)], max_polls=3, dedup_within="1 hour", interval=0.5)
     query = (stream.writeStream.format("memory").queryName("polls_dedup")
              .trigger(processingTime="0 seconds").start())
     query.processAllAvailable()

@@ -12,6 +12,7 @@ from streamworks.schemas import COIN_FEED, ENRICHED_READING, SENSOR_FEED, TRIP_R
 from streamworks.sources.topics import ENVELOPE, TopicFolder
 from streamworks.streaming import loads as L
 from streamworks.streaming import telemetry as ST
+from streamworks.streaming.chain import ALERTS, TelemetryChain, catch_up, stop, watch
 from streamworks.streaming.ledger import RecordLedger
 from streamworks.streaming.runner import await_query, dropped_by_watermark
 from streamworks.streaming.sinks import BatchTable, JdbcTable, UpsertLog, derby_memory
@@ -231,6 +232,29 @@ def test_window_jumps_of_a_dominant_car_whatever_the_batches(spark, tmp_path):
         assert sorted(map(tuple, got)) == sorted(tuple(r[c] for c in got[0].asDict()) for r in expected)
 
 
+def test_a_late_record_passes_all_running_jobs(spark, tmp_path):
+    # One car, made-up readings; the second is published while all jobs run.
+    fleet = spark.createDataFrame([(1, 9, 1, 1)], "car_id long, driver_id long, model_id int, color_id int")
+    models = spark.createDataFrame([(1, "B", "M")], "model_id int, car_brand string, car_model string")
+    colors = spark.createDataFrame([(1, "White")], "color_id int, color_name string")
+    reading = '{"event_id":"%s","event_time":"2024-03-01T00:00:00.000Z","car_id":1,"speed":%d,"rpm":100,"gear":1}'
+    feed, chain = str(tmp_path / "feed"), TelemetryChain(spark, str(tmp_path / "chain"))
+    _write_files(spark, [[_record(1, reading % ("a", 10))]], SENSOR_FEED, feed)
+    jobs = chain.start(_stream(spark, SENSOR_FEED, feed), fleet, models, colors, {"processingTime": "0 seconds"})
+    try:
+        catch_up(jobs)
+        assert chain.topic(ALERTS).read(spark).count() == 0
+        _write_files(spark, [[_record(1, reading % ("a", 10)), _record(2, reading % ("b", 190))]], SENSOR_FEED, feed)
+        catch_up(jobs)
+        assert [r.speed for r in ST.decode_enriched(chain.topic(ALERTS).read(spark)).collect()] == [190]
+        assert chain.summary.latest(spark).first().num_of_white == 1
+        jobs[ALERTS].stop()
+        watch(jobs)
+        assert not any(q.isActive for q in jobs.values())
+    finally:
+        stop(jobs)
+
+
 def test_watermark_drops_only_readings_behind_the_allowance(spark, tmp_path):
     # Later readings at 200 s and 300 s move the watermark on so earlier windows close.
     files = [_enriched_rows([(100, 1, 50, 2000, 2, "Red")]),
@@ -268,7 +292,7 @@ def test_summary_and_alerts_resume_from_their_checkpoints(spark, tmp_path):
     summary = BatchTable(str(tmp_path / "summary"))
 
     def run():
-        await_query(ST.run_alerts(spark, enriched, alerts, str(tmp_path / "ck_alerts")))
+        await_query(ST.run_alerts(spark, enriched.read_stream(spark), alerts, str(tmp_path / "ck_alerts")))
         stream = ST.decode_enriched(spark.readStream.schema(ENVELOPE).parquet(alerts.path))
         await_query(ST.run_running_summary(spark, stream, summary, str(tmp_path / "ck_sum"),
                                            {"availableNow": True}))
