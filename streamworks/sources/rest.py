@@ -134,13 +134,13 @@ class _PollReader(DataSourceStreamReader):
         self.requests = options.get("requests")
         self.interval = float(options.get("interval", "60"))
         self.max_polls, self.polls = int(options.get("maxPolls", "0")) or None, 0
-        self.latest = self.current()
+        self.first = self.latest = self.current()
 
     def current(self) -> int:
         return int(time.time() // self.interval)
 
     def initialOffset(self) -> dict:
-        return {"poll": self.latest}
+        return {"poll": self.first}  # Spark may ask for it after the latest offset
 
     def latestOffset(self) -> dict:
         if self.polls == self.max_polls:
