@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import functools
 import itertools
-import json
 import re
 from array import array
 from collections.abc import Iterator
@@ -23,14 +22,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamworks.llm.batches import byte_slices
-from streamworks.llm.bpe import WORDS, byte_letters
+from streamworks.llm import byte_tokens
+from streamworks.llm.batches import byte_slices, release_memory
 
 LINK = pa.struct([("a", pa.int32()), ("b", pa.int32())])
 _SEPARATORS = ",|;"
 _JOINTS = re.compile(r"(?<=\S) (?=\S)")
 #: Characters of the parts whose ids a worker remembers; a full memory is emptied.
-_REMEMBERED = 2_000_000
+_REMEMBERED = 800_000
+#: Bytes of text aligned at once; their matrices take some hundred times as much.
+_ALIGNED = 1 << 18
 
 
 class Csr(NamedTuple):
@@ -113,30 +114,6 @@ def _closed_before(last: np.ndarray, count: int) -> np.ndarray:
     return np.cumsum(closed)[:-1]
 
 
-class ByteTokenizer:
-    """A byte-level BPE file, for texts behind a space. Special tokens' strings are plain text.
-
-    Token ids must grow with the merge ranks, as they do in files of this kind.
-    """
-
-    def __init__(self, path: str):
-        import tiktoken
-
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        letters, special = byte_letters(), {t["content"] for t in spec["added_tokens"]}
-        ranks = {bytes(letters[c] for c in token): i
-                 for token, i in spec["model"]["vocab"].items() if token not in special}
-        self._encoding = tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
-        self.lengths = np.zeros(max(ranks.values()) + 1, np.int64)
-        self.lengths[[*ranks.values()]] = [*map(len, ranks)]
-
-    def encode_all(self, texts: list[str]) -> list[bytes]:
-        """Packed 32-bit ids of each text; none for an empty one."""
-        encode = self._encoding.encode_ordinary
-        return [array("i", encode(f" {t}")).tobytes() if t else b"" for t in texts]
-
-
 class PieceTokenizer:
     """A sentence-piece file, which puts the space before a text itself.
 
@@ -162,9 +139,7 @@ class PieceTokenizer:
         """Packed 32-bit ids of each text; none for an empty one and where the pieces' bytes are not those of the text."""
         known, altered, piece = self._known, self._altered, self._pieces.__getitem__
         if self._held > _REMEMBERED:
-            known.clear()
-            altered.clear()
-            self._held = 0
+            self.forget()
         split = [_JOINTS.split(t) for t in texts]
         new = list(set().union(*split).difference(known))
         self._held += sum(map(len, new))
@@ -175,11 +150,11 @@ class PieceTokenizer:
         return [b"".join(map(known.__getitem__, s)) if t and altered.isdisjoint(s) else b""
                 for t, s in zip(texts, split)]
 
-
-@functools.cache
-def byte_tokenizer(path: str) -> ByteTokenizer:
-    """The tokenizer of a file, read once per process."""
-    return ByteTokenizer(path)
+    def forget(self) -> None:
+        """Free the remembered parts."""
+        self._known.clear()
+        self._altered.clear()
+        self._held = 0
 
 
 @functools.cache
@@ -188,6 +163,11 @@ def piece_tokenizer(path: str) -> PieceTokenizer:
     return PieceTokenizer(path)
 
 
+def _behind_a_space(model: byte_tokens.ByteTokenizer, texts: list[str]) -> list[bytes]:
+    """Packed ids of each text with a space before it; none for an empty one."""
+    return [model.encode_plain(f" {t}") if t else b"" for t in texts]
+
+
 def _decimals(size: int) -> list[str]:
     """Every id with each separator behind it."""
     return [f"{i}{s}" for i in range(size) for s in _SEPARATORS]
@@ -204,24 +184,26 @@ def aligned_documents(docs: DataFrame, a_path: str, b_path: str, id_column: str
     alters, have no tokens, no links and empty ``groups``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a_model, b_model = byte_tokenizer(a_path), piece_tokenizer(b_path)
+        a_model, b_model = byte_tokens.load(a_path), piece_tokenizer(b_path)
         decimals = _decimals(max(len(a_model.lengths), len(b_model.lengths)))
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for part in byte_slices(batch, "text"):
+            for part in byte_slices(batch, "text", _ALIGNED):
                 texts = [t or "" for t in part.column("text").to_pylist()]
                 yield _aligned_batch(part.column("id"), row, texts, a_model, b_model, decimals)
                 row += len(texts)
+        b_model.forget()
+        release_memory()
 
     named = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     return named.mapInArrow(run, f"row long, id {named.schema['id'].dataType.simpleString()}, n_a long, n_b long, "
                                  "n_groups long, links array<struct<a int, b int>>, groups string")
 
 
-def _aligned_batch(ids: pa.Array, row: int, texts: list[str], a_model: ByteTokenizer,
+def _aligned_batch(ids: pa.Array, row: int, texts: list[str], a_model: byte_tokens.ByteTokenizer,
                    b_model: PieceTokenizer, decimals: list[str]) -> pa.RecordBatch:
     """All texts of a batch aligned as one, since both tokenizers end a token at the end of each text."""
-    both = [(a, b) if a and b else (b"", b"") for a, b in zip(a_model.encode_all(texts), b_model.encode_all(texts))]
+    both = [(a, b) if a and b else (b"", b"") for a, b in zip(_behind_a_space(a_model, texts), b_model.encode_all(texts))]
     a, b = (np.frombuffer(b"".join(t[side] for t in both), np.int32).astype(np.int64) for side in (0, 1))
     sizes = np.array([(len(x) // 4, len(y) // 4) for x, y in both], np.int64).reshape(-1, 2).T
     found = align(a_model.lengths[a], b_model.lengths[b])
