@@ -90,8 +90,8 @@ def price_drop_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_drop_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The message sent for each price drop."""
-    return R.drop_notices(R.price_drops(_looked_up(spark, tables_dir)))
+    """The message sent for each price drop, as the repricing job wrote it beside the new history."""
+    return spark.read.parquet(_repriced(spark, tables_dir, "price_drop_notices").notices)
 
 
 def price_history_updated(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,14 +107,16 @@ def price_history_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     Drops are materialized once; the history snapshot and the notices both
     derive from that set, and the input history is never overwritten.
     """
-    from streamworks.jobs.repricing import reprice
     from streamworks.schemas import FARE_REQUESTS
+    return spark.read.schema(FARE_REQUESTS).parquet(_repriced(spark, tables_dir, "price_history_update").history)
+
+
+def _repriced(spark: SparkSession, tables_dir: str, job: str):
+    """One run of the repricing job at the fixed run clock; returns where its outputs lie."""
+    from streamworks.jobs.repricing import reprice
     from streamworks.session import run_dir
-    base = run_dir(spark, "price_history_update")
-    out = reprice(spark, _read(spark, tables_dir, "fare_requests"),
-                  _read(spark, tables_dir, "offer_responses"), R.parse_instant(REPRICE_NOW),
-                  base)
-    return spark.read.schema(FARE_REQUESTS).parquet(out.history)
+    return reprice(spark, _read(spark, tables_dir, "fare_requests"), _read(spark, tables_dir, "offer_responses"),
+                   R.parse_instant(REPRICE_NOW), run_dir(spark, job))
 
 
 def price_history_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
