@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from streamworks.functions import utc_timestamp
 from streamworks.functions.json import decode_fields
 from streamworks.functions.parse import ISO_MILLIS_Z, PLAIN_SECONDS
-from streamworks.operators.joins import broadcast_if_bounded
 from streamworks.operators.records import distinct_records
 from streamworks.operators.sequence import (
     max_before,
@@ -75,19 +74,18 @@ def with_expected_gear(readings: DataFrame, step: int = GEAR_STEP) -> DataFrame:
 def car_dimension(fleet: DataFrame, models: DataFrame, colors: DataFrame) -> DataFrame:
     """Cars with driver, brand, model and colour; cars with unknown model or colour drop out.
 
-    Models and colours are small fixed lists and are broadcast after a size
-    check; the fleet grows with the data and is left to the planner.
+    The planner broadcasts models and colours, which are short lists.
     """
     return (fleet
-            .join(broadcast_if_bounded(models), "model_id", "inner")
-            .join(broadcast_if_bounded(colors), "color_id", "inner")
+            .join(models, "model_id", "inner")
+            .join(colors, "color_id", "inner")
             .select("car_id", "driver_id", "car_brand", "car_model", "color_name"))
 
 
 def named_cars(fleet: DataFrame, models: DataFrame, colors: DataFrame) -> DataFrame:
     """Every fleet row with brand, model and colour names by id; unknown ids give NULL names."""
-    return (fleet.join(broadcast_if_bounded(models), "model_id", "left")
-            .join(broadcast_if_bounded(colors), "color_id", "left")
+    return (fleet.join(models, "model_id", "left")
+            .join(colors, "color_id", "left")
             .select("car_id", "driver_id", "model_id", "color_id", "car_brand", "car_model",
                     "color_name"))
 
@@ -234,8 +232,8 @@ def quarantine_reasons(records: DataFrame, fleet: DataFrame, models: DataFrame,
     decoded = decode_fields(records, "payload", {"car_id": "bigint"},
                             ["topic_partition", "topic_offset", "payload"]).withColumnRenamed(
         "_is_object", "_object")
-    known_models = broadcast_if_bounded(models.select("model_id").distinct())
-    known_colors = broadcast_if_bounded(colors.select("color_id").distinct())
+    known_models = models.select("model_id").distinct()
+    known_colors = colors.select("color_id").distinct()
     fleet_flags = (fleet
                    .join(known_models.withColumn("_model_ok", F.lit(True)), "model_id", "left")
                    .join(known_colors.withColumn("_color_ok", F.lit(True)), "color_id", "left")

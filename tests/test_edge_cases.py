@@ -365,21 +365,13 @@ def test_quote_decode_and_latest_quote_ties(spark):
     assert len(latest) == 1 and latest[0].price == 2.0
 
 
-def test_jump_mask_agrees_with_the_spark_rule(spark):
-    import pandas as pd
-
-    from streamworks.streaming.previous_window import jump_mask
+def test_jump_rule_at_its_borders_and_on_zero_divisors(spark):
     pairs = [((2, 50, 2000), (3, 80, 2500)), ((2, 50, 2000), (3, 79, 2500)),
              ((2, 0, 2000), (3, 80, 2500)), ((2, 50, 2500), (3, 80, 3000)),
              ((2, 50, 0), (3, 80, 2500)), ((1, 10, 100), (9, 90, 900))]
-    df = _pairs(spark, pairs)
-    spark_rows = sorted(r.start.second for r in T.filter_jumps(df).collect())
-    frame = df.toPandas()
-    frame.loc[len(frame)] = frame.iloc[0]
-    frame.loc[len(frame) - 1, "last_avg_gear"] = float("nan")
-    mask = jump_mask(frame, T.JUMP_RULES)
-    pandas_rows = sorted(frame[mask.to_numpy()]["start"].dt.second.tolist())
-    assert spark_rows == pandas_rows[:len(spark_rows)] and len(pandas_rows) == len(spark_rows)
+    jumps = T.filter_jumps(_pairs(spark, pairs)).collect()
+    # 3000 / 2500 - 1 is just below 0.2 in double precision.
+    assert sorted((r.last_avg_rpm, r.avg_rpm) for r in jumps) == [(100, 900), (2000, 2500)]
 
 
 def test_text_that_is_no_written_number_is_null(spark):
