@@ -46,27 +46,22 @@ def dropped_by_watermark(query: StreamingQuery) -> int:
 
 
 def audited_batch(write, audit_path: str | None = None, name: str = "batch_audit"):
-    """Wrap a ``foreachBatch`` writer: count each micro-batch and skip empty ones.
+    """Wrap a ``foreachBatch`` writer and report the row count of each micro-batch.
 
-    The count is an observed metric collected while the batch is written, so
-    the batch is scanned once. When ``audit_path`` is given, one row
-    ``(batch_id, rows, written)`` per batch lands in its own partition there,
-    so a replayed batch overwrites its audit row.
+    Rows are counted while the writer's first action passes over them, so the
+    batch's plan runs once. The sinks of this library store nothing for a batch
+    without rows. When ``audit_path`` is given, one row ``(batch_id, rows,
+    written)`` per batch lands in its own partition there, so a replayed batch
+    overwrites its audit row.
     """
     from pyspark.sql import Observation
 
     def run(df: DataFrame, batch_id: int) -> None:
-        empty = df.isEmpty()
-        rows = 0
-        if not empty:
-            observation = Observation(name)
-            observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-            write(observed, batch_id)
-            rows = observation.get.get("rows", 0)
+        observation = Observation(name)
+        write(df.observe(observation, F.count(F.lit(1)).alias("rows")), batch_id)
         if audit_path:
-            spark = df.sparkSession
-            (spark.createDataFrame([(batch_id, rows, not empty)],
-                                   "batch_id bigint, rows bigint, written boolean")
+            rows = observation.get.get("rows", 0)
+            (df.sparkSession.createDataFrame([(batch_id, rows, rows > 0)], "batch_id bigint, rows bigint, written boolean")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(audit_path))
 

@@ -5,6 +5,7 @@ import math
 import os
 import random
 
+import pytest
 
 from streamworks.operators import records as Rec
 from streamworks.operators import telemetry as T
@@ -114,12 +115,36 @@ def test_jdbc_sink_stores_a_replayed_batch_once(spark):
     url, props = derby_memory("replay_test")
     table = JdbcTable(url, "REPLAY_T", props)
     rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "record_id string, v int")
-    table.write(rows.where("v = 1"), 0)
     table.write(rows, 0)
     table.write(rows, 0)
     table.write(rows.where("v = 3"), 1)
+    table.write(rows.where("v = 0"), 2)
+    table.write(rows, 0)
+    table.write(rows.where("v = 1"), 0, load="another")
     got = sorted((r.record_id, r.batch_id) for r in table.read(spark).collect())
-    assert got == [("a", 0), ("b", 0), ("c", 0), ("c", 1)]
+    assert got == [("a", 0), ("a", 0), ("b", 0), ("c", 0), ("c", 1)]
+
+
+def test_jdbc_batch_that_fails_half_way_leaves_nothing_and_is_retried(spark):
+    url, props = derby_memory("failing_test")
+    table = JdbcTable(url, "FAILING_T", props)
+    rows = spark.range(40).repartition(4).selectExpr("id", "'x' AS v")
+    with pytest.raises(Exception, match="made to fail"):
+        table.write(rows.selectExpr("if(id = 39, raise_error('made to fail'), id) AS id", "v"), 0)
+    assert table.read(spark).count() == 0
+    table.write(rows, 0)
+    assert sorted(r.id for r in table.read(spark).collect()) == list(range(40))
+
+
+def test_batches_are_counted_as_they_are_written(spark, tmp_path):
+    from streamworks.streaming.runner import audited_batch
+    sink, audit = BatchTable(str(tmp_path / "rows")), str(tmp_path / "audit")
+    write = audited_batch(sink.write, audit)
+    for batch, size in enumerate([3, 0, 2]):
+        write(spark.range(size), batch)
+    got = sorted((r.batch_id, r.rows, r.written) for r in spark.read.parquet(audit).collect())
+    assert got == [(0, 3, True), (1, 0, False), (2, 2, True)]
+    assert {r.batch_id for r in sink.read(spark).collect()} == {0, 2}
 
 
 def test_upsert_log_keeps_newest_version(spark, tmp_path):
