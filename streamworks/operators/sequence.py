@@ -9,12 +9,19 @@ row per non-empty chunk.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from streamworks.session import materialize
 
 _CHUNK = "_chunk"
+#: Stands for no time at all; earlier than every timestamp.
+_NEVER = -2**63
 
 
 def _with_chunk(df: DataFrame, order: str, chunk_seconds: int) -> DataFrame:
@@ -74,40 +81,31 @@ def rank_newest_first(df: DataFrame, key: str, order: str, name: str = "recency"
         _CHUNK, "_local", "_before")
 
 
-def max_before(df: DataFrame, time_col: str, order: Sequence[str], value: str, name: str,
-               fine_seconds: int = 60, coarse_seconds: int = 3600) -> DataFrame:
-    """Add ``name``: the greatest ``value`` over all rows strictly earlier in ``order``.
+def latest_before(df: DataFrame, order: Sequence[str], time: str, name: str) -> DataFrame:
+    """Add ``name``: the latest ``time`` among all rows before this one in ``order``, or NULL.
 
-    ``order`` is a total order whose first column is the timestamp
-    ``time_col``. No task sees more than one fine chunk of time: rows get a
-    running maximum inside their fine chunk; fine chunks get a running
-    maximum inside their coarse chunk from a one-row-per-fine-chunk summary;
-    coarse chunks get theirs from a summary with one row per coarse chunk.
+    Rows are sorted into ranges of equal size, however unevenly they fill the
+    time. Each task walks its own range and remembers only the latest time so
+    far; one row per range then tells what all earlier ranges hold. The ranges
+    are stored once, as computing them again could cut them elsewhere.
     """
-    micros = F.unix_micros(F.col(time_col))
-    fine = F.floor(micros / F.lit(fine_seconds * 1_000_000))
-    chunked = df.withColumn("_fine", fine).withColumn(
-        "_coarse", F.floor(F.col("_fine") * fine_seconds / F.lit(coarse_seconds)))
-
-    # Summaries come straight from the input, not from the row-level window,
-    # so that window is computed once.
-    fine_max = chunked.groupBy("_coarse", "_fine").agg(F.max(value).alias("_fine_max"))
-    fines_before = Window.partitionBy("_coarse").orderBy("_fine").rowsBetween(
-        Window.unboundedPreceding, -1)
-    fine_prefix = fine_max.withColumn("_in_coarse", F.max("_fine_max").over(fines_before))
-    coarse_max = chunked.groupBy("_coarse").agg(F.max(value).alias("_coarse_max"))
-    # One row per coarse chunk reaches this window.
-    coarses_before = Window.orderBy("_coarse").rowsBetween(Window.unboundedPreceding, -1)
-    coarse_prefix = coarse_max.withColumn("_earlier", F.max("_coarse_max").over(coarses_before))
-    prefix = fine_prefix.join(coarse_prefix.select("_coarse", "_earlier"), "_coarse", "left")
-    prefix = prefix.select("_fine", F.greatest("_in_coarse", "_earlier").alias("_before_fine"))
-
-    rows_before = Window.partitionBy("_fine").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, -1)
-    rows = chunked.withColumn("_in_fine", F.max(value).over(rows_before))
-    out = rows.join(prefix, "_fine", "left")
-    return out.withColumn(name, F.greatest("_in_fine", "_before_fine")).drop(
-        "_fine", "_coarse", "_in_fine", "_before_fine")
+    ranged = (df.withColumn("_time", F.coalesce(F.unix_micros(time), F.lit(_NEVER)))
+              .repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+              .sortWithinPartitions(*order))
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        latest = _NEVER
+        for batch in batches:
+            so_far = np.maximum.accumulate(np.concatenate([[latest], batch.column("_time").to_numpy()]))
+            latest = so_far[-1]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(so_far[:-1])], [*batch.schema.names, "_in_range"])
+
+    rows = materialize(ranged.mapInArrow(walk, StructType([*ranged.schema.fields, StructField("_in_range", LongType())])))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = rows.groupBy("_range").agg(F.max("_time").alias("_top")).select(
+        "_range", F.max("_top").over(earlier).alias("_earlier"))
+    found = F.nullif(F.greatest("_in_range", "_earlier"), F.lit(_NEVER))
+    return rows.join(ranges, "_range").withColumn(name, F.timestamp_micros(found)).select(*df.columns, name)
 
 
 def running_max(df: DataFrame, key: str, order: str, value: str, name: str,

@@ -12,12 +12,13 @@ from streamworks.functions.json import decode_fields
 from streamworks.functions.parse import ISO_MILLIS_Z, PLAIN_SECONDS
 from streamworks.operators.records import distinct_records
 from streamworks.operators.sequence import (
-    max_before,
+    latest_before,
     previous_values,
     rank_newest_first,
     running_max,
 )
 from streamworks.schemas import READING_FIELDS
+from streamworks.session import materialize
 
 #: Driving-rule defaults: speed and rpm limits, and km/h per expected gear.
 MAX_SPEED = 120
@@ -90,8 +91,9 @@ def named_cars(fleet: DataFrame, models: DataFrame, colors: DataFrame) -> DataFr
                     "color_name"))
 
 
-def enrich_readings(readings: DataFrame, cars: DataFrame, step: int = GEAR_STEP) -> DataFrame:
-    """Join readings to their cars and add ``expected_gear``.
+def enrich_readings(readings: DataFrame, cars: DataFrame, step: int = GEAR_STEP,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """Join readings to their cars and add ``expected_gear``; ``keep`` names further columns to carry along.
 
     Inner join: readings of unknown cars vanish and a car listed twice doubles
     its readings. The fleet side is broadcast by the planner while it is small;
@@ -101,7 +103,7 @@ def enrich_readings(readings: DataFrame, cars: DataFrame, step: int = GEAR_STEP)
     return (readings.join(cars, "car_id", "inner")
             .select("event_id", "event_time", "car_id", "driver_id", "car_brand",
                     "car_model", "color_name", "speed", "rpm", "gear",
-                    expected_gear("speed", step).alias("expected_gear")))
+                    expected_gear("speed", step).alias("expected_gear"), *keep))
 
 
 def alert_condition(max_speed: int = MAX_SPEED, max_rpm: int = MAX_RPM):
@@ -251,28 +253,65 @@ def quarantine_reasons(records: DataFrame, fleet: DataFrame, models: DataFrame,
             .where(F.col("reason").isNotNull()))
 
 
-def late_readings(readings: DataFrame, allowance_seconds: int = 10, fine_seconds: int = 60,
-                  coarse_seconds: int = 3600) -> DataFrame:
+def late_readings(readings: DataFrame, allowance_seconds: int = 10) -> DataFrame:
     """Readings whose event time trails the newest event time published before them.
 
     A reading is behind the lateness allowance when its ``event_time`` is more
     than ``allowance_seconds`` older than the greatest ``event_time`` among the
     records published before it (by broker time, then partition and offset).
-    These are the readings a watermark with that delay may discard. The
-    running maximum never puts more than a few seconds of the feed in one task.
+    These are the readings a watermark with that delay may discard.
     """
-    order = ["publish_ts", "topic_partition", "topic_offset"]
     timed = readings.where(F.col("event_time").isNotNull())
-    with_max = max_before(timed, "publish_ts", order, "event_time", "max_event_time_before",
-                          fine_seconds, coarse_seconds)
+    behind = latest_before(timed, ["publish_ts", "topic_partition", "topic_offset"], "event_time",
+                           "max_event_time_before")
     lag_s = (F.unix_micros("max_event_time_before") - F.unix_micros("event_time")) / F.lit(
         1_000_000.0)
-    return (with_max.withColumn("lateness_seconds", lag_s)
+    return (behind.withColumn("lateness_seconds", lag_s)
             .where(F.col("lateness_seconds") > allowance_seconds)
             .select("topic_partition", "topic_offset", "car_id", "event_time", "publish_ts",
                     "max_event_time_before", "lateness_seconds"))
 
 
+def late_window_corrections(enriched: DataFrame, allowance_seconds: int = 10, size: str = "10 seconds",
+                            slide: str = "1 second") -> DataFrame:
+    """Windows that a stream closed before all their readings came, as published and corrected.
+
+    ``enriched`` readings carry their ``publish_ts``. A window closes once a
+    reading is published whose event time lies the allowance past the window's
+    end; what is published after that is late for it. ``published_avg_*`` leave
+    the late readings out, ``avg_*`` hold all.
+    """
+    timed = enriched.where(F.col("event_time").isNotNull())
+    clock = latest_before(timed.groupBy("publish_ts").agg(F.max("event_time").alias("newest")),
+                          ["publish_ts"], "newest", "clock").select("publish_ts", "clock")
+    late = F.coalesce(F.col("clock") >= F.col("w.end") + F.make_dt_interval(secs=F.lit(allowance_seconds)), F.lit(False))
+    averages = [F.avg(c).alias(f"avg_{c}") for c in ("gear", "speed", "rpm")]
+    published = [F.avg(F.when(~F.col("late"), F.col(c))).alias(f"published_avg_{c}") for c in ("gear", "speed", "rpm")]
+    return (timed.join(clock, "publish_ts")
+            .select("car_id", F.window("event_time", size, slide).alias("w"), "clock", "gear", "speed", "rpm")
+            .withColumn("late", late).groupBy("car_id", F.col("w.start").alias("start"))
+            .agg(F.count(F.when(F.col("late"), 1)).alias("late_readings"), *published, *averages)
+            .where("late_readings > 0"))
+
+
+def car_drives(readings: DataFrame, pause_seconds: int = 1800) -> DataFrame:
+    """Each car's drives: runs of readings without a pause of more than ``pause_seconds``.
+
+    Readings of one car and time are summed up first; a busy car's times are
+    then split over tasks.
+    """
+    known = with_expected_gear(readings.where(F.col("car_id").isNotNull() & F.col("event_time").isNotNull()))
+    moments = materialize(known.groupBy("car_id", "event_time").agg(
+        F.count(F.lit(1)).alias("readings"), F.max("speed").alias("max_speed"),
+        F.count(F.when(alert_condition(), 1)).alias("alerts")))
+    pause = F.unix_micros("event_time") - F.unix_micros("last_event_time")
+    begins = F.when(pause.isNull() | (pause > pause_seconds * 1_000_000), F.col("event_time"))
+    marked = materialize(previous_values(moments, "car_id", "event_time", ["event_time"]).withColumn("begins", begins))
+    return (running_max(marked, "car_id", "event_time", "begins", "drive_start").groupBy("car_id", "drive_start")
+            .agg(F.max("event_time").alias("drive_end"), F.sum("readings").alias("readings"),
+                 F.max("max_speed").alias("max_speed"), F.sum("alerts").alias("alerts")))
+
+
 def alert_moments(enriched: DataFrame, max_speed: int = MAX_SPEED,
                   max_rpm: int = MAX_RPM) -> DataFrame:
     """Alerting readings per driver and moment; ``calm_time`` is set where a reading alerts not.

@@ -134,9 +134,21 @@ def late_reading_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings more than 10 seconds behind the newest event time published before them."""
     use_utc(spark)
     feed = records.distinct_records(read_table(spark, tables_dir, "sensor_feed"))
-    decoded = T.decode_readings(feed, keep=("publish_ts",)).where(
-        F.col("event_time").isNotNull())
-    return T.late_readings(materialize(decoded), 10)
+    return T.late_readings(T.decode_readings(feed, keep=("publish_ts",)), 10)
+
+
+def late_window_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows that the stream published without readings that came too late, with corrected averages."""
+    use_utc(spark)
+    feed = records.distinct_records(read_table(spark, tables_dir, "sensor_feed"))
+    cars = T.car_dimension(*_dimensions(spark, tables_dir))
+    return T.late_window_corrections(materialize(T.enrich_readings(
+        T.decode_readings(feed, keep=("publish_ts",)), cars, keep=("publish_ts",))))
+
+
+def car_drives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each car's drives, parted by pauses of more than half an hour, with top speed and alerts."""
+    return T.car_drives(readings(spark, tables_dir))
 
 
 def car_dimension_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -342,6 +354,45 @@ FROM (
 WHERE (epoch_us(max_event_time_before) - epoch_us(event_time)) / 1000000.0 > 10
 """
 
+#: A reading is late for a window whose end plus ten seconds an earlier published reading has reached.
+LATE_WINDOW_CORRECTIONS_SQL = f"""
+WITH timed AS (
+  SELECT r.*, p.publish_ts
+  FROM ({READINGS_SQL}) r
+  JOIN (SELECT DISTINCT ON (topic, topic_partition, topic_offset) * FROM sensor_feed) p
+    USING (topic_partition, topic_offset)
+  JOIN fleet f ON r.car_id = f.car_id
+  JOIN car_models m ON f.model_id = m.model_id
+  JOIN car_colors c ON f.color_id = c.color_id
+  WHERE r.event_time IS NOT NULL
+), placed AS (
+  SELECT *, to_timestamp(floor(epoch_us(event_time) / 1000000.0) - back) AS start
+  FROM (SELECT *, max(event_time) OVER (ORDER BY publish_ts RANGE BETWEEN UNBOUNDED PRECEDING
+                                        AND INTERVAL 1 MICROSECOND PRECEDING) AS clock FROM timed),
+    range(10) AS b(back)
+), judged AS (
+  SELECT *, COALESCE(clock >= start + INTERVAL 20 SECOND, false) AS late FROM placed
+)
+SELECT car_id, start, count(*) FILTER (late) AS late_readings,
+  avg(gear) FILTER (NOT late) AS published_avg_gear, avg(speed) FILTER (NOT late) AS published_avg_speed,
+  avg(rpm) FILTER (NOT late) AS published_avg_rpm, avg(gear) AS avg_gear, avg(speed) AS avg_speed, avg(rpm) AS avg_rpm
+FROM judged GROUP BY car_id, start HAVING bool_or(late)
+"""
+
+CAR_DRIVES_SQL = f"""
+SELECT car_id, min(event_time) AS drive_start, max(event_time) AS drive_end, count(*) AS readings,
+  max(speed) AS max_speed,
+  count(*) FILTER (speed > 120 OR gear <> ceil(speed / 30.0) OR rpm > 6000) AS alerts
+FROM (
+  SELECT *, count(*) FILTER (begins) OVER (PARTITION BY car_id ORDER BY event_time) AS drive
+  FROM (
+    SELECT *, COALESCE(event_time - lag(event_time) OVER (PARTITION BY car_id ORDER BY event_time)
+                       > INTERVAL 30 MINUTE, true) AS begins
+    FROM ({READINGS_SQL}) WHERE car_id IS NOT NULL AND event_time IS NOT NULL
+  )
+) GROUP BY car_id, drive
+"""
+
 SENSOR_QUARANTINE_SQL = f"""
 WITH rec AS (
   SELECT topic_partition, topic_offset, payload, {_JSON_OBJECT} AS j

@@ -150,7 +150,7 @@ def test_late_readings_match_brute_force(spark):
             for i, (p, e) in enumerate(pairs)]
     df = spark.createDataFrame(rows, "topic_partition int, topic_offset bigint, "
                                      "publish_ts timestamp, event_time timestamp, car_id bigint")
-    got = sorted(r.topic_offset for r in T.late_readings(df, 10, 2, 60).collect())
+    got = sorted(r.topic_offset for r in T.late_readings(df, 10).collect())
     newest, want = None, []
     for i, (_, e) in enumerate(pairs):
         if newest is not None and newest - e > 10:

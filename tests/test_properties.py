@@ -72,8 +72,8 @@ def test_chunked_previous_and_rank_match_plain_windows(spark, pairs, chunk):
 
 @SETTINGS
 @given(st.lists(st.tuples(st.integers(0, 20000), st.integers(0, 20000)), min_size=1,
-                max_size=30), st.sampled_from([(1, 60), (60, 3600), (10, 10)]))
-def test_two_level_running_max_matches_a_global_window(spark, pairs, sizes):
+                max_size=30))
+def test_latest_earlier_time_matches_a_global_window(spark, pairs):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
@@ -84,5 +84,5 @@ def test_two_level_running_max_matches_a_global_window(spark, pairs, sizes):
     df = spark.createDataFrame(rows, "i bigint, p timestamp, e timestamp")
     earlier = Window.orderBy("p", "i").rowsBetween(Window.unboundedPreceding, -1)
     want = df.withColumn("m", F.max("e").over(earlier))
-    got = sequence.max_before(df, "p", ["p", "i"], "e", "m", *sizes)
+    got = sequence.latest_before(df, ["p", "i"], "e", "m")
     assert sorted(got.select("i", "p", "e", "m").collect()) == sorted(want.collect())
