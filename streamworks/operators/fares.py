@@ -329,6 +329,36 @@ def parse_instant(text: str) -> Column:
 
 # --- Fares by lead time, and what the store lost -------------------------------
 
+def written_date(column: str) -> Column:
+    """The date that a text states as ``yyyy-MM-dd``, or NULL."""
+    written = F.when(F.col(column).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.col(column))
+    return F.to_date(utc_timestamp(written, "yyyy-MM-dd"))
+
+
+def flexible_fares(looked_up: DataFrame, quotes: DataFrame, days: int = 3) -> DataFrame:
+    """Requests with a cheaper quote for dates up to ``days`` before or after their own.
+
+    All requests for one route and dates share the cheapest such quote, so it is
+    looked up once for each of these, whatever number of people watch it.
+    """
+    leaves, returns = F.col("_dep"), F.col("_return")
+    trips = (looked_up.select(*ROUTE).distinct().withColumn("_dep", written_date("dep_date"))
+             .withColumn("_return", written_date("return_date")).where(leaves.isNotNull() & returns.isNotNull()))
+    near = trips.withColumn("flexible_dep_date", F.explode(F.sequence(F.date_sub(leaves, days), F.date_add(leaves, days))))
+    offered = quotes.where(F.col("new_price").isNotNull()).select(
+        "origin_city", "dest_city", written_date("dep_date").alias("flexible_dep_date"),
+        written_date("return_date").alias("flexible_return_date"), F.col("new_price").alias("flexible_price"),
+        F.col("quote_response_id").alias("flexible_response_id"))
+    away = F.abs(F.date_diff("flexible_return_date", returns))
+    offer = ("flexible_price", "flexible_dep_date", "flexible_return_date", "flexible_response_id")
+    best = (near.join(offered, ["origin_city", "dest_city", "flexible_dep_date"])
+            .where((away <= days) & ((away > 0) | (F.col("flexible_dep_date") != leaves)))
+            .groupBy(*ROUTE).agg(F.min(F.struct(*offer)).alias("offer")).select(*ROUTE, "offer.*"))
+    price = F.col("flexible_price")
+    return looked_up.join(best, list(ROUTE)).where(
+        (price < F.col("old_price")) & (F.col("new_price").isNull() | (price < F.col("new_price"))))
+
+
 def fares_by_lead_time(offers: DataFrame) -> DataFrame:
     """Number, lowest and mean price of offers per route, currency and whole weeks ahead.
 
@@ -336,8 +366,7 @@ def fares_by_lead_time(offers: DataFrame) -> DataFrame:
     currency or a real departure date on or after the day of the quote are
     left out.
     """
-    written = F.when(F.col("dep_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.col("dep_date"))
-    days = F.date_diff(F.to_date(utc_timestamp(written, "yyyy-MM-dd")), utc_date("received_ts"))
+    days = F.date_diff(written_date("dep_date"), utc_date("received_ts"))
     priced = offers.where(F.col("price_total").isNotNull() & F.col("price_currency").isNotNull())
     number = F.count(F.lit(1))
     return (priced.withColumn("_days", days).where("_days >= 0")

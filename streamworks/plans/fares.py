@@ -82,6 +82,14 @@ def route_quote_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
         "quoted_ts")
 
 
+def flexible_date_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watched requests that get cheaper when leaving or returning up to three days earlier or later."""
+    quotes = R.route_quotes(_read(spark, tables_dir, "offer_responses"))
+    return R.flexible_fares(_looked_up(spark, tables_dir), quotes).select(
+        "request_id", "old_price", "new_price", "flexible_dep_date", "flexible_return_date", "flexible_price",
+        F.col("flexible_response_id").alias("quote_response_id"))
+
+
 def price_drop_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active requests now quoted strictly cheaper than stored."""
     return R.price_drops(_looked_up(spark, tables_dir)).select(
@@ -295,6 +303,26 @@ SELECT request_id, version, {_ROUTE}, old_price, new_price, quote_response_id, q
 FROM ({LOOKUP_SQL})
 """
 
+
+def _written_date(column: str) -> str:
+    return (f"CASE WHEN regexp_full_match({column}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN TRY_CAST({column} AS DATE) END")
+
+
+FLEXIBLE_DATE_FARES_SQL = f"""
+WITH quotes AS (
+  SELECT *, {_written_date('dep_date')} AS dep, {_written_date('return_date')} AS ret FROM ({_QUOTES_SQL})
+), requests AS (
+  SELECT *, {_written_date('dep_date')} AS dep, {_written_date('return_date')} AS ret FROM ({LOOKUP_SQL})
+)
+SELECT r.request_id, r.old_price, r.new_price, q.dep AS flexible_dep_date, q.ret AS flexible_return_date,
+  q.new_price AS flexible_price, q.quote_response_id
+FROM requests r JOIN quotes q ON r.origin_city = q.origin_city AND r.dest_city = q.dest_city
+  AND abs(r.dep - q.dep) <= 3 AND abs(r.ret - q.ret) <= 3 AND (r.dep <> q.dep OR r.ret <> q.ret)
+  AND q.new_price < r.old_price AND (r.new_price IS NULL OR q.new_price < r.new_price)
+QUALIFY row_number() OVER (PARTITION BY r.request_id ORDER BY q.new_price, q.dep, q.ret) = 1
+"""
+
 _DROPS_SQL = f"SELECT * FROM ({LOOKUP_SQL}) WHERE new_price < old_price"
 
 PRICE_DROP_CHECK_SQL = f"""

@@ -78,6 +78,11 @@ def trip_raw_index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.record_ids(_raw(spark, tables_dir))
 
 
+def trip_fare_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the trips of the latest three days should have cost by earlier ones, to see odd charges."""
+    return T.fare_estimates(_raw(spark, tables_dir))
+
+
 def trip_zone_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid trips per pickup cell and hour with mean fare and tip."""
     return T.zone_profile(_raw(spark, tables_dir))
@@ -186,3 +191,17 @@ FROM ({TYPED_TRIPS_SQL})
 WHERE valid AND pickup IS NOT NULL AND tplon BETWEEN -180 AND 180 AND tplat BETWEEN -90 AND 90
 GROUP BY 1, 2, 3
 """
+
+TRIP_FARE_ESTIMATE_SQL = f"""
+WITH trips AS (
+  SELECT *, CAST(pickup AS DATE) AS day, CAST(tfare AS DOUBLE) AS fare FROM ({TYPED_TRIPS_SQL})
+  WHERE valid AND pickup IS NOT NULL
+), border AS (
+  SELECT min(day) AS since FROM (SELECT DISTINCT day FROM trips ORDER BY day DESC LIMIT 3)
+), meter AS (
+  SELECT regr_slope(fare, tdist) AS slope, regr_intercept(fare, tdist) AS start FROM trips, border WHERE day < since
+)
+SELECT lpep_pickup_datetime AS pickup_datetime, tdist AS trip_distance, tfare AS fare_amount,
+  start + slope * tdist AS estimated_fare
+FROM trips, border, meter WHERE day >= since
+"""

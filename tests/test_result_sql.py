@@ -33,6 +33,8 @@ CASES = [
     (telemetry.daily_window_anomalies, telemetry.DAILY_WINDOW_ANOMALIES_SQL),
     (telemetry.sensor_quarantine, telemetry.SENSOR_QUARANTINE_SQL),
     (telemetry.late_reading_drops, telemetry.LATE_READING_DROPS_SQL),
+    (telemetry.late_window_corrections, telemetry.LATE_WINDOW_CORRECTIONS_SQL),
+    (telemetry.car_drives, telemetry.CAR_DRIVES_SQL),
     (telemetry.anomaly_rate_by_model, telemetry.ANOMALY_RATE_BY_MODEL_SQL),
     (trips.clean_trips, trips.CLEAN_TRIPS_SQL),
     (trips.trip_rejects, trips.TRIP_REJECTS_SQL),
@@ -83,6 +85,9 @@ CASES = [
     (streams.coin_quotes_to_index, quotes.COIN_QUOTES_TO_INDEX_SQL),
     (subscriptions.subscriber_churn, subscriptions.SUBSCRIBER_CHURN_SQL),
     (streams.subscription_events, subscriptions.SUBSCRIPTION_EVENTS_SQL),
+    (trips.trip_fare_estimate, trips.TRIP_FARE_ESTIMATE_SQL),
+    (quotes.coin_return_correlation, quotes.COIN_RETURN_CORRELATION_SQL),
+    (fares.flexible_date_fares, fares.FLEXIBLE_DATE_FARES_SQL),
     (trips.trip_zone_profile, trips.TRIP_ZONE_PROFILE_SQL),
     (telemetry.driver_speeding_streaks, telemetry.DRIVER_SPEEDING_STREAKS_SQL),
     (fares.fare_by_lead_time, fares.FARE_BY_LEAD_TIME_SQL),
