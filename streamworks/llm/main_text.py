@@ -4,7 +4,9 @@ A streaming parser turns a page into lines, one per block of text, and counts
 the tags within each. Smoothed text-to-tag ratios are split into two clusters;
 the element that holds all lines of the upper one holds the article. Every line
 of that element outside menus, forms, notices and comments is its text, and so
-are the lines around it that are not links.
+are the lines around it that are not links. On pages that mark no article, the
+text begins at the title over the upper cluster and leaves out bylines, contact
+and copyright lines.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ _BLOCKS = set("address article aside blockquote body caption center dd details d
 #: Elements that can hold an article, and those that say so.
 _REGIONS = set("html body main article section div td".split())
 _ARTICLES = {"main", "article"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never part of an article.
 _DROPPED = set("aside button datalist dialog footer head header iframe menu nav noscript object script select style "
@@ -34,6 +37,10 @@ _FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|"
     r"modal|nav\w*|newsletter|notices?|pager|pagination|popup|promo\w*|related|replies|reply|share|sharing|sidebar|social|"
     r"sponsor\w*|subscribe|toolbar|widget|complementary|search|alert)(?:$|[\s_-])", re.I)
+#: Whole lines that name an author, a date, a contact or an owner of rights instead of saying something.
+_CREDIT = re.compile(
+    r"(?:(?i:posted|published|written|updated|filed)\s+(?:by|on|at|in)\b[^.!?]*|by(?:\s+[A-Z][\w.'-]*){1,4}(?:\s*[,|·-].*)?|"
+    r"(?:[Cc]all|[Pp]hone|[Tt]el|[Ee]-?mail|[Cc]ontact)(?:\s+us)?\b[^!?]{0,60}|(?:©|\([Cc]\)|[Cc]opyright\b).*|.*\b[Aa]ll rights reserved\W*)")
 #: Names that tell how a page is laid out, not what an element is.
 _LAYOUT = re.compile(r"(?<!\S)(?:has|no|with|without)[_-]\S+", re.I)
 #: Elements that a head can hold; any other begins the body.
@@ -52,6 +59,7 @@ class Line:
     text: str = ""
     tags: int = 0
     linked: bool = False  # at least half of the text lies in links
+    heading: bool = False
 
 
 @dataclass
@@ -93,7 +101,7 @@ class _Lines(HTMLParser):
         text = " ".join("".join(self._text).split())
         if text:
             self.lines.append(Line(self._path(), self._open[-1].marks if self._open else (), text, self._tags,
-                                   2 * self._linked >= len(text)))
+                                   2 * self._linked >= len(text), any(e.tag in _HEADINGS for e in self._open[-3:])))
         self._text, self._tags, self._linked = [], 0, 0
 
     def _close(self, tag: str) -> None:
@@ -102,6 +110,17 @@ class _Lines(HTMLParser):
                 del self._open[i:]
                 return
 
+    def _holder(self, tag: str) -> int:
+        """The open element that a new one belongs to: an article's headline stands beside the header around it."""
+        last = len(self._open) - 1
+        if tag in _HEADINGS:
+            for i in range(last, -1, -1):
+                if self._open[i].tag == "header" and any(e.tag in _ARTICLES for e in self._open[:i]):
+                    return i - 1
+                if self._open[i].tag in _DROPPED:
+                    break
+        return last
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body" or self._open and self._open[-1].tag == "head" and tag not in _IN_HEAD:
             self._close("head")
@@ -116,7 +135,7 @@ class _Lines(HTMLParser):
             self._text.append(" ")
         if tag in _VOID:
             return
-        dropped, linked, around = self._open[-1][2:] if self._open else (False, False, ())
+        dropped, linked, around = self._open[self._holder(tag)][2:] if self._open else (False, False, ())
         marks = ""
         if attrs:
             names = dict(attrs)
@@ -214,6 +233,18 @@ def outside_furniture(page: _Lines) -> list[Line]:
     return [line for line in page.lines if furniture.isdisjoint(line.marks)]
 
 
+def without_surroundings(lines: list[Line], chosen: list[Line]) -> list[Line]:
+    """The lines of a page that marks no article, from its title on and without credits.
+
+    The title is the first heading up to the first selected line; pages without
+    one keep what comes before. Lines of over 150 characters are never credits.
+    """
+    places = {id(line): i for i, line in enumerate(lines)}
+    first = min((places[id(line)] for line in chosen if id(line) in places), default=0)
+    start = next((i for i, line in enumerate(lines[:first + 1]) if line.heading), 0)
+    return [line for line in lines[start:] if len(line.text) > 150 or not _CREDIT.fullmatch(line.text)] or lines
+
+
 def main_text(html: str) -> str:
     """The article of one page: its blocks in page order, joined by line feeds.
 
@@ -229,12 +260,14 @@ def main_text(html: str) -> str:
     lines = outside_furniture(parser)
     if not lines:
         return ""
-    shared = set.intersection(*(set(line.path) for line in selected(lines)))
+    chosen = selected(lines)
+    shared = set.intersection(*(set(line.path) for line in chosen))
     articles = {region for line in lines for region in line.path if parser.regions[region] in _ARTICLES}
     outer = min(articles & shared, default=None)
     holders = articles or {max(shared, default=-1)}
-    return "\n".join(line.text for line in lines if (outer is None or outer in line.path)
-                     and (not line.linked or not shared or not holders.isdisjoint(line.path)))
+    kept = [line for line in lines if (outer is None or outer in line.path)
+            and (not line.linked or not shared or not holders.isdisjoint(line.path))]
+    return "\n".join(line.text for line in (kept if articles else without_surroundings(kept, chosen)))
 
 
 def extract(html: Column) -> Column:

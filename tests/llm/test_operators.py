@@ -209,6 +209,20 @@ def test_short_lines_beside_a_long_element_stay(page):
     assert main_text.main_text(loose).split("\n") == [body[0], "Source", body[1]]
 
 
+def test_pages_that_mark_no_article_lose_what_surrounds_it():
+    body = [f"Paragraph {i} of the text, " + "which goes on for long, " * 9 + "ends." for i in range(4)]
+    text = "".join(f"<p>{p}</p>" for p in body)
+    page = (f"<body><p>We bring you the best</p><p>Call us: 555 0100</p><div><h1>Title</h1><p>Posted by Ann on May 3</p>"
+            f"<p>By the sea</p>{text}<h2>More</h2><p>Short.</p></div><p>© 2024 A Firm. All rights reserved.</p></body>")
+    assert main_text.main_text(page).split("\n") == ["Title", "By the sea", *body, "More", "Short."]
+
+
+def test_an_article_keeps_its_headline():
+    page = ('<body><header><h1>Site</h1></header><article><header class="entry-header"><h1>Head <b>line</b></h1>'
+            "<p>Ann, May 3</p></header><p>The text of it.</p><aside><h2>Aside</h2></aside></article></body>")
+    assert main_text.main_text(page) == "Head line\nThe text of it."
+
+
 def test_labelled_texts_with_one_opening_all_count(spark):
     banner = "all texts of this site open with this line"
     rows = [(i, f"{banner} {i // 2}", "s", "en", "x", "y") for i in range(40)]  # each text twice
