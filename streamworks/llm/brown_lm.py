@@ -1,9 +1,13 @@
 """A class-based bigram language model with classes from exchange clustering.
 
-Frequent words are assigned to classes; in each round, every second word moves
-to the class that best predicts, and is predicted by, the classes around it. A
-word's chance is the chance of its class after the previous word's class times
-the word's share in its class. Rare and unknown words form a class of their own.
+Exchange clustering assigns the most frequent words to classes: in each round,
+every second word moves to the class that best predicts, and is predicted by, the
+classes around it. Every other word that occurs a few times then joins the class
+that best explains the words before it; these stay in a table, whose size grows
+with the corpus. A word's chance is the chance of its class after the previous
+word's class times the word's share in its class. Words seen less often and
+unknown words form a class of their own, as do all but the most frequent words
+where they stand before another.
 """
 
 from __future__ import annotations
@@ -20,8 +24,10 @@ from streamworks.llm.scratch import Scratch
 
 #: Words with at least this share of all tokens are looked up in every task: 200,000 at most.
 _FREQUENT = 5e-6
-#: Words with at least this share are clustered: 20,000 at most.
-_CLUSTERED = 5e-5
+#: Words with at least this share form the classes: 20,000 at most. All others join one.
+_FORMING = 5e-5
+#: Words that occur as often as this join a class.
+_JOINING = 5
 #: Added to every word's count, and to the count of all unknown words together.
 _ADDED = 0.1
 _REST, _END = 0, 1
@@ -55,6 +61,11 @@ class _Frequent:
         at = np.minimum(np.searchsorted(self.ids, ids), len(self.ids) - 1)
         return at, self.ids[at] == ids
 
+    def kinds(self, ids: np.ndarray, of_word: np.ndarray) -> np.ndarray:
+        """The class each id has before another word."""
+        at, there = self.find(ids)
+        return np.where(there, of_word[self.places[at]], _REST)
+
 
 def word_counts(texts: DataFrame, scratch: Scratch) -> DataFrame:
     """``(word, n)``: how often each token id occurs in ``texts``, summed in each task before it is shuffled."""
@@ -124,6 +135,53 @@ def exchange(pairs: DataFrame, words: int, count: int, rounds: int) -> tuple[np.
     return classes, moves
 
 
+def join_classes(texts: DataFrame, frequent: _Frequent, of_word: np.ndarray, lift: np.ndarray,
+                 scratch: Scratch) -> tuple[DataFrame, np.ndarray]:
+    """Give every word outside the clustered ones that occurs often enough its best class.
+
+    Returns ``(word, class)`` and, per class before and class joined, how often
+    that happens. A word joins a class only if the words before it speak for
+    that ten times more than for the rest.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, found in _chunks(batches, 1 << 13):
+            ids = np.concatenate(found)
+            at, there = frequent.find(ids)
+            before = np.concatenate([[_END], frequent.kinds(ids[:-1], of_word)])
+            other = ~there | (frequent.places[at] == _REST)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[other]), pa.array(before[other])], ["word", "before"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                around = batch.column("around")
+                starts = around.offsets.to_numpy()[:-1] - around.offsets[0].as_py()
+                before, n = (around.flatten().field(i).to_numpy() for i in (0, 1))
+                gains = np.add.reduceat(lift[before] * n[:, None], starts)
+                gains[:, _REST] += 1
+                gains[:, _END] = -np.inf
+                yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(gains.argmax(axis=1)), around],
+                                                 ["word", "class", "around"])
+
+    around = "around array<struct<before: long, n: long>>"
+    joined = scratch.save(
+        texts.mapInArrow(count, "word long, before long").groupBy("word", "before").agg(F.count("*").alias("n"))
+        .groupBy("word").agg(F.collect_list(F.struct("before", "n")).alias("around"), F.sum("n").alias("total"))
+        .where(F.col("total") >= _JOINING).select("word", "around")
+        .mapInArrow(choose, f"word long, class long, {around}").where(F.col("class") != _REST))
+    moved = np.zeros_like(lift)
+    pairs = (joined.select("class", F.explode("around").alias("a")).groupBy("class", "a.before")
+             .agg(F.sum("a.n").alias("n")).toArrow())  # at most one row per pair of classes
+    moved[pairs["before"].to_numpy(), pairs["class"].to_numpy()] = pairs["n"].to_numpy()
+    return joined.select("word", "class"), moved
+
+
+def _lifts(moves: np.ndarray, share: np.ndarray, trust: float = 10.0) -> np.ndarray:
+    """By how much (log10) each class is likelier after each other one than anywhere."""
+    chance = (moves + trust * share) / (moves.sum(axis=1, keepdims=True) + trust)
+    return np.log10(np.where(share > 0, chance / np.where(share > 0, share, 1), 1))
+
+
 def score(docs: DataFrame, trains: Column, id_column: str = "doc_id", text_column: str = "text",
           classes: int = 48, rounds: int = 8) -> DataFrame:
     """Score every text by a model of the rows for which ``trains`` holds.
@@ -144,7 +202,7 @@ def score(docs: DataFrame, trains: Column, id_column: str = "doc_id", text_colum
     ids, n = (top["word"].to_numpy(), top["n"].to_numpy()) if size else (np.array([_END_ID]), np.array([0]))
     order = np.lexsort([ids, -n, ids != _END_ID])  # the end first, then by falling count
     ids, n = ids[order], n[order]
-    width = 1 + max(1, int((n >= _CLUSTERED * size).sum()))
+    width = 1 + max(1, int((n >= _FORMING * size).sum()))
     places = np.arange(1, len(ids) + 1)
     frequent = _Frequent(ids, n, np.where(places < width, places, _REST))
 
@@ -155,41 +213,55 @@ def score(docs: DataFrame, trains: Column, id_column: str = "doc_id", text_colum
         of_word, moves = np.arange(width), np.zeros((classes, classes))
     share = np.bincount(of_word[1:], (n[:width - 1] + _ADDED) / denominator, classes)
     share[_REST] = 1 - share.sum()
-    trust = 10.0
-    chance = (moves + trust * share) / (moves.sum(axis=1, keepdims=True) + trust)
-    lift = np.log10(np.where(share > 0, chance / np.where(share > 0, share, 1), 1))
+    joined, moved = join_classes(learned, frequent, of_word, _lifts(moves, share), scratch)
+    counts = scratch.save(counts.join(joined, "word", "left").select("word", "n", F.coalesce("class", F.lit(_REST)).alias("class")))
+    moves += moved
+    moves[:, _REST] -= moved.sum(axis=1)
+    for row in counts.where(F.col("class") != _REST).groupBy("class").agg(F.sum(F.col("n") + _ADDED).alias("n")).collect():
+        share[row["class"]] += row["n"] / denominator
+        share[_REST] -= row["n"] / denominator
+    lift = _lifts(moves, share)
+    # Words that every task looks up: at most as many as the least share allows.
+    classes_of = counts.where((F.col("class") != _REST) & (F.col("n") >= _FREQUENT * size)).select("word", "class").toArrow()
+    target = of_word[frequent.places]
+    target[frequent.find(classes_of["word"].to_numpy())[0]] = classes_of["class"].to_numpy()
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         logs = np.log10((frequent.counts + _ADDED) / denominator)
         for part, found in _chunks(batches):
-            sizes, rows = np.array([len(f) for f in found]), []
-            at, there = frequent.find(np.concatenate(found))
-            kinds = np.where(there, of_word[frequent.places[at]], _REST)
-            lifts = lift[np.concatenate([[_END], kinds[:-1]]), kinds]
-            starts = np.cumsum(sizes) - sizes
-            for start, ids_ in zip(starts.tolist(), found):
-                rows.append(np.unique(ids_[~there[start:start + len(ids_)]], return_counts=True))
-            ends = pa.array(np.cumsum([0, *(len(w) for w, _ in rows)]), pa.int32())
-            lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate([r[i] for r in rows]))) for i in (0, 1)]
+            sizes, ids = np.array([len(f) for f in found]), np.concatenate(found)
+            at, there = frequent.find(ids)
+            before = np.concatenate([[_END], frequent.kinds(ids[:-1], of_word)])
+            starts, rare = np.cumsum(sizes) - sizes, ~there
+            ends = pa.array(np.concatenate([[0], np.cumsum(np.add.reduceat(rare.astype(np.int64), starts))]), pa.int32())
+            lists = [pa.ListArray.from_arrays(ends, pa.array(v[rare])) for v in (ids, before)]
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), part.column("trained"), pa.array(sizes),
                  pa.array(np.add.reduceat((there & (frequent.counts[at] > 0)).astype(np.int64), starts)),
-                 pa.array(np.add.reduceat(np.where(there, logs[at], 0.0), starts)), pa.array(np.add.reduceat(lifts, starts)), *lists],
-                ["id", "trained", "n_tokens", "known", "base", "lift", "words", "times"])
+                 pa.array(np.add.reduceat(np.where(there, logs[at], 0.0), starts)),
+                 pa.array(np.add.reduceat(np.where(there, lift[before, target[at]], 0.0), starts)), *lists],
+                ["id", "trained", "n_tokens", "known", "base", "lift", "words", "befores"])
 
     kind = texts.schema["id"].dataType.simpleString()
     measured = scratch.save(texts.mapInArrow(
         measure, f"id {kind}, trained boolean, n_tokens long, known long, base double, lift double, "
-                 "words array<long>, times array<long>").withColumn("row", F.monotonically_increasing_id()))
-    rare = measured.select("row", F.explode(F.arrays_zip("words", "times")).alias("found")).select(
-        "row", F.col("found.words").alias("word"), F.col("found.times").alias("times"))
+                 "words array<long>, befores array<long>").withColumn("row", F.monotonically_increasing_id()))
+    # One row per pair of classes.
+    lifts = F.broadcast(docs.sparkSession.createDataFrame(pa.table({
+        "before": np.repeat(np.arange(classes), classes), "class": np.tile(np.arange(classes), classes), "rise": lift.ravel()})))
+    rare = (measured.select("row", F.explode(F.arrays_zip("words", "befores")).alias("found"))
+            .groupBy("row", F.col("found.words").alias("word"), F.col("found.befores").alias("before"))
+            .agg(F.count("*").alias("times")))
     n_here = F.coalesce("n", F.lit(0))
-    rest = rare.join(counts, "word", "left").groupBy("row").agg(
-        F.sum(F.when(n_here > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-        F.sum(F.col("times") * F.log10((n_here + _ADDED) / denominator)).alias("rare_base"))
+    rest = (rare.join(counts, "word", "left").withColumn("class", F.coalesce("class", F.lit(_REST)))
+            .join(lifts, ["before", "class"]).groupBy("row").agg(
+                F.sum(F.when(n_here > 0, F.col("times")).otherwise(0)).alias("rare_known"),
+                F.sum(F.col("times") * F.log10((n_here + _ADDED) / denominator)).alias("rare_base"),
+                F.sum(F.col("times") * F.col("rise")).alias("rare_lift")))
     base = F.col("base") + F.coalesce("rare_base", F.lit(0.0))
-    return measured.drop("words", "times").join(rest, "row", "left").select(
+    whole = base + F.col("lift") + F.coalesce("rare_lift", F.lit(0.0))
+    return measured.drop("words", "befores").join(rest, "row", "left").select(
         F.col("id").alias(id_column), "trained", "n_tokens",
         (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"), F.lit(size).cast("long").alias("train_tokens"),
-        base.alias("base_score"), (base + F.col("lift")).alias("score"),
-        F.pow(F.lit(10.0), -(base + F.col("lift")) / F.col("n_tokens")).alias("perplexity"))
+        base.alias("base_score"), whole.alias("score"),
+        F.pow(F.lit(10.0), -whole / F.col("n_tokens")).alias("perplexity"))

@@ -72,21 +72,23 @@ def _logit(share: Column) -> Column:
     return F.log(share / (1 - share))
 
 
-def _level(table: DataFrame, keys: list[str], above: str) -> DataFrame:
-    """Add the posterior share of good documents per ``keys``, shrunk towards the column ``above``.
+def _level(table: DataFrame, keys: list[str], above: str, name: str) -> DataFrame:
+    """Add ``{name}_share``, the posterior share of good documents per ``keys``, shrunk towards the column ``above``.
 
     The weight of the level above, in documents, is the ratio of the variance
-    within groups to that between them (method of moments).
+    within groups to that between them (method of moments). It comes along as
+    ``{name}_weight``, with the group's sums ``{name}_n`` and ``{name}_good``.
     """
     groups = table.groupBy(*keys).agg(F.sum("n").alias("group_n"), F.sum("good").alias("group_good"),
                                       F.first(above).alias("prior"))
     n, share = F.col("group_n"), F.col("group_good") / F.col("group_n")
     within = F.sum(n * share * (1 - share)) / F.sum(n)
     spread = F.sum(n * (share - F.col("prior")) ** 2) / F.sum(n) - within * F.count("*") / F.sum(n)
-    weight = groups.agg((within / F.greatest(spread, F.lit(1e-4))).alias("weight"))
+    weight = groups.agg(F.greatest(within / F.greatest(spread, F.lit(1e-4)), F.lit(0.01)).alias("weight"))
     shrunk = groups.crossJoin(F.broadcast(weight)).select(  # one row
         *[F.col(k).alias(f"_{k}") for k in keys],
-        ((F.col("group_good") + F.col("weight") * F.col("prior")) / (n + F.col("weight"))).alias("shrunk"))
+        n.alias(f"{name}_n"), F.col("group_good").alias(f"{name}_good"), F.col("weight").alias(f"{name}_weight"),
+        ((F.col("group_good") + F.col("weight") * F.col("prior")) / (n + F.col("weight"))).alias(f"{name}_share"))
     same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
     return table.join(shrunk, same).drop(*[f"_{k}" for k in keys])
 
@@ -96,7 +98,8 @@ def quality(docs: DataFrame, weights: np.ndarray, host: str = "source", path: st
     """Score every document: ``(id_column, text_score, host_share, path_share, score, kept)``.
 
     ``score`` is the posterior chance that the document is good: the text's
-    own odds times those by which its path's share exceeds the overall one.
+    own odds times those by which its path's share exceeds the overall one. For
+    that, the shares of its path and host are taken without the document.
     Documents of a score of 0.5 or more are kept. Null hosts and paths form
     sites of their own; null texts count as empty.
     """
@@ -105,15 +108,20 @@ def quality(docs: DataFrame, weights: np.ndarray, host: str = "source", path: st
                                       text_quality(F.col(text_column), weights).alias("text_score")))
     sites = scored.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("text_score").alias("good"))
     overall = scored.agg(F.coalesce(F.avg("text_score"), F.lit(0.5)).alias("overall")).first()[0]
-    hosts = _level(sites.withColumn("overall", F.lit(overall)), ["host"], "overall").withColumnRenamed("shrunk", "host_share")
-    paths = _level(hosts, ["host", "path"], "host_share").withColumnRenamed("shrunk", "path_share").select(
-        F.col("host").alias("_host"), F.col("path").alias("_path"), "host_share", "path_share")
+    hosts = _level(sites.withColumn("overall", F.lit(overall)), ["host"], "overall", "host")
+    paths = (_level(hosts, ["host", "path"], "host_share", "path").drop("n", "good", "overall")
+             .withColumnsRenamed({"host": "_host", "path": "_path"}))
 
     def bounded(share: Column) -> Column:
         return F.greatest(F.lit(_FLOOR), F.least(F.lit(1 - _FLOOR), share))
 
+    def of_others(name: str, above: Column) -> Column:
+        n, good, weight = (F.col(f"{name}_{part}") for part in ("n", "good", "weight"))
+        return (good - F.col("text_score") + weight * above) / (n - 1 + weight)
+
+    prior = of_others("path", of_others("host", F.lit(overall)))
     own = F.greatest(F.lit(1e-9), F.least(F.lit(1 - 1e-9), F.col("text_score")))
-    odds = _logit(own) + _logit(bounded(F.col("path_share"))) - _logit(bounded(F.lit(overall)))
+    odds = _logit(own) + _logit(bounded(prior)) - _logit(bounded(F.lit(overall)))
     return (scored.join(paths, F.col("host").eqNullSafe(F.col("_host")) & F.col("path").eqNullSafe(F.col("_path")))
             .withColumn("score", 1 / (1 + F.exp(-odds)))
             .select(F.col("id").alias(id_column), "text_score", "host_share", "path_share", "score",

@@ -140,6 +140,24 @@ def test_base_scores_are_exact_and_the_model_beats_them(docs, texts, nothing):
     assert brown_lm.score(nothing, F.lit(True)).count() == 0
 
 
+def test_words_with_classes_grow_with_the_corpus(spark, monkeypatch):
+    joined, join = [], brown_lm.join_classes
+
+    def counted(*args):
+        found = join(*args)
+        joined.append(found[0].count())
+        return found
+
+    monkeypatch.setattr(brown_lm, "join_classes", counted)
+    monkeypatch.setattr(brown_lm, "_FORMING", 0.02)
+    for words in (40, 160):
+        texts = [(i, f"the noun{i % words} will verb{i % words} the cat will run the dog will sit") for i in range(words * 12)]
+        docs = spark.createDataFrame([*texts, (-1, "the noun1 will verb2"), (-2, "will noun1 the verb2")], "doc_id long, text string")
+        scores = {r.doc_id: r.score for r in brown_lm.score(docs, F.col("doc_id") >= 0, classes=6, rounds=4).collect()}
+        assert scores[-1] > scores[-2] + 1
+    assert joined == [80, 320]
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(12, 6))
