@@ -109,8 +109,9 @@ def quality(docs: DataFrame, weights: np.ndarray, host: str = "source", path: st
     sites = scored.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("text_score").alias("good"))
     overall = scored.agg(F.coalesce(F.avg("text_score"), F.lit(0.5)).alias("overall")).first()[0]
     hosts = _level(sites.withColumn("overall", F.lit(overall)), ["host"], "overall", "host")
-    paths = (_level(hosts, ["host", "path"], "host_share", "path").drop("n", "good", "overall")
-             .withColumnsRenamed({"host": "_host", "path": "_path"}))
+    # Saved, so that the planner knows its size and sends it to all tasks while it is small.
+    paths = scratch.save(_level(hosts, ["host", "path"], "host_share", "path").drop("n", "good", "overall")
+                         .withColumnsRenamed({"host": "_host", "path": "_path"}))
 
     def bounded(share: Column) -> Column:
         return F.greatest(F.lit(_FLOOR), F.least(F.lit(1 - _FLOOR), share))
