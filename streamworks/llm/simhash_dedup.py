@@ -81,6 +81,8 @@ def fingerprint_links(prints: DataFrame, distance: int = 4, segment_count: int =
 
     ``prints`` has one row ``(id, fingerprint, group)`` per distinct
     fingerprint; pairs that share a group already count as linked and are left out.
+    Both sides hold many rows per fingerprint, which the planner does not count
+    when it judges their size, so the join is told not to broadcast one.
     """
     plan = segments(distance, segment_count)
 
@@ -97,7 +99,7 @@ def fingerprint_links(prints: DataFrame, distance: int = 4, segment_count: int =
     table, probes = keyed(lambda radius: 0, "a"), keyed(lambda radius: radius, "b")
     close = F.expr(f"bit_count(fa ^ fb) <= {int(distance)} AND a < b AND ga != gb")
     same = (table["segment"] == probes["segment"]) & (table["value"] == probes["value"])
-    return table.join(probes, same & close).select("a", "b")
+    return table.join(probes.hint("merge"), same & close).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -119,7 +121,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     flips = F.explode(F.array(*[F.lit(1 << i if i < 63 else -(1 << 63)).cast("long") for i in range(BITS)]))
     neighbours = distinct.select(F.col("id").alias("a"), "fingerprint", flips.alias("flip")).select(
         "a", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("fingerprint"))
-    near = components(neighbours.join(distinct.withColumnRenamed("id", "b"), "fingerprint").where("a < b"), scratch)
+    beside = neighbours.join(distinct.withColumnRenamed("id", "b"), "fingerprint").where("a < b")
+    near = components(beside, scratch)
     grouped = scratch.save(distinct.join(near, "id", "left").select(
         "id", "fingerprint", F.coalesce("component_id", "id").alias("group")), replaces=distinct)
     links = fingerprint_links(grouped, distance)

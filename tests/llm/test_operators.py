@@ -75,6 +75,12 @@ def test_fingerprint_groups_equal_brute_force(docs, texts, nothing):
     assert simhash_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_look_ups_are_never_broadcast(spark):
+    prints = spark.range(9).selectExpr("id", "xxhash64(id) AS fingerprint", "id AS group")
+    plan = simhash_dedup.fingerprint_links(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 @pytest.mark.parametrize("distance, count", [(4, 3), (4, 2), (3, 4), (0, 3), (7, 3)])
 def test_segments_miss_no_pair(distance, count):
     plan = simhash_dedup.segments(distance, count)
