@@ -121,7 +121,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     flips = F.explode(F.array(*[F.lit(1 << i if i < 63 else -(1 << 63)).cast("long") for i in range(BITS)]))
     neighbours = distinct.select(F.col("id").alias("a"), "fingerprint", flips.alias("flip")).select(
         "a", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("fingerprint"))
-    beside = neighbours.join(distinct.withColumnRenamed("id", "b"), "fingerprint").where("a < b")
+    beside = neighbours.hint("merge").join(distinct.withColumnRenamed("id", "b"), "fingerprint").where("a < b")
     near = components(beside, scratch)
     grouped = scratch.save(distinct.join(near, "id", "left").select(
         "id", "fingerprint", F.coalesce("component_id", "id").alias("group")), replaces=distinct)
