@@ -223,3 +223,12 @@ def test_poll_stream_can_drop_elements_seen_in_earlier_polls(spark, tmp_path):
     query.stop()
     values = sorted(r.value for r in spark.sql("SELECT value FROM polls_dedup").collect())
     assert values == ['{"n":1}', '{"n":2}']
+
+
+def test_many_small_objects_are_read_in_few_tasks(spark, tmp_path):
+    from streamworks.jobs.archive import read_objects
+    for n in range(700):
+        (tmp_path / f"{n}.json").write_text(str(n))
+    objects = read_objects(spark, str(tmp_path), str(tmp_path))
+    assert objects.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    assert {(r.path, bytes(r.content)) for r in objects.collect()} == {(f"{n}.json", b"%d" % n) for n in range(700)}
