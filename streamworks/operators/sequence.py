@@ -19,14 +19,25 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from streamworks.session import materialize
 
-_CHUNK = "_chunk"
+#: Column that numbers a key's chunks; rows that come with it keep their chunks.
+CHUNK = "_chunk"
+#: Rows dealt to one task where each of them may stand for ten more.
+_TASK_ROWS = 50_000
 #: Stands for no time at all; earlier than every timestamp.
 _NEVER = -2**63
 
 
+def deal(stored: DataFrame, *keys: str) -> DataFrame:
+    """Rows of a stored table brought together by ``keys``, in tasks whose size does not grow with the table."""
+    tasks = max(stored.sparkSession.sparkContext.defaultParallelism, -(-stored.count() // _TASK_ROWS))
+    return stored.repartition(tasks, *keys)
+
+
 def _with_chunk(df: DataFrame, order: str, chunk_seconds: int) -> DataFrame:
+    if CHUNK in df.columns:
+        return df
     micros = F.unix_micros(F.col(order))
-    return df.withColumn(_CHUNK, F.floor(micros / F.lit(chunk_seconds * 1_000_000)))
+    return df.withColumn(CHUNK, F.floor(micros / F.lit(chunk_seconds * 1_000_000)))
 
 
 def previous_values(df: DataFrame, key: str, order: str, cols: Sequence[str],
@@ -38,7 +49,7 @@ def previous_values(df: DataFrame, key: str, order: str, cols: Sequence[str],
     a timestamp, distinct within a key.
     """
     chunked = _with_chunk(df, order, chunk_seconds)
-    in_chunk = Window.partitionBy(key, _CHUNK).orderBy(order)
+    in_chunk = Window.partitionBy(key, CHUNK).orderBy(order)
     prev_order = "_prev_order"
     chunked = chunked.withColumn(prev_order, F.lag(order).over(in_chunk))
     for c in cols:
@@ -46,20 +57,20 @@ def previous_values(df: DataFrame, key: str, order: str, cols: Sequence[str],
 
     # One row per non-empty chunk: its last row, and the last row of the key's
     # previous non-empty chunk. The lag runs over chunks, not rows.
-    tails = chunked.groupBy(key, _CHUNK).agg(
+    tails = chunked.groupBy(key, CHUNK).agg(
         F.max_by(F.struct(*cols), F.col(order)).alias("_tail"))
     tails = tails.withColumn(
-        "_prev_tail", F.lag("_tail").over(Window.partitionBy(key).orderBy(_CHUNK))
-    ).select(key, _CHUNK, "_prev_tail")
+        "_prev_tail", F.lag("_tail").over(Window.partitionBy(key).orderBy(CHUNK))
+    ).select(key, CHUNK, "_prev_tail")
 
-    joined = chunked.join(tails, [key, _CHUNK], "left")
+    joined = chunked.join(tails, [key, CHUNK], "left")
     out = joined
     for c in cols:
         out = out.withColumn(
             prefix + c,
             F.when(F.col(prev_order).isNotNull(), F.col(f"_lag_{c}"))
             .otherwise(F.col(f"_prev_tail.{c}")))
-    drop = [_CHUNK, prev_order, "_prev_tail"] + [f"_lag_{c}" for c in cols]
+    drop = [CHUNK, prev_order, "_prev_tail"] + [f"_lag_{c}" for c in cols]
     return out.drop(*drop)
 
 
@@ -70,15 +81,15 @@ def rank_newest_first(df: DataFrame, key: str, order: str, name: str = "recency"
     ``order`` must be a timestamp, distinct within a key.
     """
     chunked = _with_chunk(df, order, chunk_seconds)
-    local = F.row_number().over(Window.partitionBy(key, _CHUNK).orderBy(F.desc(order)))
+    local = F.row_number().over(Window.partitionBy(key, CHUNK).orderBy(F.desc(order)))
     chunked = chunked.withColumn("_local", local)
-    sizes = chunked.groupBy(key, _CHUNK).agg(F.count(F.lit(1)).alias("_n"))
-    newer = Window.partitionBy(key).orderBy(F.desc(_CHUNK)).rowsBetween(
+    sizes = chunked.groupBy(key, CHUNK).agg(F.count(F.lit(1)).alias("_n"))
+    newer = Window.partitionBy(key).orderBy(F.desc(CHUNK)).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(newer), F.lit(0)))
-    out = chunked.join(offsets.select(key, _CHUNK, "_before"), [key, _CHUNK], "left")
+    out = chunked.join(offsets.select(key, CHUNK, "_before"), [key, CHUNK], "left")
     return out.withColumn(name, (F.col("_before") + F.col("_local")).cast("int")).drop(
-        _CHUNK, "_local", "_before")
+        CHUNK, "_local", "_before")
 
 
 def latest_before(df: DataFrame, order: Sequence[str], time: str, name: str) -> DataFrame:
@@ -112,9 +123,9 @@ def running_max(df: DataFrame, key: str, order: str, value: str, name: str,
                 chunk_seconds: int = 3600) -> DataFrame:
     """Add ``name``: the greatest ``value`` of the key's rows up to and including this one by ``order``."""
     chunked = _with_chunk(df, order, chunk_seconds)
-    earlier = Window.partitionBy(key).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    tops = chunked.groupBy(key, _CHUNK).agg(F.max(value).alias("_top")).select(
-        key, _CHUNK, F.max("_top").over(earlier).alias("_earlier"))
-    in_chunk = F.max(value).over(Window.partitionBy(key, _CHUNK).orderBy(order))
-    return (chunked.withColumn("_own", in_chunk).join(tops, [key, _CHUNK], "left")
-            .withColumn(name, F.greatest("_own", "_earlier")).drop(_CHUNK, "_own", "_earlier"))
+    earlier = Window.partitionBy(key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    tops = chunked.groupBy(key, CHUNK).agg(F.max(value).alias("_top")).select(
+        key, CHUNK, F.max("_top").over(earlier).alias("_earlier"))
+    in_chunk = F.max(value).over(Window.partitionBy(key, CHUNK).orderBy(order))
+    return (chunked.withColumn("_own", in_chunk).join(tops, [key, CHUNK], "left")
+            .withColumn(name, F.greatest("_own", "_earlier")).drop(CHUNK, "_own", "_earlier"))

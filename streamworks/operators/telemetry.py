@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +13,8 @@ from streamworks.functions.json import decode_fields
 from streamworks.functions.parse import ISO_MILLIS_Z, PLAIN_SECONDS
 from streamworks.operators.records import distinct_records
 from streamworks.operators.sequence import (
+    CHUNK,
+    deal,
     latest_before,
     previous_values,
     rank_newest_first,
@@ -173,6 +176,43 @@ def window_averages(enriched: DataFrame, size: str = "10 seconds",
                     *WINDOW_AVERAGES))
 
 
+def _in_windows(readings: DataFrame, columns: Sequence[str], size: str, slide: str,
+                chunk_seconds: int = 3600) -> DataFrame:
+    """One row ``(car_id, _chunk, start, end, *columns)`` per reading and window that holds it.
+
+    Readings are shuffled before they are multiplied: first each goes to the
+    chunks of time in which its windows start, nearly always one, then each
+    task lists the windows. Grouping by car, chunk and window needs no further
+    shuffle. A chunk must be a multiple of ``slide``.
+    """
+    span, step = (pd.Timedelta(x) // pd.Timedelta(microseconds=1) for x in (size, slide))
+    chunk = chunk_seconds * 1_000_000
+    timed = readings.where(F.col("event_time").isNotNull()).select(
+        "car_id", *columns, F.unix_micros("event_time").alias("_at")).selectExpr(
+        "* EXCEPT (_at)", f"_at - {span} - pmod(_at - {span}, {step}) + {step} AS _first",
+        f"_at - pmod(_at, {step}) AS _last")
+    placed = timed.selectExpr("*", f"explode(sequence(_first - pmod(_first, {chunk}), _last - pmod(_last, {chunk}), "
+                                   f"{chunk}L)) AS {CHUNK}")
+    starts = f"sequence(greatest(_first, {CHUNK}), least(_last, {CHUNK} + {chunk - step}), {step}L)"
+    return deal(materialize(placed), "car_id", CHUNK).selectExpr(
+        "car_id", CHUNK, *columns, f"explode({starts}) AS _start").select(
+        "car_id", CHUNK, F.timestamp_micros("_start").alias("start"),
+        F.timestamp_micros(F.col("_start") + span).alias("end"), *columns)
+
+
+def sliding_averages(enriched: DataFrame, size: str = "10 seconds", slide: str = "1 second") -> DataFrame:
+    """:func:`window_averages` of a table whose windows overlap much, with each window's ``_chunk``.
+
+    Windows that keep this column need no shuffle to be compared or numbered
+    in :func:`with_previous_window` and :func:`window_recency`.
+    """
+    return (_in_windows(enriched, ("gear", "speed", "rpm"), size, slide)
+            .groupBy("car_id", CHUNK, "start", "end")
+            .agg(F.avg("gear").alias("avg_gear"), F.avg("speed").alias("avg_speed"),
+                 F.avg("rpm").alias("avg_rpm"))
+            .select("car_id", "start", "end", *WINDOW_AVERAGES, CHUNK))
+
+
 def with_previous_window(windows: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
     """Attach the averages of each car's previous window as ``last_avg_*``."""
     return previous_values(windows, "car_id", "start", WINDOW_AVERAGES, "last_",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamworks.operators import records, telemetry as T
+from streamworks.operators.sequence import CHUNK
 from streamworks.session import materialize, use_utc
 from streamworks.sources.tables import read_table
 
@@ -77,7 +78,7 @@ def tumbling_window_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def previous_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each 10-second window with the averages of the car's previous window."""
-    return T.with_previous_window(materialize(window_averages(spark, tables_dir)))
+    return T.with_previous_window(T.sliding_averages(enriched(spark, tables_dir), "10 seconds", "1 second"))
 
 
 def window_recency_rank(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -379,3 +379,21 @@ def test_text_that_is_no_written_number_is_null(spark):
     texts = ["10d", "1.5f", "NaN", "Infinity", "", "abc", " 2.5 ", "-3", ".5", "1e3", None]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(try_double("t").alias("v"))
     assert [r.v for r in rows.collect()] == [None] * 6 + [2.5, -3.0, 0.5, 1000.0, None]
+
+
+def test_sliding_averages_equal_plain_windows_in_small_tasks(spark, monkeypatch):
+    """Made-up readings around the hour, before 1970, without a time, and with missing values."""
+    from streamworks.operators import sequence, telemetry as T
+    monkeypatch.setattr(sequence, "_TASK_ROWS", 3)
+    times = [0, 3, 3595.5, 3599.999999, 3600, 3601, 7300, -1, -0.000001, -3600, None]
+    readings = spark.createDataFrame(
+        [(car, None if t is None else float(t), t and int(t) % 7, None if n == 4 else n * car, 100 * n)
+         for car in (1, 2) for n, t in enumerate(times)],
+        "car_id long, at double, gear int, speed int, rpm int").selectExpr(
+        "*", "timestamp_micros(cast(round(at * 1000000) AS bigint)) AS event_time")
+    plain, dealt = T.window_averages(readings), T.sliding_averages(readings)
+    assert sorted(map(str, dealt.drop("_chunk").collect())) == sorted(map(str, plain.collect()))
+    assert (sorted(map(str, T.with_previous_window(dealt).collect()))
+            == sorted(map(str, T.with_previous_window(plain).collect())))
+    assert sorted(map(str, T.window_recency(dealt).collect())) == sorted(map(str, T.window_recency(plain).collect()))
+    assert dealt.rdd.getNumPartitions() >= 7
