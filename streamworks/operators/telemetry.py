@@ -221,8 +221,8 @@ def with_previous_window(windows: DataFrame, chunk_seconds: int = 3600) -> DataF
 
 def window_recency(windows: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
     """Number each car's windows 1, 2, ... from the newest start."""
-    return rank_newest_first(windows.select("car_id", "start", "end"), "car_id", "start",
-                             "recency", chunk_seconds)
+    kept = [c for c in windows.columns if c in ("car_id", "start", "end", CHUNK)]
+    return rank_newest_first(windows.select(*kept), "car_id", "start", "recency", chunk_seconds)
 
 
 def jump_condition(rules: dict[str, float] | None = None):

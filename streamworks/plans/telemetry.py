@@ -83,7 +83,7 @@ def previous_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def window_recency_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each car's 10-second windows numbered from newest to oldest."""
-    return T.window_recency(materialize(window_averages(spark, tables_dir)))
+    return T.window_recency(T.sliding_averages(enriched(spark, tables_dir), "10 seconds", "1 second"))
 
 
 def anomaly_rate_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
