@@ -68,7 +68,7 @@ def driver_alert_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def window_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-car averages over 10-second windows sliding by one second."""
-    return T.window_averages(enriched(spark, tables_dir), "10 seconds", "1 second")
+    return T.sliding_averages(enriched(spark, tables_dir), "10 seconds", "1 second").drop(CHUNK)
 
 
 def tumbling_window_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
