@@ -250,15 +250,16 @@ def anomaly_rate_by_model(with_previous: DataFrame, cars: DataFrame,
     """Windows, jump anomalies and anomaly rate per car brand and model.
 
     ``cars`` maps car ids to brand and model (a car listed twice counts once
-    per distinct model). The mapping holds one row per car and is joined
-    by the planner; the count is one partial aggregate per model.
+    per distinct model). Windows are counted per car before the join, so that
+    it meets one row per car.
     """
     models = cars.select("car_id", "car_brand", "car_model").distinct()
     is_jump = F.coalesce(jump_condition(rules), F.lit(False))
-    return (with_previous.join(models, "car_id", "inner")
+    per_car = with_previous.groupBy("car_id").agg(
+        F.count(F.lit(1)).alias("num_windows"), F.count(F.when(is_jump, 1)).alias("num_anomalies"))
+    return (per_car.join(models, "car_id", "inner")
             .groupBy("car_brand", "car_model")
-            .agg(F.count(F.lit(1)).alias("num_windows"),
-                 F.count(F.when(is_jump, 1)).alias("num_anomalies"))
+            .agg(F.sum("num_windows").alias("num_windows"), F.sum("num_anomalies").alias("num_anomalies"))
             .withColumn("anomaly_rate", F.col("num_anomalies") / F.col("num_windows")))
 
 
