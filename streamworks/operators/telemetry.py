@@ -325,14 +325,13 @@ def late_window_corrections(enriched: DataFrame, allowance_seconds: int = 10, si
     timed = enriched.where(F.col("event_time").isNotNull())
     clock = latest_before(timed.groupBy("publish_ts").agg(F.max("event_time").alias("newest")),
                           ["publish_ts"], "newest", "clock").select("publish_ts", "clock")
-    late = F.coalesce(F.col("clock") >= F.col("w.end") + F.make_dt_interval(secs=F.lit(allowance_seconds)), F.lit(False))
+    late = F.coalesce(F.col("clock") >= F.col("end") + F.make_dt_interval(secs=F.lit(allowance_seconds)), F.lit(False))
     averages = [F.avg(c).alias(f"avg_{c}") for c in ("gear", "speed", "rpm")]
     published = [F.avg(F.when(~F.col("late"), F.col(c))).alias(f"published_avg_{c}") for c in ("gear", "speed", "rpm")]
-    return (timed.join(clock, "publish_ts")
-            .select("car_id", F.window("event_time", size, slide).alias("w"), "clock", "gear", "speed", "rpm")
-            .withColumn("late", late).groupBy("car_id", F.col("w.start").alias("start"))
+    return (_in_windows(timed.join(clock, "publish_ts"), ("clock", "gear", "speed", "rpm"), size, slide)
+            .withColumn("late", late).groupBy("car_id", CHUNK, "start")
             .agg(F.count(F.when(F.col("late"), 1)).alias("late_readings"), *published, *averages)
-            .where("late_readings > 0"))
+            .where("late_readings > 0").drop(CHUNK))
 
 
 def car_drives(readings: DataFrame, pause_seconds: int = 1800) -> DataFrame:
