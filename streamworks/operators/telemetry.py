@@ -176,41 +176,61 @@ def window_averages(enriched: DataFrame, size: str = "10 seconds",
                     *WINDOW_AVERAGES))
 
 
-def _in_windows(readings: DataFrame, columns: Sequence[str], size: str, slide: str,
-                chunk_seconds: int = 3600) -> DataFrame:
-    """One row ``(car_id, _chunk, start, end, *columns)`` per reading and window that holds it.
+def in_chunks(readings: DataFrame, columns: Sequence[str], size: str, slide: str,
+              chunk_seconds: int = 3600) -> DataFrame:
+    """Each timed reading with the starts of its first and last window, once per chunk of time that holds such starts.
 
-    Readings are shuffled before they are multiplied: first each goes to the
-    chunks of time in which its windows start, nearly always one, then each
-    task lists the windows. Grouping by car, chunk and window needs no further
-    shuffle. A chunk must be a multiple of ``slide``.
+    That is nearly always one chunk. Stored rows of this kind are the input of :func:`list_windows`.
     """
-    span, step = (pd.Timedelta(x) // pd.Timedelta(microseconds=1) for x in (size, slide))
-    chunk = chunk_seconds * 1_000_000
+    span, step, chunk = _micros(size, slide, chunk_seconds)
     timed = readings.where(F.col("event_time").isNotNull()).select(
         "car_id", *columns, F.unix_micros("event_time").alias("_at")).selectExpr(
         "* EXCEPT (_at)", f"_at - {span} - pmod(_at - {span}, {step}) + {step} AS _first",
         f"_at - pmod(_at, {step}) AS _last")
-    placed = timed.selectExpr("*", f"explode(sequence(_first - pmod(_first, {chunk}), _last - pmod(_last, {chunk}), "
-                                   f"{chunk}L)) AS {CHUNK}")
+    return timed.selectExpr("*", f"explode(sequence(_first - pmod(_first, {chunk}), _last - pmod(_last, {chunk}), "
+                                 f"{chunk}L)) AS {CHUNK}")
+
+
+def list_windows(stored: DataFrame, columns: Sequence[str], size: str, slide: str,
+                 chunk_seconds: int = 3600) -> DataFrame:
+    """One row ``(car_id, _chunk, start, end, *columns)`` per reading and window that holds it.
+
+    Readings are shuffled before they are multiplied: each task lists the
+    windows of its own. Grouping by car, chunk and window needs no further shuffle.
+    """
+    span, step, chunk = _micros(size, slide, chunk_seconds)
     starts = f"sequence(greatest(_first, {CHUNK}), least(_last, {CHUNK} + {chunk - step}), {step}L)"
-    return deal(materialize(placed), "car_id", CHUNK).selectExpr(
+    return deal(stored, "car_id", CHUNK).selectExpr(
         "car_id", CHUNK, *columns, f"explode({starts}) AS _start").select(
         "car_id", CHUNK, F.timestamp_micros("_start").alias("start"),
         F.timestamp_micros(F.col("_start") + span).alias("end"), *columns)
 
 
+def _micros(size: str, slide: str, chunk_seconds: int) -> tuple[int, int, int]:
+    """A window's size, its slide and a chunk in microseconds; the chunk is rounded up to whole slides."""
+    span, step = (pd.Timedelta(x) // pd.Timedelta(microseconds=1) for x in (size, slide))
+    return span, step, -(-chunk_seconds * 1_000_000 // step) * step
+
+
+def _in_windows(readings: DataFrame, columns: Sequence[str], size: str, slide: str) -> DataFrame:
+    return list_windows(materialize(in_chunks(readings, columns, size, slide)), columns, size, slide)
+
+
+def average_windows(listed: DataFrame) -> DataFrame:
+    """Averages of the windows that :func:`list_windows` lists, with each window's ``_chunk``."""
+    return (listed.groupBy("car_id", CHUNK, "start", "end")
+            .agg(F.avg("gear").alias("avg_gear"), F.avg("speed").alias("avg_speed"),
+                 F.avg("rpm").alias("avg_rpm"))
+            .select("car_id", "start", "end", *WINDOW_AVERAGES, CHUNK))
+
+
 def sliding_averages(enriched: DataFrame, size: str = "10 seconds", slide: str = "1 second") -> DataFrame:
     """:func:`window_averages` of a table whose windows overlap much, with each window's ``_chunk``.
 
     Windows that keep this column need no shuffle to be compared or numbered
     in :func:`with_previous_window` and :func:`window_recency`.
     """
-    return (_in_windows(enriched, ("gear", "speed", "rpm"), size, slide)
-            .groupBy("car_id", CHUNK, "start", "end")
-            .agg(F.avg("gear").alias("avg_gear"), F.avg("speed").alias("avg_speed"),
-                 F.avg("rpm").alias("avg_rpm"))
-            .select("car_id", "start", "end", *WINDOW_AVERAGES, CHUNK))
+    return average_windows(_in_windows(enriched, ("gear", "speed", "rpm"), size, slide))
 
 
 def with_previous_window(windows: DataFrame, chunk_seconds: int = 3600) -> DataFrame:

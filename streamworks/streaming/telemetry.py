@@ -88,9 +88,8 @@ DRAIN_PAYLOAD = '{"event_time":"9999-12-31T00:00:00.000000+00:00"}'
 def publish_drain_record(spark: SparkSession, drain_topic: TopicFolder) -> None:
     """Publish the drain record to ``drain_topic``.
 
-    Read together with the enriched topic, it moves the event-time watermark
-    past every open window at the end of a bounded replay, so all windows
-    close. It decodes to a reading without a car and never reaches the
+    Read together with the enriched topic, it moves the event time past every
+    open window at the end of a bounded replay, so all windows close. It decodes to a reading without a car and never reaches the
     output; after it, the stream accepts no more data.
     """
     publish_batch(spark.createDataFrame([(DRAIN_PAYLOAD,)], "value string"), "drain",
@@ -104,24 +103,24 @@ def run_window_anomalies(spark: SparkSession, enriched_records: DataFrame,
                          bootstrap_servers: str | None = None):
     """Detect window jumps on the enriched topic and publish each anomaly as JSON.
 
-    Windows are emitted once, on closing; each is compared with the car's
-    previous window even when that closed in an earlier micro-batch. The last
-    windows are kept beside the checkpoint. A topic folder takes each
-    micro-batch once; Kafka may get one again after a failure.
+    Windows are compared once, on closing, with the car's previous window even
+    when that closed in an earlier micro-batch. A window closes when a reading
+    comes whose time lies ``lateness`` past its end; readings that come later are
+    left out of it. Readings of open windows and the last windows are kept beside
+    the checkpoint. A topic folder takes each micro-batch once; Kafka may get one
+    again after a failure.
     """
-    use_rocksdb_state(spark)
-    enriched = decode_enriched(enriched_records).withWatermark("event_time", lateness)
-    history = WindowHistory(f"{checkpoint.rstrip('/')}-last-windows")
+    history = WindowHistory(f"{checkpoint.rstrip('/')}-last-windows", size, slide, lateness)
     history.create(spark)
     if not bootstrap_servers:
         anomaly_topic.create(spark)
 
-    def publish(windows: DataFrame, batch_id: int) -> None:
-        history.attach(windows, batch_id, lambda closed: publish_batch(
-            Rec.encode_json(T.filter_jumps(closed)).select("value", "car_id"), "anomaly-alerts", anomaly_topic,
+    def publish(readings: DataFrame, batch_id: int) -> None:
+        history.jumps(readings, batch_id, lambda jumps: publish_batch(
+            Rec.encode_json(jumps).select("value", "car_id"), "anomaly-alerts", anomaly_topic,
             bootstrap_servers, key="car_id", batch_id=batch_id))
 
-    return (T.window_averages(enriched, size, slide).writeStream.outputMode("append").foreachBatch(publish)
+    return (decode_enriched(enriched_records).writeStream.foreachBatch(publish)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
 
 

@@ -257,6 +257,39 @@ def test_window_jumps_of_a_dominant_car_whatever_the_batches(spark, tmp_path):
         assert sorted(map(tuple, got)) == sorted(tuple(r[c] for c in got[0].asDict()) for r in expected)
 
 
+def _run_window_jumps(spark, folder, files):
+    """Jumps that the stream finds in the files, one micro-batch each, and its checkpoint's path."""
+    drain, out, checkpoint = TopicFolder(f"{folder}/drain"), TopicFolder(f"{folder}/out"), f"{folder}/ck"
+    drain.create(spark)
+    _enriched_topic(spark, f"{folder}/enriched", files, one_file=True)
+    for last in (False, True):
+        if last:
+            ST.publish_drain_record(spark, drain)
+        source = (spark.readStream.schema(ENVELOPE).option("maxFilesPerTrigger", "1").parquet(f"{folder}/enriched")
+                  .unionByName(drain.read_stream(spark)))
+        await_query(ST.run_window_anomalies(spark, source, out, checkpoint))
+    return ST.decode_windows(out.read(spark)).orderBy("start").collect(), checkpoint
+
+
+def test_stream_keeps_readings_and_not_their_windows(spark, tmp_path):
+    # Made-up readings, 20 s apart: each lies in ten windows of its own, and none jumps.
+    rows = _enriched_rows([(20 * i, 1, 50, 2000, 2, "Red") for i in range(150)])
+    jumps, checkpoint = _run_window_jumps(spark, str(tmp_path), [rows])
+    assert jumps == []
+    stored = spark.read.option("recursiveFileLookup", "true").schema("car_id long").parquet(f"{checkpoint}-last-windows")
+    assert stored.count() < 2 * len(rows)
+    assert not os.path.exists(f"{checkpoint}/state")
+
+
+def test_late_reading_counts_for_windows_that_are_open(spark, tmp_path):
+    # Made-up readings. At 100 s windows are closed up to 90 s; the fast reading of 85 s comes
+    # after that and belongs to windows that end from 86 s to 95 s. That of 75 s is too late for all.
+    files = [[(60, 1, 50, 2000, 2, "Red"), (100, 1, 50, 2000, 2, "Red")],
+             [(85, 1, 120, 4000, 4, "Red"), (75, 1, 120, 4000, 4, "Red")]]
+    jumps, _ = _run_window_jumps(spark, str(tmp_path), [_enriched_rows(f) for f in files])
+    assert [(j.start.minute, j.start.second, j.avg_speed, j.last_avg_speed) for j in jumps] == [(1, 21, 120.0, 50.0)]
+
+
 def test_a_late_record_passes_all_running_jobs(spark, tmp_path):
     # One car, made-up readings; the second is published while all jobs run.
     fleet = spark.createDataFrame([(1, 9, 1, 1)], "car_id long, driver_id long, model_id int, color_id int")
@@ -283,7 +316,7 @@ def test_a_late_record_passes_all_running_jobs(spark, tmp_path):
 def test_watermark_drops_only_readings_behind_the_allowance(spark, tmp_path):
     # Later readings at 200 s and 300 s move the watermark on so earlier windows close.
     files = [_enriched_rows([(100, 1, 50, 2000, 2, "Red")]),
-             _enriched_rows([(95, 1, 60, 2000, 2, "Red"), (40, 1, 70, 2000, 3, "Red")]),
+             _enriched_rows([(95, 1, 60, 2000, 2, "Red")]), _enriched_rows([(40, 1, 70, 2000, 3, "Red")]),
              _enriched_rows([(200, 1, 60, 2000, 2, "Red")]),
              _enriched_rows([(300, 1, 60, 2000, 2, "Red")])]
     topic = _enriched_topic(spark, str(tmp_path / "enriched"), files)
