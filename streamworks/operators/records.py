@@ -7,16 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamworks.operators.sequence import deal
+
 #: Columns that identify a record of a partitioned topic.
 RECORD_POSITION = ("topic", "topic_partition", "topic_offset")
 
 #: JSON timestamp format that keeps microseconds, so a round trip is exact.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+#: Records whose payloads one task can sort in memory.
+_TASK_RECORDS = 500_000
+
 
 def distinct_records(envelope: DataFrame, position: Sequence[str] = RECORD_POSITION) -> DataFrame:
-    """One row per record position; a record delivered twice is identical, so any copy serves."""
-    return envelope.dropDuplicates(list(position))
+    """One row per record position; a record delivered twice is identical, so any copy serves.
+
+    Nearly all positions differ, so records are brought together before they
+    are sorted for their copies, in tasks that need not spill.
+    """
+    return deal(envelope, *position, task_rows=_TASK_RECORDS).dropDuplicates(list(position))
 
 
 def record_view(envelope: DataFrame) -> DataFrame:

@@ -27,9 +27,9 @@ _TASK_ROWS = 50_000
 _NEVER = -2**63
 
 
-def deal(stored: DataFrame, *keys: str) -> DataFrame:
+def deal(stored: DataFrame, *keys: str, task_rows: int | None = None) -> DataFrame:
     """Rows of a stored table brought together by ``keys``, in tasks whose size does not grow with the table."""
-    tasks = max(stored.sparkSession.sparkContext.defaultParallelism, -(-stored.count() // _TASK_ROWS))
+    tasks = max(stored.sparkSession.sparkContext.defaultParallelism, -(-stored.count() // (task_rows or _TASK_ROWS)))
     return stored.repartition(tasks, *keys)
 
 

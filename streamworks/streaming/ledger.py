@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from streamworks.operators.records import RECORD_POSITION
+from streamworks.operators.records import RECORD_POSITION, distinct_records
 from streamworks.streaming.snapshots import Snapshots
 
 #: Offsets whose ranges are looked up and merged together, so that a busy partition's work is split.
@@ -55,13 +55,13 @@ class RecordLedger:
         seen = self.seen.before(records.sparkSession, batch_id).groupBy(*_BLOCK_KEY).agg(
             F.collect_list(F.struct("first", "last")).alias("ranges"))
         known = F.exists("ranges", lambda r: F.col("topic_offset").between(r["first"], r["last"]))
-        return (_with_block(records.dropDuplicates(list(RECORD_POSITION))).join(seen, _BLOCK_KEY, "left")
+        return (_with_block(distinct_records(records)).join(seen, _BLOCK_KEY, "left")
                 .where(~F.coalesce(known, F.lit(False))).select(*records.columns))
 
     def enter(self, records: DataFrame, batch_id: int) -> None:
         """Add the positions of the batch, once its records are handled."""
         offset = F.col("topic_offset")
-        added = _with_block(records.select(*RECORD_POSITION).distinct()).select(
+        added = _with_block(records.select(*RECORD_POSITION)).select(
             *_BLOCK_KEY, offset.alias("first"), offset.alias("last"))
         self.seen.write(merge_ranges(self.seen.before(records.sparkSession, batch_id).unionByName(added)), batch_id)
 

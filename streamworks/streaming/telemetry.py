@@ -48,9 +48,15 @@ def run_enrichment(spark: SparkSession, records: DataFrame, fleet: DataFrame,
         enriched_topic.create(spark)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        readings = T.decode_readings(ledger.new_records(batch, batch_id))
-        publish_batch(Rec.encode_json(T.enrich_readings(readings, cars)).select("value", "car_id"), topic,
-                      enriched_topic, bootstrap_servers, key="car_id", batch_id=batch_id)
+        # Once the cars are counted, the planner knows their size and can broadcast them.
+        known = cars.persist()
+        try:
+            known.count()
+            readings = T.decode_readings(ledger.new_records(batch, batch_id))
+            publish_batch(Rec.encode_json(T.enrich_readings(readings, known)).select("value", "car_id"), topic,
+                          enriched_topic, bootstrap_servers, key="car_id", batch_id=batch_id)
+        finally:
+            known.unpersist()
         ledger.enter(batch, batch_id)
 
     return (records.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)

@@ -1,5 +1,8 @@
 """Physical plans: broadcasts where bounded, no needless shuffles, no Python in pure transforms."""
 
+import pytest
+
+from streamworks.operators import records
 from streamworks.plans import quotes, telemetry, trips
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas")
@@ -57,3 +60,27 @@ def test_term_search_pushes_both_terms_to_the_scan(spark, small_dir):
         spark.conf.set("spark.sql.maxMetadataStringLength", previous)
     pushed = plan.split("PushedFilters: [")[1].split("]")[0]
     assert "EqualTo(passenger_count,1)" in pushed and "EqualTo(payment_type,2)" in pushed, pushed
+
+
+@pytest.fixture
+def driving_dir(spark, tmp_path):
+    """Tables of three cars whose readings are made up for the test."""
+    payload = """concat('{"event_id":"', id, '","event_time":"2024-03-01 00:00:', lpad(id % 60, 2, '0'), '","car_id":',
+                        id % 3, ',"speed":', id, ',"rpm":', id * 20, ',"gear":', id div 30, '}') AS payload"""
+    tables = {
+        "sensor_feed": spark.range(200).selectExpr("'t' AS topic", "0 AS topic_partition", "id AS topic_offset",
+                                                   "timestamp '2024-03-01' AS publish_ts", payload),
+        "fleet": spark.range(3).selectExpr("id AS car_id", "id AS driver_id", "1 AS model_id", "1 AS color_id"),
+        "car_models": spark.sql("SELECT 1 AS model_id, 'B' AS car_brand, 'M' AS car_model"),
+        "car_colors": spark.sql("SELECT 1 AS color_id, 'White' AS color_name")}
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    return str(tmp_path)
+
+
+def test_repeated_records_are_found_in_tasks_of_bounded_size(spark, driving_dir, monkeypatch):
+    monkeypatch.setattr(records, "_TASK_RECORDS", 10)
+    feed = spark.read.parquet(f"{driving_dir}/sensor_feed.parquet")
+    found = records.distinct_records(feed.union(feed))
+    assert found.rdd.getNumPartitions() == 40
+    assert sorted(r.topic_offset for r in found.collect()) == list(range(200))
