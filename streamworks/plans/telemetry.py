@@ -16,6 +16,11 @@ def _dimensions(spark: SparkSession, tables_dir: str):
             read_table(spark, tables_dir, "car_colors"))
 
 
+def _cars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cars with driver, brand, model and colour, stored: the planner then knows their size and can broadcast them."""
+    return materialize(T.car_dimension(*_dimensions(spark, tables_dir)))
+
+
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode the landed readings topic into one typed reading per distinct record."""
     use_utc(spark)
@@ -37,8 +42,7 @@ def expected_gear(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings joined to car, model and colour, with the expected gear."""
-    cars = T.car_dimension(*_dimensions(spark, tables_dir))
-    return T.enrich_readings(readings(spark, tables_dir), cars)
+    return T.enrich_readings(readings(spark, tables_dir), _cars(spark, tables_dir))
 
 
 def car_snapshot_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,9 +70,19 @@ def driver_alert_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.driver_ranking(alerts(spark, tables_dir), 10)
 
 
+def _sliding_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Averages over 10-second windows sliding by one second, each with its chunk of time.
+
+    Every enriched reading has a car. Saying so lets Spark shuffle the readings
+    once for both sides of a join on it.
+    """
+    windows = T.sliding_averages(enriched(spark, tables_dir), "10 seconds", "1 second")
+    return windows.where(F.col("car_id").isNotNull())
+
+
 def window_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-car averages over 10-second windows sliding by one second."""
-    return T.sliding_averages(enriched(spark, tables_dir), "10 seconds", "1 second").drop(CHUNK)
+    return _sliding_windows(spark, tables_dir).drop(CHUNK)
 
 
 def tumbling_window_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,12 +92,12 @@ def tumbling_window_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def previous_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each 10-second window with the averages of the car's previous window."""
-    return T.with_previous_window(T.sliding_averages(enriched(spark, tables_dir), "10 seconds", "1 second"))
+    return T.with_previous_window(_sliding_windows(spark, tables_dir))
 
 
 def window_recency_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each car's 10-second windows numbered from newest to oldest."""
-    return T.window_recency(T.sliding_averages(enriched(spark, tables_dir), "10 seconds", "1 second"))
+    return T.window_recency(_sliding_windows(spark, tables_dir))
 
 
 def anomaly_rate_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,9 +156,8 @@ def late_window_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Windows that the stream published without readings that came too late, with corrected averages."""
     use_utc(spark)
     feed = records.distinct_records(read_table(spark, tables_dir, "sensor_feed"))
-    cars = T.car_dimension(*_dimensions(spark, tables_dir))
     return T.late_window_corrections(materialize(T.enrich_readings(
-        T.decode_readings(feed, keep=("publish_ts",)), cars, keep=("publish_ts",))))
+        T.decode_readings(feed, keep=("publish_ts",)), _cars(spark, tables_dir), keep=("publish_ts",))))
 
 
 def car_drives(spark: SparkSession, tables_dir: str) -> DataFrame:

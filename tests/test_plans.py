@@ -78,6 +78,17 @@ def driving_dir(spark, tmp_path):
     return str(tmp_path)
 
 
+def test_readings_are_shuffled_once_for_their_windows(spark, driving_dir):
+    windows = telemetry.previous_window(spark, driving_dir)
+    assert len(windows.collect()) == 3 * 67
+    assert "ReusedExchange" in _plan(windows).split("Initial Plan")[0]
+
+
+def test_readings_are_not_shuffled_to_meet_a_short_list_of_cars(spark, driving_dir):
+    joins = [line for line in _plan(telemetry.enriched(spark, driving_dir)).splitlines() if "Join" in line]
+    assert len(joins) == 1 and "BroadcastHashJoin" in joins[0]
+
+
 def test_repeated_records_are_found_in_tasks_of_bounded_size(spark, driving_dir, monkeypatch):
     monkeypatch.setattr(records, "_TASK_RECORDS", 10)
     feed = spark.read.parquet(f"{driving_dir}/sensor_feed.parquet")
