@@ -232,3 +232,19 @@ def test_many_small_objects_are_read_in_few_tasks(spark, tmp_path):
     objects = read_objects(spark, str(tmp_path), str(tmp_path))
     assert objects.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
     assert {(r.path, bytes(r.content)) for r in objects.collect()} == {(f"{n}.json", b"%d" % n) for n in range(700)}
+
+
+def test_folders_of_objects_are_listed_by_tasks(spark, tmp_path):
+    from streamworks.jobs.archive import read_objects
+    for day in ("01_03_2024", "02_03_2024"):
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "1.json").write_text(day)
+    context = spark.sparkContext
+    context.setJobGroup("listing", "list objects")
+    try:
+        objects = read_objects(spark, str(tmp_path), relative_to=str(tmp_path))
+        assert context.statusTracker().getJobIdsForGroup("listing")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert {r.path: bytes(r.content).decode() for r in objects.collect()} == {
+        "01_03_2024/1.json": "01_03_2024", "02_03_2024/1.json": "02_03_2024"}
