window_averages: numbers are read from payloads without a cast object each

Symptom: Most of the CPU time of window_averages goes into decoding readings, not into windows.
Evidence: On ten times sf0.1 the decoding stage took 89 of 107 CPU seconds. A JVM profile shows a new cast being built for every number taken out of the parsed payload, and the types of all fields being spelled out only to see that the payload is an object.
Fix: Whole numbers are cast from their digits after the type check, and fields are looked up without the object test, which now runs only where its answer is asked for. Results are the same for every payload; all queries that decode payloads gain.
Effect: at 1 GB of input CPU 1266 -> 976 s, shuffle 1.41 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 6192 -> 4063 s, shuffle 9.01 -> 9.01 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 4.21 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1161 -> 898 s, shuffle 1.41 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -61,16 +61,15 @@ def decode_fields(df: DataFrame, text: str, fields: dict[str, str],
     Returns ``keep`` columns, then ``prefix + name`` for each field, plus
     ``_is_object`` telling whether the text was a JSON object. The parsed
     value is its own projection, so it is computed once per row rather than
-    once per field.
+    once per field. Anything but an object has no fields, so they are looked up
+    without that test, which names the type of every field in the text.
     """
     keep = list(keep)
     parsed = df.select(*keep, F.try_parse_json(F.col(text)).alias("_parsed"))
-    objects = parsed.select(
-        *keep, F.when(F.schema_of_variant("_parsed").startswith("OBJECT"), F.col("_parsed"))
-        .alias("_obj"))
-    raw = objects.select(*keep, F.col("_obj").isNotNull().alias("_is_object"),
-                         *[F.try_variant_get("_obj", _path(n), "variant").alias(f"_raw_{n}")
-                           for n in fields])
+    is_object = F.coalesce(F.schema_of_variant("_parsed").startswith("OBJECT"), F.lit(False))
+    raw = parsed.select(*keep, is_object.alias("_is_object"),
+                        *[F.try_variant_get("_parsed", _path(n), "variant").alias(f"_raw_{n}")
+                          for n in fields])
     return raw.select(*keep, "_is_object",
                       *[_typed(F.col(f"_raw_{n}"), kind).alias(prefix + n)
                         for n, kind in fields.items()])
@@ -81,7 +80,8 @@ def _typed(value: Column, kind: str) -> Column:
     if kind == "string":
         ok = kind_type == "STRING"
     elif kind in ("int", "bigint"):
-        ok = kind_type.isin(*_INTEGRAL)
+        # Casting its digits is cheaper: a VARIANT builds a new cast for each value taken out of it.
+        return F.when(kind_type.isin(*_INTEGRAL), F.to_json(value).try_cast(kind))
     elif kind == "double":
         ok = kind_type.rlike(_NUMERIC_PATTERN)
     else:

@@ -56,6 +56,23 @@ def test_decode_ignores_key_order(spark):
     assert rows[0] == rows[1]
 
 
+def test_whole_numbers_must_be_written_as_such_and_fit(spark):
+    # Payloads made up for the test.
+    written = ["-7", "-0", "2147483647", "2147483648", "9223372036854775808", "7.0", "7e0", '"7"', "null", "[7]",
+               '{"speed":7}']
+    payloads = [f'{{"car_id":{w},"speed":{w}}}' for w in written] + ['{"speed":1,"speed":2}', '[{"speed":7}]']
+    rows = T.decode_readings(_envelope(spark, payloads)).orderBy("topic_offset").collect()
+    assert [r.speed for r in rows] == [-7, 0, 2147483647] + [None] * 10
+    assert [r.car_id for r in rows] == [-7, 0, 2147483647, 2147483648] + [None] * 9
+
+
+def test_decoding_names_no_types_of_fields_that_are_not_asked_for(spark):
+    readings = T.decode_readings(_envelope(spark, ['{"car_id":7,"speed":10}'])).select("car_id", "speed")
+    plan = readings._jdf.queryExecution().optimizedPlan().toString()
+    assert "schemaOfVariant(_raw_speed" in plan and "schemaOfVariant(_parsed" not in plan
+    assert " as int)" in plan and "IntegerType" not in plan  # digits are cast, not variants
+
+
 def test_expected_gear_boundaries(spark):
     df = spark.createDataFrame([(0,), (30,), (31,), (200,), (None,)], "speed int")
     got = [r[0] for r in df.select(T.expected_gear("speed")).collect()]
